@@ -227,7 +227,7 @@ def silver_transactions(a: DataFrame, b: DataFrame, code_map: DataFrame, xref: D
 
 
 def silver_from_latest(latest: DataFrame, code_map: DataFrame, xref: DataFrame,
-                       fx: DataFrame) -> DataFrame:
+                       fx: DataFrame, keep_updated_at: bool = False) -> DataFrame:
     lookup = code_lookup(code_map)
     out = map_codes(latest, lookup)
     out = resolve_customers(out, xref)
@@ -244,7 +244,7 @@ def silver_from_latest(latest: DataFrame, code_map: DataFrame, xref: DataFrame,
         "source_system", "transaction_date", "amount", "currency",
         F.col("status_std").alias("status"),
         F.col("channel_std").alias("channel"),
-        "amount_mxn")
+        "amount_mxn", *(["updated_at"] if keep_updated_at else []))
 
 
 # Silver transaction rule -> failure predicate.

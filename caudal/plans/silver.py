@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.operators import changes as C
 from caudal.operators import integration as I
 from caudal.session import prepare
-from caudal.sources.lake import zone_path
+from caudal.sources.lake import source_tag, zone_path
 from caudal.sources.tables import read_table
 
 
@@ -121,3 +122,42 @@ def unresolved_customer_transactions(spark: SparkSession, source_dir: str) -> Da
 def silver_rule_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failures per Silver quality rule."""
     return I.silver_rule_failures(build_silver_transactions(spark, source_dir))
+
+
+SILVER_KEYS = ["source_system", "source_transaction_id"]
+
+
+def merge_silver_window(spark: SparkSession, state_path: str, window_rows: DataFrame,
+                        code_map: DataFrame, xref: DataFrame, fx: DataFrame) -> DataFrame:
+    """Standardize one window of changed source rows exactly as Silver does and merge it
+    by (source_system, source_transaction_id); a newer updated_at replaces the stored row,
+    an older or equal one changes nothing."""
+    latest = I.latest_versions(window_rows)
+    standardized = I.silver_from_latest(latest, code_map, xref, fx, keep_updated_at=True)
+    return C.merge_newest(spark, state_path, standardized, SILVER_KEYS, ["updated_at"])
+
+
+def silver_transactions_incremental(spark: SparkSession, source_dir: str, windows: int = 4) -> DataFrame:
+    """Silver transactions kept current window by window instead of rebuilt.
+
+    Changed rows of both systems arrive in consecutive windows of their UTC updated_at
+    (here the span of the extracts cut into ``windows`` equal parts, oldest first). Each
+    window is merged, and only then is the high-water mark advanced; rerunning a window
+    leaves the table unchanged."""
+    tagged = tagged_transactions(spark, source_dir)
+    code_map, xref, fx = (_t(spark, source_dir, n) for n in ("code_map", "customer_xref", "fx_rates"))
+    span = tagged.agg(F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
+    tag = source_tag(source_dir)
+    state_path = zone_path(spark, "silver", "transactions_incremental", f"source={tag}")
+    marks = zone_path(spark, "state", "marks")
+    if span["lo"] is not None:
+        lo, hi = span["lo"], span["hi"]
+        step = (hi - lo) / windows
+        bounds = [lo + step * i for i in range(1, windows)] + [hi]
+        low = None
+        for high in bounds:
+            rows = C.window_filter(tagged, "updated_at", low, high)
+            merge_silver_window(spark, state_path, rows, code_map, xref, fx)
+            C.store_mark(spark, marks, f"silver_transactions:{tag}", high)
+            low = high
+    return spark.read.parquet(state_path).drop("updated_at", C.BUCKET_COL)
