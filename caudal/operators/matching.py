@@ -1,10 +1,16 @@
 """Pairs of similar names by edit distance, without comparing every pair.
 
-Two strings within edit distance k always share a string obtainable from each by deleting
-at most k characters (the deletion neighbourhood). Names are therefore joined on their
-deletion variants and only the pairs that share a variant are verified with an exact,
-threshold-bounded Levenshtein distance. The blocking is exact: no qualifying pair is
-missed, and no pair is compared unless it can qualify up to distance 2k.
+Candidate pairs come from two exact blocking schemes, and every candidate is verified with
+a threshold-bounded Levenshtein distance. No qualifying pair is missed:
+
+* Short names (both at most ``SHORT_MAX`` characters): two strings within k edits always
+  share a string obtainable from each by deleting at most k characters (the deletion
+  neighbourhood). Names are joined on hashes of those variants; sharing a variant already
+  implies a distance of at most 2k, so candidates are few.
+* Long names: split the shorter string of a pair into k + 1 segments. k edits can touch
+  at most k of them, so one segment appears unchanged in the other string, shifted by at
+  most k positions. Each name is indexed by its segments and probed with the substrings
+  at the allowed offsets, a few dozen keys per name whatever its length.
 """
 
 from __future__ import annotations
@@ -12,6 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Names up to this many characters are blocked by deletion neighbourhoods (at most
+# 1 + L + L(L-1)/2 variants each); longer names by segments.
+SHORT_MAX = 48
+
 
 def _one_deletion(s: Column) -> Column:
     """The string itself plus every string with one character removed."""
@@ -23,10 +33,7 @@ def _one_deletion(s: Column) -> Column:
 
 def deletion_signatures(name: Column, max_edits: int) -> Column:
     """64-bit hashes of the distinct strings obtained from ``name`` by deleting up to
-    ``max_edits`` characters.
-
-    The last level is hashed as it is generated, so a long name never holds its whole
-    neighbourhood as strings. A hash collision only adds a candidate pair, which the
+    ``max_edits`` characters. A hash collision only adds a candidate pair, which the
     exact distance check then rejects."""
     variants = F.array(name)
     for _ in range(max_edits - 1):
@@ -37,21 +44,83 @@ def deletion_signatures(name: Column, max_edits: int) -> Column:
         variants, lambda v: F.transform(_one_deletion(v), lambda x: F.xxhash64(x)))))
 
 
+def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
+    """(0-based start, length) of segment ``i`` when a string of ``length`` characters is
+    cut into ``parts`` near-equal segments, the longer ones last."""
+    base = F.floor(length / parts).cast("int")
+    rem = (length % parts).cast("int")
+    longer_from = F.lit(parts) - rem
+    seg_len = base + F.when(F.lit(i) >= longer_from, 1).otherwise(0)
+    start = F.lit(i) * base + F.greatest(F.lit(0), F.lit(i) - longer_from)
+    return start, seg_len
+
+
+def _index_keys(name: Column, max_edits: int) -> Column:
+    parts = max_edits + 1
+    n = F.length(name)
+    keys = []
+    for i in range(parts):
+        start, seg_len = _segment(n, i, parts)
+        keys.append(F.struct(n.alias("len"), F.lit(i).alias("part"),
+                             F.substring(name, start + 1, seg_len).alias("seg")))
+    return F.array(*keys)
+
+
+def _probe_keys(name: Column, max_edits: int) -> Column:
+    """For every length L within max_edits below this name's length (and the length
+    itself), the substrings where a segment of a length-L string could sit."""
+    k, parts = max_edits, max_edits + 1
+    n = F.length(name)
+    lengths = F.filter(F.sequence(n - k, n), lambda length: length >= 0)
+
+    def per_length(length: Column) -> Column:
+        delta = n - length
+        per_part = []
+        for i in range(parts):
+            start, seg_len = _segment(length, i, parts)
+            shifts = F.filter(F.sequence(F.lit(-k), F.lit(k)),
+                              lambda d: (F.abs(d) + F.abs(delta - d) <= k)
+                              & (start + d >= 0) & (start + d + seg_len <= n))
+            per_part.append(F.transform(shifts, lambda d: F.struct(
+                length.alias("len"), F.lit(i).alias("part"),
+                F.substring(name, start + d + 1, seg_len).alias("seg"))))
+        return F.flatten(F.array(*per_part))
+
+    return F.array_distinct(F.flatten(F.transform(lengths, per_length)))
+
+
+def _short_candidates(names: DataFrame, max_edits: int) -> DataFrame:
+    short = names.filter(F.length("name") <= SHORT_MAX)
+    expanded = short.select("name", F.explode(deletion_signatures(F.col("name"), max_edits)).alias("variant"))
+    left = expanded.select(F.col("name").alias("name_a"), "variant")
+    right = expanded.select(F.col("name").alias("name_b"), "variant")
+    return left.hint("merge").join(right, "variant").select("name_a", "name_b")
+
+
+def _long_candidates(names: DataFrame, max_edits: int) -> DataFrame:
+    # A pair whose longer name exceeds SHORT_MAX: the shorter has at least
+    # SHORT_MAX + 1 - max_edits characters and is the indexed side.
+    indexed = (names.filter(F.length("name") > SHORT_MAX - max_edits)
+                    .select(F.col("name").alias("name_a"), F.explode(_index_keys(F.col("name"), max_edits)).alias("k"))
+                    .select("name_a", "k.*"))
+    probes = (names.filter(F.length("name") > SHORT_MAX)
+                   .select(F.col("name").alias("name_b"), F.explode(_probe_keys(F.col("name"), max_edits)).alias("k"))
+                   .select("name_b", "k.*"))
+    return indexed.hint("merge").join(probes, ["len", "part", "seg"]).select("name_a", "name_b")
+
+
 def similar_pairs(names: DataFrame, name_col: str, max_edits: int = 2) -> DataFrame:
     """Unordered pairs of different names within ``max_edits`` edits.
 
     ``names`` must hold distinct, non-null names. Returns name_a < name_b (code-point
     order) and their edit distance."""
-    expanded = (names.select(F.col(name_col).alias("name"))
-                     .select("name", F.explode(deletion_signatures(F.col("name"), max_edits)).alias("variant")))
-    left = expanded.select(F.col("name").alias("name_a"), "variant")
-    right = expanded.select(F.col("name").alias("name_b"), "variant")
-    # The exploded side's size is unknown to the planner; never broadcast it.
-    candidates = (left.hint("merge").join(right, "variant")
-                      .filter(F.col("name_a") < F.col("name_b"))
-                      .filter(F.abs(F.length("name_a") - F.length("name_b")) <= max_edits)
-                      .select("name_a", "name_b").distinct())
-    scored = candidates.withColumn("edit_distance",
-                                   F.levenshtein("name_a", "name_b", max_edits))
-    return scored.filter((F.col("edit_distance") >= 1) & (F.col("edit_distance") <= max_edits)) \
-                 .withColumn("edit_distance", F.col("edit_distance").cast("int"))
+    base = names.select(F.col(name_col).alias("name"))
+    candidates = _short_candidates(base, max_edits).unionByName(_long_candidates(base, max_edits))
+    pairs = (candidates.filter(F.col("name_a") != F.col("name_b"))
+                       .select(F.least("name_a", "name_b").alias("name_a"),
+                               F.greatest("name_a", "name_b").alias("name_b"))
+                       .filter(F.abs(F.length("name_a") - F.length("name_b")) <= max_edits)
+                       .distinct())
+    scored = pairs.withColumn("edit_distance", F.levenshtein("name_a", "name_b", max_edits))
+    return (scored.filter((F.col("edit_distance") >= 1) & (F.col("edit_distance") <= max_edits))
+                  .withColumn("edit_distance", F.col("edit_distance").cast("int")))
