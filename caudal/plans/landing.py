@@ -108,3 +108,4 @@ def summary_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """First five rows of the sorted daily summary."""
     return S.preview(S.summarize_daily(S.clean_landing(load_landing(spark, source_dir))))
 
+
