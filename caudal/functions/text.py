@@ -37,8 +37,11 @@ def blank_to_null(c) -> Column:
 
 
 def collapse_whitespace(c) -> Column:
-    """Trimmed value with inner whitespace runs replaced by one space; null when blank."""
-    return F.regexp_replace(blank_to_null(c), _WS_RUN, " ")
+    """Trimmed value with inner whitespace runs replaced by one space; null when blank.
+
+    Runs are collapsed first, so only single spaces can remain at the edges and a plain
+    space trim finishes the job: one regular-expression pass instead of two."""
+    return F.nullif(F.trim(F.regexp_replace(_col(c), _WS_RUN, " ")), F.lit(""))
 
 
 def normalize_name(c) -> Column:

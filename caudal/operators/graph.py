@@ -109,16 +109,15 @@ def hops(holds: DataFrame, seeds: list[int], max_hops: int = 4) -> DataFrame:
     adjacency = cut_lineage(adjacency)
     seed_df = spark.createDataFrame([(f"C:{s}",) for s in seeds], "vertex_id string").distinct()
     visited = cut_lineage(seed_df.withColumn("hops", F.lit(0)))
-    frontier = seed_df
     for step in range(1, max_hops + 1):
+        frontier = visited.filter(F.col("hops") == step - 1).select("vertex_id")
         reached = (frontier.join(adjacency, frontier["vertex_id"] == adjacency["a"])
                            .select(F.col("b").alias("vertex_id")).distinct()
                            .join(visited.select("vertex_id"), "vertex_id", "left_anti"))
-        reached = cut_lineage(reached)
-        if reached.isEmpty():
+        grown = cut_lineage(visited.unionByName(reached.withColumn("hops", F.lit(step))))
+        if grown.filter(F.col("hops") == step).isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(reached.withColumn("hops", F.lit(step))))
-        frontier = reached
+        visited = grown
     kind = F.when(F.col("vertex_id").startswith("C:"), "customer").when(
         F.col("vertex_id").startswith("P:"), "product").otherwise("transaction")
     return visited.select("vertex_id", kind.alias("kind"), F.col("hops").cast("int"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +62,21 @@ def value_at_ranks(df: DataFrame, col: str, ranks: list[int]):
 def exact_quantiles(df: DataFrame, col: str, qs: list[float]) -> list:
     """Exact quantiles with linear interpolation between closest ranks (the definition of
     ``percentile``). None when the column has no non-null value."""
-    n = df.filter(F.col(col).isNotNull()).count()
-    if n == 0:
-        return [None] * len(qs)
-    out = []
-    for q in qs:
-        pos = Decimal(repr(q)) * (n - 1)
-        f = int(pos)
-        ranks = [f, min(f + 1, n - 1)]
-        a, b = value_at_ranks(df, col, ranks)
-        a = Decimal(str(a))
-        b = Decimal(str(b))
-        out.append(a + (pos - f) * (b - a))
-    return out
+    # Every pass reads only this one column; keep it instead of re-deriving it.
+    values = df.select(col).filter(F.col(col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = values.count()
+        if n == 0:
+            return [None] * len(qs)
+        out = []
+        for q in qs:
+            pos = Decimal(repr(q)) * (n - 1)
+            f = int(pos)
+            ranks = [f, min(f + 1, n - 1)]
+            a, b = value_at_ranks(values, col, ranks)
+            a = Decimal(str(a))
+            b = Decimal(str(b))
+            out.append(a + (pos - f) * (b - a))
+        return out
+    finally:
+        values.unpersist()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caudal.functions.text import strip_names
+from caudal.sources.tables import spread
 
 # Columns of a landing transaction, in file order.
 LANDING_COLUMNS = ("id", "name", "company_id", "amount", "status", "created_at", "paid_at")
@@ -74,4 +75,4 @@ def read_landing(spark: SparkSession, path: str, fmt: str | None = None,
         raise
     df = normalize_headers(df)
     df = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-    return require_columns(df, required)
+    return spread(require_columns(df, required))
