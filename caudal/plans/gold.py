@@ -114,8 +114,9 @@ def warehouse_load(spark: SparkSession, source_dir: str, namespace: str = "wareh
 
     With ``spark.caudal.warehouse.jdbcUrl`` set, tables are written over JDBC (the
     connection's user and password come from the URL or the driver's own settings);
-    otherwise they are saved as managed tables of the session catalog. Returns the
-    loaded row count of each table."""
+    otherwise they are saved under the lake's ``warehouse`` zone and registered as
+    tables of the session catalog, replacing earlier loads. Returns the loaded row count
+    of each table."""
     tables = {k: v for k, v in gold_tables(spark, source_dir).items() if k != "daily_kpis"}
     url = spark.conf.get(WAREHOUSE_URL_CONF, None)
     counts = []
@@ -127,7 +128,7 @@ def warehouse_load(spark: SparkSession, source_dir: str, namespace: str = "wareh
         create_namespace(spark, namespace)
         for name, df in tables.items():
             table = f"{namespace}.{name}"
-            df.write.mode("overwrite").format("parquet").saveAsTable(table)
+            save_table(df, table, zone_path(spark, "warehouse", name))
             counts.append((name, table_count(spark, table)))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
