@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from caudal.operators import payments
 from caudal.operators import summary as S
 from caudal.session import prepare
 from caudal.sources.landing import read_landing
@@ -109,3 +110,13 @@ def summary_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.preview(S.summarize_daily(S.clean_landing(load_landing(spark, source_dir))))
 
 
+
+
+def company_daily_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per company and day: readable amounts and their total, negative and unreadable ones."""
+    return payments.company_daily_amounts(load_landing(spark, source_dir))
+
+
+def payment_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per company and month: paid rows and the delay from creation to payment."""
+    return payments.payment_delays(load_landing(spark, source_dir))

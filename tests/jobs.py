@@ -8,6 +8,8 @@ WITH_SQL = {
     "landing_clean": landing.landing_clean,
     "landing_profile": landing.landing_profile,
     "summary_preview": landing.summary_preview,
+    "company_daily_amounts": landing.company_daily_amounts,
+    "payment_delays": landing.payment_delays,
     "identified_landing_rows": quality.identified_landing_rows,
     "landing_exact_duplicates": quality.landing_exact_duplicates,
     "status_domain_profile": quality.status_domain_profile,
