@@ -108,7 +108,8 @@ def cluster_customers(features: DataFrame, k: int = 5, seed: int = 7):
     n = scaled.count()
     k = max(1, min(k, n))
     vectors = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features").transform(scaled)
-    model = KMeans(k=k, seed=seed, featuresCol="features", initMode="k-means||").fit(vectors)
+    model = KMeans(k=k, seed=seed, featuresCol="features", initMode="k-means||",
+                   maxIter=200, tol=1e-9).fit(vectors)
     start = [list(map(float, c)) for c in model.clusterCenters()]
     while len(start) < k:  # fewer distinct points than k: pad with copies
         start.append(list(start[-1]))

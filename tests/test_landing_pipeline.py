@@ -1,11 +1,11 @@
 """The landing pipeline: golden case, file handling, reconciliation and publishing."""
 
 import datetime as dt
-import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from caudal.functions.text import normalize_name
 from caudal.operators import summary as S
 from caudal.plans import landing
 from caudal.sources.landing import LandingFileMissing, read_landing
@@ -55,14 +55,14 @@ def test_golden_profile(spark):
 
 def test_cleaning_is_idempotent_and_case_blind(spark):
     df = golden_df(spark)
-    once = S.clean_landing(df).select("name_clean")
-    twice = S.clean_landing(once.withColumnRenamed("name_clean", "name")
-                            .withColumns({c: F.lit(None).cast("string") for c in
-                                          ["id", "company_id", "amount", "status", "created_at", "paid_at"]}))
-    assert sorted(map(str, once.collect())) == sorted(str(r).replace("name_clean", "name_clean") for r in
-                                                      twice.select("name_clean").collect())
-    lower = S.clean_landing(df.withColumn("name", F.lower("name"))).select("name_clean").collect()
-    assert sorted(map(str, lower)) == sorted(map(str, once.collect()))
+
+    def names(frame):
+        return sorted((r["name_clean"] for r in S.clean_landing(frame).select("name_clean").collect()),
+                      key=lambda v: (v is None, v))
+
+    once = names(df)
+    assert names(df.withColumn("name", normalize_name("name"))) == once
+    assert names(df.withColumn("name", F.lower("name"))) == once
 
 
 def test_summary_does_not_depend_on_partitioning(spark):
