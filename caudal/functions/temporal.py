@@ -52,3 +52,11 @@ def utc_date(c) -> Column:
 def date_key(c) -> Column:
     """UTC date of an instant as the integer yyyymmdd."""
     return F.date_format(_col(c), "yyyyMMdd").cast("int")
+
+
+def local_text_to_utc(c, zone: str, formats=LANDING_TIMESTAMP_FORMATS) -> Column:
+    """Instant of a text wall-clock time written in time zone ``zone`` (a region id such
+    as 'America/Mexico_City' or an offset such as '-06:00'), or null when no format fits.
+    The text is parsed as a zone-less time and then read in ``zone``."""
+    wall = parse_timestamp(c, formats)
+    return F.to_utc_timestamp(wall, zone)

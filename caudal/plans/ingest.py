@@ -4,6 +4,7 @@ change application and keyed upserts."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,10 @@ from caudal.functions.text import blank_to_null
 from caudal.operators import changes as C
 from caudal.operators import integration as I
 from caudal.plans.silver import _t
+from caudal.session import prepare
 from caudal.sources.lake import source_tag, zone_path
+from caudal.sources.raw import raw_ingest
+from caudal.sources.tables import table_path
 from caudal.streaming.jobs import snapshot_latest
 
 CRM_SYSTEM = "CRM"
@@ -23,6 +27,23 @@ def _today() -> str:
     return dt.date.today().isoformat()
 
 
+def snake_case(name: str) -> str:
+    """Column name in lower snake case: 'Customer ID ' -> 'customer_id'."""
+    out = re.sub(r"[^0-9a-zA-Z]+", "_", re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip()))
+    return out.strip("_").lower()
+
+
+def bronze_standardize(df: DataFrame, types: dict[str, str], source_system: str, batch_id: str,
+                       ingestion_date: str) -> DataFrame:
+    """First standardization of a raw batch: snake_case column names, text trimmed with
+    blanks as null, columns cast to ``types`` with safe casts (a value that does not
+    convert becomes null instead of failing the batch), plus the technical columns."""
+    renamed = df.toDF(*[snake_case(c) for c in df.columns])
+    trimmed = trim_text_columns(renamed)
+    typed = trimmed.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in trimmed.columns})
+    return with_batch_columns(typed, source_system, batch_id, ingestion_date)
+
+
 def with_batch_columns(df: DataFrame, source_system: str, batch_id: str, ingestion_date: str) -> DataFrame:
     return df.withColumns({"source_system": F.lit(source_system), "batch_id": F.lit(batch_id),
                            "ingestion_date": F.lit(ingestion_date).cast("date")})
@@ -47,9 +68,10 @@ def land_batch(df: DataFrame, path: str, batch_id: str) -> DataFrame:
 def crm_raw_ingest(spark: SparkSession, source_dir: str, batch_id: str = "crm-export",
                    ingestion_date: str | None = None) -> DataFrame:
     """The CRM export landed unchanged in the raw zone, tagged with its batch."""
-    crm = _t(spark, source_dir, "crm_customers")
-    tagged = with_batch_columns(crm, CRM_SYSTEM, batch_id, ingestion_date or _today())
-    return land_batch(tagged, zone_path(spark, "raw", "crm_customers"), batch_id)
+    prepare(spark)
+    return raw_ingest(spark, table_path(source_dir, "crm_customers"), "parquet",
+                      zone_path(spark, "raw", "crm_customers"), CRM_SYSTEM, batch_id,
+                      ingestion_date or _today())
 
 
 def crm_bronze(spark: SparkSession, source_dir: str, batch_id: str = "crm-export",

@@ -61,7 +61,10 @@ def publish_summary_table(spark: SparkSession, summary_path: str,
     create_namespace(spark, namespace)
     publish_external_table(spark, table, summary_path,
                            SUMMARY_SQL_TYPES[:len(S.PUBLISHED_COLUMNS)])
-    table_count(spark, table)
+    published = table_count(spark, table)
+    groups = spark.read.parquet(summary_path).count()
+    if published != groups:
+        raise S.ReconciliationError(f"table {table} reads {published} rows but the summary has {groups} groups")
     return spark.sql(f"SELECT * FROM {table}")
 
 
