@@ -57,17 +57,24 @@ LEVELS = {0: "day_product_channel", 1: "day_product", 3: "day", 7: "all"}
 
 def daily_kpis(silver: DataFrame) -> DataFrame:
     """Counts, approved peso volume and distinct customers per day, product and channel,
-    with subtotals per day and product, per day, and overall (a rollup)."""
-    base = silver.withColumn("txn_date", F.to_date("transaction_date"))
+    with subtotals per day and product, per day, and overall (a rollup).
+
+    Rows are first combined into one row per (day, product, channel, customer), so the
+    rollup expands that reduced table, not every transaction; counts and sums add up and
+    distinct customers are counted over the reduced rows, which gives the same result."""
+    base = (silver.withColumn("txn_date", F.to_date("transaction_date"))
+                  .groupBy("txn_date", "product_id", "channel", "global_customer_id")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.count_if(_approved()).alias("n_approved"),
+                       F.sum(F.when(_approved(), F.col("amount_mxn"))).alias("amount_approved")))
     level = F.lit(None).cast("string")
     gid = F.grouping_id("txn_date", "product_id", "channel")
     for code, name in LEVELS.items():
         level = F.when(gid == code, F.lit(name)).otherwise(level)
     return (base.rollup("txn_date", "product_id", "channel")
-                .agg(F.count(F.lit(1)).alias("transactions"),
-                     F.count_if(_approved()).alias("approved_transactions"),
-                     F.coalesce(F.sum(F.when(_approved(), F.col("amount_mxn"))),
-                                F.lit(0)).cast(AMOUNT_TYPE).alias("approved_amount_mxn"),
+                .agg(F.sum("n").alias("transactions"),
+                     F.sum("n_approved").alias("approved_transactions"),
+                     F.coalesce(F.sum("amount_approved"), F.lit(0)).cast(AMOUNT_TYPE).alias("approved_amount_mxn"),
                      F.count_distinct("global_customer_id").alias("customers"),
                      level.alias("grouping_level"))
                 .select("grouping_level", "txn_date", "product_id", "channel", "transactions",

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.operators import marts as M
 from caudal.operators import privacy as P
 from caudal.plans.silver import _t, build_silver_customers, build_silver_transactions
-from caudal.sources.lake import zone_path
+from caudal.sources.lake import cut_lineage, zone_path
 from caudal.sources.sinks import create_namespace, quote_ident, save_table, table_count
 
 log = logging.getLogger(__name__)
@@ -73,8 +74,12 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, source_dir: str, fail_on_mismatch: bool = False) -> DataFrame:
     """Daily mart totals compared with Silver; a mismatch raises an alert."""
-    silver = build_silver_transactions(spark, source_dir)
-    result = M.mart_reconciliation(silver, M.daily_kpis(silver))
+    # Both sides read Silver: build it once, and keep only the small per-day result.
+    silver = build_silver_transactions(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = cut_lineage(M.mart_reconciliation(silver, M.daily_kpis(silver)))
+    finally:
+        silver.unpersist()
     bad = result.filter(~F.col("matches")).count()
     if bad:
         message = f"daily indicator mart disagrees with Silver on {bad} day(s)"
@@ -84,8 +89,9 @@ def mart_reconciliation(spark: SparkSession, source_dir: str, fail_on_mismatch:
     return result
 
 
-def gold_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    silver = build_silver_transactions(spark, source_dir)
+def gold_tables(spark: SparkSession, source_dir: str, silver: DataFrame | None = None) -> dict[str, DataFrame]:
+    if silver is None:
+        silver = build_silver_transactions(spark, source_dir)
     return {
         "fact_transactions": M.fact_transactions(silver),
         "dim_customer": M.dim_customer(build_silver_customers(spark, source_dir)),
@@ -99,10 +105,15 @@ def publish_gold_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     replaced on rerun and counted through SQL."""
     create_namespace(spark, GOLD_NAMESPACE)
     counts = []
-    for name, df in gold_tables(spark, source_dir).items():
-        table = f"{GOLD_NAMESPACE}.{name}"
-        save_table(df, table, zone_path(spark, "gold", "published", name))
-        counts.append((name, table_count(spark, table)))
+    # The fact table and the indicators both read Silver: build it once for all writes.
+    silver = build_silver_transactions(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, df in gold_tables(spark, source_dir, silver).items():
+            table = f"{GOLD_NAMESPACE}.{name}"
+            save_table(df, table, zone_path(spark, "gold", "published", name))
+            counts.append((name, table_count(spark, table)))
+    finally:
+        silver.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
