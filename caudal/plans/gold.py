@@ -100,13 +100,16 @@ def gold_tables(spark: SparkSession, source_dir: str, silver: DataFrame | None =
     }
 
 
-def publish_gold_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+def publish_gold_tables(spark: SparkSession, source_dir: str, silver: DataFrame | None = None) -> DataFrame:
     """Gold fact, dimensions and indicators registered in the ``gold`` namespace, each
-    replaced on rerun and counted through SQL."""
+    replaced on rerun and counted through SQL. ``silver`` may be a stored Silver table;
+    by default Silver is built from the extracts in ``source_dir``."""
     create_namespace(spark, GOLD_NAMESPACE)
     counts = []
     # The fact table and the indicators both read Silver: build it once for all writes.
-    silver = build_silver_transactions(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    if silver is None:
+        silver = build_silver_transactions(spark, source_dir)
+    silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, df in gold_tables(spark, source_dir, silver).items():
             table = f"{GOLD_NAMESPACE}.{name}"

@@ -14,7 +14,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.plans import analytics, gold, ingest, landing, quality, silver
+from caudal.operators import features as FT
+from caudal.operators import graph as G
+from caudal.operators import integration as I
+from caudal.operators import marts as M
+from caudal.plans import gold, ingest, landing, quality, silver
 from caudal.sources.lake import zone_path
 
 
@@ -35,14 +39,18 @@ def daily_lakehouse_run(spark: SparkSession, source_dir: str, batch_id: str | No
         ("txn_a_current", lambda: ingest.txn_a_apply_changes(spark, source_dir)),
         ("silver_transactions", lambda: silver.silver_transactions(spark, source_dir)),
         ("silver_customers", lambda: silver.silver_customers(spark, source_dir)),
-        ("silver_rule_failures", lambda: silver.silver_rule_failures(spark, source_dir)),
-        ("gold_tables", lambda: gold.publish_gold_tables(spark, source_dir)),
-        ("mart_reconciliation", lambda: gold.mart_reconciliation(spark, source_dir)),
+        # Later steps read the Silver table written above instead of rebuilding it.
+        ("silver_rule_failures", lambda: I.silver_rule_failures(stored_silver())),
+        ("gold_tables", lambda: gold.publish_gold_tables(spark, source_dir, stored_silver())),
+        ("mart_reconciliation", lambda: M.mart_reconciliation(stored_silver(), M.daily_kpis(stored_silver()))),
         ("protected_customers", lambda: gold.protected_customers(spark, source_dir)),
-        ("customer_features", lambda: analytics.customer_features(spark, source_dir)),
-        ("graph_edges", lambda: _write(analytics.graph_edges(spark, source_dir),
-                                       zone_path(spark, "gold", "graph_edges"))),
+        ("customer_features", lambda: _write(FT.customer_features(stored_silver()),
+                                             zone_path(spark, "gold", "customer_features"))),
+        ("graph_edges", lambda: _write(G.edges(stored_silver()), zone_path(spark, "gold", "graph_edges"))),
     ]
+    def stored_silver() -> DataFrame:
+        return spark.read.parquet(zone_path(spark, "silver", "transactions"))
+
     audit = []
     for name, step in steps:
         start = time.monotonic()

@@ -179,3 +179,13 @@ def test_identity_components_group_shared_contacts(spark, data_dir):
         sizes[r["component_id"]] += 1
         assert r["component_id"] <= r["customer_id"]
     assert all(sizes[r["component_id"]] == r["component_size"] for r in rows)
+
+
+def test_daily_run_records_every_step(spark, fresh_lake, data_dir):
+    from caudal.plans.lakehouse import daily_lakehouse_run
+    audit = daily_lakehouse_run(spark, f"{data_dir}/sf0.001", batch_id="b1", run_date="2026-01-02").collect()
+    steps = {r["step"]: r["rows"] for r in audit}
+    assert len(steps) == 17 and all(r["batch_id"] == "b1" for r in audit)
+    assert steps["silver_transactions"] > 0 and steps["gold_tables"] == 4
+    stored = spark.read.parquet(str(fresh_lake / "audit" / "daily_runs"))
+    assert stored.filter("batch_id = 'b1'").count() == 17
