@@ -59,7 +59,8 @@ def incremental_extract(df: DataFrame, col: str, low, high, out_path: str,
     window = window_filter(df, col, low, high)
     window.write.mode("overwrite").parquet(out_path)
     written = spark.read.parquet(out_path)
-    top = written.agg(F.max(col).alias("m")).first()["m"]
+    # Rendered to text by Spark in the session zone, so the mark reads back exactly.
+    top = written.agg(F.max(col).cast("string").alias("m")).first()["m"]
     new_mark = low if top is None else top
     store_mark(spark, marks_path, source, new_mark)
     return written, new_mark

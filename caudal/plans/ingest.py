@@ -114,6 +114,15 @@ def _extract(spark: SparkSession, source_dir: str, table: str, low, high) -> Dat
     return written
 
 
+def resume_extract(spark: SparkSession, source_dir: str, table: str, high) -> DataFrame:
+    """Next incremental window of ``table``: from the stored high-water mark (exclusive;
+    everything on the first run) up to ``high`` (inclusive). The mark advances only after
+    the window has been written."""
+    tag = source_tag(source_dir)
+    low = C.read_mark(spark, zone_path(spark, "state", "marks"), f"{table}:{tag}")
+    return _extract(spark, source_dir, table, low, high)
+
+
 def txn_a_incremental_extract(spark: SparkSession, source_dir: str, low=None, high=None) -> DataFrame:
     """System A rows changed in (low, high], in A's own wall-clock time; the mark
     advances after the extract is written. Defaults: a first run up to the latest change."""

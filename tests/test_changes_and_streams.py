@@ -96,3 +96,14 @@ def test_change_stream_matches_batch_apply(spark, fresh_lake, data_dir):
     first = sorted(map(str, streaming.txn_a_change_stream(spark, src).collect()))
     again = sorted(map(str, streaming.txn_a_change_stream(spark, src).collect()))
     assert first == batch == again
+
+
+def test_resumed_windows_cover_each_row_once(spark, fresh_lake, data_dir):
+    src = f"{data_dir}/odd"
+    b = spark.read.parquet(f"{src}/core_txn_b.parquet")
+    lo, hi = b.agg(F.min("updated_at"), F.max("updated_at")).first()
+    cuts = [lo + (hi - lo) * i / 4 for i in (1, 2, 3)] + [hi]
+    parts = [ingest.resume_extract(spark, src, "core_txn_b", cut).collect() for cut in cuts]
+    rerun = ingest.resume_extract(spark, src, "core_txn_b", hi).collect()  # nothing new
+    assert rerun == []
+    assert sorted(map(str, [r for p in parts for r in p])) == sorted(map(str, b.collect()))
