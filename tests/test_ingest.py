@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from caudal.functions.temporal import local_text_to_utc
+from caudal.operators.bronze import bronze_standardize
 from caudal.plans import ingest
 from caudal.sources.raw import raw_ingest
 
@@ -31,9 +32,9 @@ def test_bronze_standardize_is_idempotent(spark):
     df = spark.createDataFrame([(" 12 ", "  x ", "2024-01-05"), ("n/a", "\t", None)],
                                "`Amount Value` string, `Customer ID` string, birthDate string")
     types = {"amount_value": "decimal(18,2)", "birth_date": "date"}
-    once = ingest.bronze_standardize(df, types, "CRM", "b1", "2026-01-01")
+    once = bronze_standardize(df, types, "CRM", "b1", "2026-01-01")
     assert once.columns[:3] == ["amount_value", "customer_id", "birth_date"]
-    twice = ingest.bronze_standardize(once.drop("source_system", "batch_id", "ingestion_date"), types,
+    twice = bronze_standardize(once.drop("source_system", "batch_id", "ingestion_date"), types,
                                       "CRM", "b1", "2026-01-01")
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
     by_customer = {r["customer_id"]: r for r in once.collect()}
