@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +71,17 @@ def quarantine_batch(triaged: DataFrame, accepted_path: str, rejected_path: str)
     """Write accepted and rejected rows apart, replacing an earlier run of the same batch,
     and check that together they hold every input row. Returns the rejected rows."""
     spark = triaged.sparkSession
-    triaged.filter(F.col("label") != "rejected").write.mode("overwrite").parquet(accepted_path)
-    triaged.filter(F.col("label") == "rejected").write.mode("overwrite").parquet(rejected_path)
+    # Labelling needs a shuffle; do it once for both writes and the count.
+    triaged = triaged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        triaged.filter(F.col("label") != "rejected").write.mode("overwrite").parquet(accepted_path)
+        triaged.filter(F.col("label") == "rejected").write.mode("overwrite").parquet(rejected_path)
+        expected = triaged.count()
+    finally:
+        triaged.unpersist()
     accepted = spark.read.parquet(accepted_path)
     rejected = spark.read.parquet(rejected_path)
     stored = accepted.count() + rejected.count()
-    expected = triaged.count()
     if stored != expected:
         raise ValueError(f"quarantine stored {stored} rows for {expected} input rows")
     return rejected
@@ -112,7 +118,7 @@ def status_domain_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def schema_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landing batch compared with its data contract."""
     prepare(spark)
-    raw = read_landing(spark, landing_path(source_dir), required=())
+    raw = read_landing(spark, landing_path(source_dir), required=(), as_text=False)
     return Q.schema_drift(raw)
 
 

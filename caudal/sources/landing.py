@@ -54,12 +54,13 @@ def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, path: str, fmt: str | None = None,
-                 multiline: bool = False, required=REQUIRED_COLUMNS) -> DataFrame:
+                 multiline: bool = False, required=REQUIRED_COLUMNS, as_text: bool = True) -> DataFrame:
     """Landing rows with every column as text.
 
     ``multiline`` reads quoted newlines inside fields; it makes each file a single split,
-    so it is off unless the data needs it. Raises :class:`LandingFileMissing` before any
-    processing when the path does not exist."""
+    so it is off unless the data needs it. ``as_text=False`` keeps the stored types of a
+    typed format (used to check a batch against its contract). Raises
+    :class:`LandingFileMissing` before any processing when the path does not exist."""
     fmt = _format_of(path, fmt)
     try:
         if fmt == "csv":
@@ -74,5 +75,6 @@ def read_landing(spark: SparkSession, path: str, fmt: str | None = None,
             raise LandingFileMissing(f"landing input not found: {path}") from exc
         raise
     df = normalize_headers(df)
-    df = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+    if as_text:
+        df = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
     return spread(require_columns(df, required))

@@ -112,3 +112,17 @@ def test_similar_pairs_match_brute_force(spark):
         expected = {(a, b, _levenshtein(a, b)) for a in names for b in names
                     if a < b and _levenshtein(a, b) <= k}
         assert got == expected
+
+
+def test_schema_drift_reports_missing_added_and_retyped(spark):
+    from decimal import Decimal as D
+    # Made-up batch: amount arrives typed, paid_at is missing, an extra column appears.
+    df = spark.createDataFrame([("u1", " Acme ", "c1", D("1.50"), "paid", "2024-02-30", 7)],
+                               "id string, ` name` string, company_id string, amount decimal(18,2), "
+                               "status string, created_at string, extra int")
+    rows = {r["column"]: (r["state"], r["bad_values"]) for r in Q.schema_drift(df).collect()}
+    assert rows == {"id": ("ok", 0), "name": ("ok", 0), "company_id": ("ok", 0), "amount": ("ok", 0),
+                    "status": ("ok", 0), "created_at": ("ok", 1), "paid_at": ("missing", 0),
+                    "extra": ("added", 0)}
+    retyped = Q.schema_drift(df.withColumn("created_at", F.lit(3)))
+    assert retyped.filter("column = 'created_at'").first()["state"] == "retyped"
