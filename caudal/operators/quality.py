@@ -194,6 +194,7 @@ def quality_gate(failures: DataFrame, max_share: dict[str, float] | float = 0.05
         limit = F.lit(float(max_share))
     judged = (failures.withColumn("max_share", limit.cast("double"))
                       .withColumn("passed", F.col("failed_share") <= F.col("max_share")))
+    # The window spans the rule table only: one row per rule, never the data.
     return judged.withColumn("gate_passed", F.min(F.col("passed").cast("int")).over(Window.partitionBy()) == 1)
 
 
