@@ -2,8 +2,8 @@
 WITH v AS (SELECT DISTINCT ON (customer_id, updated_at) * FROM crm_customers)
 SELECT customer_id,
        CAST(row_number() OVER (PARTITION BY customer_id ORDER BY updated_at) AS INTEGER) AS version_no,
-       updated_at AS valid_from,
-       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to,
+       CAST(updated_at AS TIMESTAMP) AS valid_from,
+       CAST(lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS TIMESTAMP) AS valid_to,
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) IS NULL AS is_current,
-       name, gender, customer_segment, email, phone, address, customer_status, birth_date, created_at
+       name, gender, customer_segment, email, phone, address, customer_status, birth_date, CAST(created_at AS TIMESTAMP) AS created_at
 FROM v
