@@ -58,7 +58,9 @@ def with_occurrence(df: DataFrame, cols=LANDING_COLUMNS, fp_col: str = "_fp",
               .withColumn("_slice", F.pmod(F.col("_rid"), F.lit(OCCURRENCE_SALT))))
     local = rows.withColumn(
         "_local", F.row_number().over(Window.partitionBy(fp_col, "_slice").orderBy("_rid")))
-    sizes = rows.groupBy(fp_col, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # Slice sizes are read off the numbered rows, which are already partitioned by
+    # (fingerprint, slice): no second scan and no second shuffle of the rows.
+    sizes = local.groupBy(fp_col, "_slice").agg(F.max("_local").alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
         F.sum("_n").over(Window.partitionBy(fp_col).orderBy("_slice")
