@@ -15,7 +15,7 @@ from caudal.operators import payments
 from caudal.operators import summary as S
 from caudal.session import prepare
 from caudal.sources.landing import read_landing
-from caudal.sources.lake import zone_path
+from caudal.sources.lake import source_tag, zone_path
 from caudal.sources.sinks import (create_namespace, publish_external_table, table_count,
                                   write_parquet, write_partitioned)
 from caudal.sources.tables import table_path
@@ -87,7 +87,9 @@ def partitioned_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame
     days it produces. Returns the stored data read back with every partition visible."""
     landing = load_landing(spark, source_dir)
     summary = S.summarize_daily(S.clean_landing(landing)).persist(StorageLevel.MEMORY_AND_DISK)
-    path = zone_path(spark, "gold", "daily_summary_by_day")
+    # One folder per landing source: a rerun replaces only the days it produces, and
+    # another delivery never leaves its days in this one.
+    path = zone_path(spark, "gold", "daily_summary_by_day", f"source={source_tag(source_dir)}")
     try:
         S.reconcile(summary, landing.count())
         write_partitioned(summary, path, "created_date")
