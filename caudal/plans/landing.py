@@ -76,8 +76,9 @@ def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily summary published as the SQL table ``reports.daily_summary``."""
-    path = zone_path(spark, "gold", "daily_summary")
+    """Daily summary published as the SQL table ``reports.daily_summary``, over a folder
+    of its own so the table never shares files with other outputs."""
+    path = zone_path(spark, "gold", "published", "daily_summary")
     run_daily_summary(spark, landing_path(source_dir), path)
     return publish_summary_table(spark, path)
 
