@@ -129,17 +129,18 @@ def _neighbourhood_min(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("m"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (smallest member id) of every vertex of an undirected graph given
     as (u, v) pairs, by alternating large-star and small-star rounds.
 
-    Each round is two aggregations and joins; the number of rounds grows with the log of
-    the graph size, and no vertex's neighbourhood is ever gathered in one place."""
+    Each round is two aggregations and joins; rounds go on until no edge changes. Their
+    number grows with the log of the graph size, and no vertex's neighbourhood is ever
+    gathered in one place."""
     e = edges.select("u", "v").filter(F.col("u") != F.col("v"))
     e = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
     e = cut_lineage(e)
     previous = None
-    for _ in range(max_rounds):
+    while True:
         # Large star: link every larger neighbour of u to the smallest of u's neighbourhood.
         m = _neighbourhood_min(e).withColumn("m", F.least("m", "u"))
         large = (e.join(m, "u").filter(F.col("v") > F.col("u"))
