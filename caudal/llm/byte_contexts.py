@@ -13,7 +13,7 @@ distinct runs of six bytes, and which distinct words, each block has. Counts are
 the corpus by run and by word; the probability of each distinct run is worked out once, among
 all runs that share the last three bytes of context; and every block gets back the values of
 its own runs and words. Only contexts of up to two bytes, 256 cubed entries at most, go to
-every task.
+every task. Runs travel as compressed arrays rather than as rows.
 """
 
 from __future__ import annotations
@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 from caudal.llm.text import END, SPACE, canonical, prepare_texts, slices, stored
 
 ORDER, STEM = 5, 2
+CONTEXT = (1 << (8 * (STEM + 1))) - 1
 # Text bytes that share one list of runs and words, and those that are handled at once.
 BLOCK_BYTES, CHUNK_BYTES = 64_000_000, 4_000_000
-# Rows of runs per group whose probabilities are worked out together.
-GROUP_ROWS = 500_000
-NAMES = ["block", "run", "word", "n", "packed"]
+# The runs are dealt to so many parts by the last three bytes of their contexts, and a part's
+# runs of so many blocks meet in one task.
+PARTS, BLOCKS_AT_ONCE = 64, 64
+NAMES = ["block", "part", "word", "n", "packed"]
 
 
 def runs_of(text: np.ndarray) -> np.ndarray:
@@ -122,22 +124,37 @@ def _ends(text: np.ndarray) -> np.ndarray:
 
 
 def _batch(block: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
-    kinds = {"run": pa.int64(), "word": pa.binary(), "n": pa.int64(), "packed": pa.binary()}
+    kinds = {"part": pa.int32(), "word": pa.binary(), "n": pa.int64(), "packed": pa.binary()}
     return pa.RecordBatch.from_arrays([pa.array(np.full(size, block)), *[columns.get(c, pa.nulls(size, t)) for c, t in kinds.items()]], NAMES)
 
 
-def _pack(ids: list[pa.Array], text: np.ndarray) -> bytes:
-    """Ids and canonical text of some documents as one compressed value."""
-    table = pa.table({"id": pa.chunked_array(ids)}).append_column("text", _documents(text))
+def _pack(**columns) -> bytes:
+    """Columns of equal length as one compressed value."""
+    table = pa.table(columns).combine_chunks()
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table.combine_chunks())
+        out.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
-def _unpack(packed: bytes) -> tuple[pa.Array, np.ndarray]:
-    table = pa.ipc.open_stream(packed).read_all().combine_chunks()
-    return table["id"], np.frombuffer(table["text"].chunk(0).buffers()[2], np.uint8)
+def _unpack(packed: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks()
+
+
+def _pack_runs(runs: np.ndarray, **columns: np.ndarray) -> bytes:
+    """Ascending runs, kept as steps from one to the next, with further columns."""
+    return _pack(step=np.diff(runs, prepend=0), **columns)
+
+
+def _unpack_runs(packed: pa.Scalar, column: str) -> tuple[np.ndarray, np.ndarray]:
+    table = _unpack(packed)
+    return np.cumsum(table["step"].to_numpy()), table[column].to_numpy()
+
+
+def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs in order, and the sum of their counts."""
+    runs, which = np.unique(np.concatenate([r for r, _ in held]), return_inverse=True)
+    return runs, np.bincount(which, np.concatenate([n for _, n in held]), len(runs)).astype(np.int64)
 
 
 def _documents(text: np.ndarray) -> pa.Array:
@@ -145,27 +162,44 @@ def _documents(text: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(stops) - 1, [None, pa.py_buffer(stops), pa.py_buffer(np.ascontiguousarray(text))])
 
 
+def _taught(text: np.ndarray, learn: np.ndarray) -> np.ndarray:
+    """For each byte, whether its document is a training document."""
+    return np.repeat(learn, np.diff(_ends(text), prepend=0))
+
+
+def _word_counts(text: np.ndarray, learn: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of the text, and how often training documents have each different one."""
+    used = words_with_ends(text).dictionary_encode()
+    taught = _taught(text, learn)[(text == SPACE) | (text == END)]
+    return used, np.bincount(used.indices.to_numpy(), taught, len(used.dictionary)).astype(np.int64)
+
+
+def _all_words(held: list[tuple[pa.Array, np.ndarray]]) -> pa.Table:
+    tables = [pa.table({"word": words, "n": n}) for words, n in held]
+    return pa.concat_tables(tables).group_by("word").aggregate([("n", "sum")]).combine_chunks()
+
+
 def blocks(docs: DataFrame) -> DataFrame:
-    """Rows of three kinds for ``docs`` (``id``, ``text``, ``learn``): packed documents of a
-    block; one of its runs, or one of its words, with its number in training documents."""
+    """Rows of three kinds for ``docs`` (``id``, ``text``, ``learn``): some packed documents of a
+    block; the block's runs in one part, packed; or one of its words. Runs and words come with
+    their number in training documents."""
 
     def note(block, ids, learns, texts, runs, words):
         text, learn = np.concatenate(texts), np.concatenate(learns)
-        taught = np.repeat(learn, np.diff(_ends(text), prepend=0))
         which, kinds = pd.factorize(runs_of(text))
-        runs.append((kinds, np.bincount(which, taught, len(kinds)).astype(np.int64)))
-        used = words_with_ends(text).dictionary_encode()
-        n = np.bincount(used.indices.to_numpy(), taught[(text == SPACE) | (text == END)], len(used.dictionary))
-        words.append(pa.table({"word": used.dictionary, "n": n.astype(np.int64)}))
-        return _batch(block, 1, packed=pa.array([_pack(ids, text)], pa.binary()))
+        runs.append((kinds, np.bincount(which, _taught(text, learn), len(kinds))))
+        used, counts = _word_counts(text, learn)
+        words.append((used.dictionary, counts))
+        return _batch(block, 1, packed=pa.array([_pack(id=pa.chunked_array(ids), text=_documents(text), learn=learn)], pa.binary()))
 
     def close(block, runs, words):
-        kinds, which = np.unique(np.concatenate([k for k, _ in runs]), return_inverse=True)
-        seen = np.bincount(which, np.concatenate([n for _, n in runs])).astype(np.int64)
-        both = pa.concat_tables(words).group_by("word").aggregate([("n", "sum")]).combine_chunks()
-        yield from (_batch(block, len(k), run=pa.array(k), n=pa.array(n)) for k, n in zip(*(np.array_split(x, len(kinds) // 100_000 + 1) for x in (kinds, seen)), strict=True))
-        for part in both.to_batches(100_000):
-            yield _batch(block, part.num_rows, word=part["word"], n=part["n_sum"])
+        kinds, seen = _summed(runs)
+        part = (((kinds >> 8) & CONTEXT) * 0x9E3779B1 >> 12) % PARTS
+        for p in np.unique(part).tolist():
+            own = part == p
+            yield _batch(block, 1, part=pa.array([p], pa.int32()), packed=pa.array([_pack_runs(kinds[own], n=seen[own])], pa.binary()))
+        for some in _all_words(words).to_batches(100_000):
+            yield _batch(block, some.num_rows, word=some["word"], n=some["n_sum"])
 
     def run(batches):
         block, size, runs, words = TaskContext.get().partitionId() << 32, 0, [], []
@@ -187,7 +221,51 @@ def blocks(docs: DataFrame) -> DataFrame:
         if runs:
             yield from close(block, runs, words)
 
-    return docs.mapInArrow(run, "block long, run long, word binary, n long, packed binary")
+    return docs.mapInArrow(run, "block long, part int, word binary, n long, packed binary")
+
+
+def _stem(runs: DataFrame) -> list[Level]:
+    """The shortest contexts of the whole corpus: 256 cubed counts at most."""
+
+    def run(batches):
+        for batch in batches:
+            for packed in batch.column("packed"):
+                kinds, seen = _unpack_runs(packed, "n")
+                short, seen = _summed([(kinds & CONTEXT, seen)])
+                yield pa.RecordBatch.from_arrays([pa.array(short[seen > 0]), pa.array(seen[seen > 0])], ["run", "n"])
+
+    found = runs.select("packed").mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
+    return levels(found["run"].to_numpy(np.int64), found["n"].to_numpy(float), range(STEM + 1))
+
+
+def run_values(runs: DataFrame) -> DataFrame:
+    """(block, packed): the log probabilities of each block's runs in each part."""
+    stem = _stem(runs)
+    salts = runs.select("block").distinct().count() // BLOCKS_AT_ONCE + 1
+    salt = F.pmod(F.xxhash64("block"), F.lit(salts))
+
+    def add(table: pa.Table) -> pa.Table:
+        kinds, seen = _summed([_unpack_runs(p, "n") for p in table["packed"]])
+        return pa.table({"part": table["part"][:1], "packed": pa.array([_pack_runs(kinds, n=seen)], pa.binary())})
+
+    def predict(table: pa.Table) -> pa.Table:
+        kinds, seen = _summed([_unpack_runs(p, "n") for p in table["packed"]])
+        value = log_probabilities(kinds, seen.astype(float), stem).astype(np.float32)
+        return pa.table({"part": table["part"][:1], "packed": pa.array([_pack_runs(kinds, value=value)], pa.binary())})
+
+    def give(asked: pa.Table, known: pa.Table) -> pa.Table:
+        kinds, value = _unpack_runs(known["packed"][0], "value") if known.num_rows else (np.zeros(0), np.zeros(0))
+        found = []
+        for packed in asked["packed"]:
+            own, _ = _unpack_runs(packed, "n")
+            found.append(_pack_runs(own, value=value[np.searchsorted(kinds, own)]))
+        return pa.table({"block": asked["block"], "packed": pa.array(found, pa.binary())})
+
+    dealt = runs.select("block", "part", salt.alias("salt"), "packed")
+    values = (dealt.groupBy("part", "salt").applyInArrow(add, "part int, packed binary")
+                   .groupBy("part").applyInArrow(predict, "part int, packed binary")
+                   .select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).alias("salt"), "packed"))
+    return dealt.groupBy("part", "salt").cogroup(values.groupBy("part", "salt")).applyInArrow(give, "block long, packed binary")
 
 
 def scored(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,55 +279,43 @@ def scored(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     prepare_texts(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learn.alias("learn"))
     noted = stored(blocks(rows), "blocks")
-
-    # Dealt by run once, for the sums and for the way back to the blocks.
-    runs = noted.filter("run is not null").select("block", "run", "n").repartition("run")
-    groups = noted.filter("run is not null").count() // GROUP_ROWS + 1
-    ends = 8 * (STEM + 1)
-    after = (noted.filter("run is not null and n > 0").groupBy(F.expr(f"run & {(1 << ends) - 1}").alias("run")).agg(F.sum("n").alias("n"))
-                  .toPandas())
-    stem = levels(after["run"].to_numpy(np.int64), after["n"].to_numpy(float), range(STEM + 1))
-
-    def predict(group: pd.DataFrame) -> pd.DataFrame:
-        run = group["run"].to_numpy()
-        return pd.DataFrame({"run": run, "value": log_probabilities(run, group["n"].to_numpy(float), stem)})
-
-    near = F.pmod(F.xxhash64(F.expr(f"shiftright(run, 8) & {(1 << ends) - 1}")), F.lit(groups))
-    values = runs.groupBy("run").agg(F.sum("n").alias("n")).groupBy(near).applyInPandas(predict, "run long, value double")
-    nothing = {"run": "long", "word": "binary", "value": "double", "packed": "binary"}
-
-    def row(df: DataFrame, **held: Column) -> DataFrame:
-        return df.select("block", *[held.get(c, F.lit(None).cast(t)).alias(c) for c, t in nothing.items()])
-
-    by_run = row(runs.join(values, "run"), run=F.col("run"), value=F.col("value"))
     words = noted.filter("word is not null").select("block", "word", "n")
-    by_word = row(words.withColumn("value", F.sum("n").over(Window.partitionBy("word"))), word=F.col("word"), value=F.col("value").cast("double"))
-    packed = row(noted.filter("packed is not null"), packed=F.col("packed"))
     tokens, kinds = words.filter("n > 0").groupBy("word").agg(F.sum("n").alias("n")).agg(F.sum("n"), F.count("*")).first()
     tokens = tokens or 0
     scale = float(np.log10(tokens + 0.1 * (kinds + 1)))
+    # A block knows its own counts; it is told of the words that training texts elsewhere have too.
+    shared = (words.withColumn("all", F.sum("n").over(Window.partitionBy("word"))).filter("all > n")
+                   .select("block", "word", F.col("all").alias("n"), F.lit(None).cast("binary").alias("packed"), F.lit(False).alias("values")))
+
+    def packed(df: DataFrame, values: bool) -> DataFrame:
+        return df.select("block", F.lit(None).cast("binary").alias("word"), F.lit(None).cast("long").alias("n"), "packed",
+                         F.lit(values).alias("values"))
 
     def score(table: pa.Table) -> pa.Table:
-        by_run = table.filter(pc.is_valid(table["run"]))
-        index, run_values = pd.Index(by_run["run"].to_numpy()), by_run["value"].to_numpy()
-        by_word = table.filter(pc.is_valid(table["word"]))
-        names, counts = by_word["word"].combine_chunks(), by_word["value"].to_numpy()
+        held = table.filter(pc.is_valid(table["packed"]))
+        by_run = [_unpack_runs(p, "value") for p in held.filter(held["values"])["packed"]]
+        index, run_values = pd.Index(np.concatenate([r for r, _ in by_run])), np.concatenate([v for _, v in by_run]).astype(float)
+        told = table.filter(pc.is_valid(table["word"]))
+        documents = [_unpack(p) for p in held.filter(pc.invert(held["values"]))["packed"]]
+        texts = [np.frombuffer(d["text"].chunk(0).buffers()[2], np.uint8) for d in documents]
+        uses = [_word_counts(text, d["learn"].to_numpy()) for d, text in zip(documents, texts, strict=True)]
+        own = _all_words([(used.dictionary, n) for used, n in uses])
+        names, counts = own["word"].combine_chunks(), own["n_sum"].to_numpy().copy()
+        counts[pc.index_in(told["word"].combine_chunks(), value_set=names).to_numpy()] = told["n"].to_numpy()
         found = []
-        for packed in table["packed"].drop_null():
-            ids, text = _unpack(packed.as_py())
-            ends = _ends(text)
-            begins = np.concatenate([[0], ends[:-1]])
-            by_byte = run_values[index.get_indexer(runs_of(text))]
-            used = words_with_ends(text).dictionary_encode()
+        for document, text, (used, _) in zip(documents, texts, uses, strict=True):
+            begins = np.concatenate([[0], _ends(text)[:-1]])
             seen = counts[pc.index_in(used.dictionary, value_set=names).to_numpy()][used.indices.to_numpy()]
             first = np.searchsorted(np.flatnonzero((text == SPACE) | (text == END)), begins)
             n = np.diff(np.concatenate([first, [len(seen)]]))
-            found.append(pa.table({"id": ids, "n_tokens": n, "n_known": np.add.reduceat((seen > 0).astype(np.int64), first),
+            found.append(pa.table({"id": document["id"], "n_tokens": n, "n_known": np.add.reduceat((seen > 0).astype(np.int64), first),
                                    "base_score": np.add.reduceat(np.log10(seen + 0.1), first) - n * scale,
-                                   "score": np.add.reduceat(by_byte, begins)}))
+                                   "score": np.add.reduceat(run_values[index.get_indexer(runs_of(text))], begins)}))
         return pa.concat_tables(found)
 
+    runs = noted.filter("part is not null").select("block", "part", "packed")
+    texts = noted.filter("part is null and packed is not null")
     kind = rows.schema["id"].dataType.simpleString()
-    found = (packed.unionByName(by_run).unionByName(by_word).groupBy("block")
-                   .applyInArrow(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double"))
+    found = (packed(texts, False).unionByName(packed(run_values(runs), True)).unionByName(shared).groupBy("block")
+             .applyInArrow(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double"))
     return found.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
