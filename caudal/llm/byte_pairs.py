@@ -12,11 +12,13 @@ from __future__ import annotations
 import gc
 import json
 from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -24,7 +26,7 @@ from caudal.llm.text import prepare_texts, slices
 
 # The published word pattern of this family of vocabularies.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Words that a task remembers before it starts afresh.
+# Words that an encoder remembers before it starts afresh.
 REMEMBERED = 300_000
 # Words of more bytes are merged one by one.
 LONG_WORD = 24
@@ -37,6 +39,11 @@ class Vocabulary:
     ranks: dict[tuple[int, int], tuple[int, int]]  # pair of ids: place in the merge order, merged id
     special: dict[str, int]
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """Made once per Python process, whose later tasks go on with the words it knows."""
+        return Encoder(self)
+
 
 def _byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in the file: printable ones for themselves, the others
@@ -59,7 +66,7 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 class Encoder:
-    """Encodes texts; one per task."""
+    """Encodes texts and remembers their words."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.ranks, self.special = vocabulary.ranks, vocabulary.special
@@ -223,7 +230,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
 
     def run(batches):
         gc.disable()  # the many small tuples hold no cycles, and looking for some takes a fifth of the time
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder
         for batch in batches:
             for part in slices(batch, text_col):
                 found = encoder.encode(["" if t is None else t for t in part.column(text_col).to_pylist()])
@@ -242,10 +249,16 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> Dat
     kept = docs.drop("decoded")
 
     def run(batches):
-        bytes_of = {n: b for b, n in shared.value.tokens.items()} | {n: t.encode() for t, n in shared.value.special.items()}
+        vocabulary = shared.value
+        known = [*((n, b) for b, n in vocabulary.tokens.items()), *((n, t.encode()) for t, n in vocabulary.special.items())]
+        bytes_of = np.full(max(n for n, _ in known) + 1, None, object)
+        for n, held in known:
+            bytes_of[n] = held
         for batch in batches:
-            texts = [b"".join(map(bytes_of.__getitem__, ids or ())).decode(errors="replace")
-                     for ids in batch.column(ids_col).to_pylist()]
+            ids = batch.column(ids_col)
+            parts = bytes_of[ids.flatten().to_numpy()].tolist()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
+            texts = [b"".join(parts[a:b]).decode(errors="replace") for a, b in pairwise([0, *ends])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return kept.mapInArrow(run, _with(kept, "decoded string"))
