@@ -31,7 +31,7 @@ from caudal.llm.text import END, SPACE, canonical, prepare_texts, slices, stored
 ORDER, STEM = 5, 2
 CONTEXT = (1 << (8 * (STEM + 1))) - 1
 # Text bytes that share one list of runs and words, and those that are handled at once.
-BLOCK_BYTES, CHUNK_BYTES = 64_000_000, 4_000_000
+BLOCK_BYTES, CHUNK_BYTES = 64_000_000, 1_000_000
 # The runs are dealt to so many parts by the last three bytes of their contexts, and a part's
 # runs of so many blocks meet in one task.
 PARTS, BLOCKS_AT_ONCE = 64, 64
