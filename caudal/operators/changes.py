@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.keys import bucket_of
 from caudal.sources.lake import cut_lineage
+from caudal.sources.tables import read_if_there
 
 STATE_BUCKETS = 64
 BUCKET_COL = "_bucket"
@@ -33,14 +33,11 @@ def window_filter(df: DataFrame, col: str, low, high) -> DataFrame:
 
 
 def read_mark(spark: SparkSession, marks_path: str, source: str):
-    """Latest stored high-water mark of ``source`` (text), or None before the first run."""
-    try:
-        marks = spark.read.parquet(marks_path)
-    except AnalysisException:  # no mark stored yet
-        return None
-    row = (marks.filter(F.col("source") == source)
-                .orderBy(F.col("recorded_at").desc()).select("mark").first())
-    return None if row is None else row["mark"]
+    """Greatest stored high-water mark of ``source`` (text), or None before the first run.
+
+    Running an old window again stores a smaller mark, which changes nothing."""
+    marks = read_if_there(spark, marks_path)
+    return None if marks is None else marks.filter(F.col("source") == source).agg(F.max("mark")).first()[0]
 
 
 def store_mark(spark: SparkSession, marks_path: str, source: str, mark) -> None:
@@ -85,13 +82,11 @@ def merge_newest(spark: SparkSession, state_path: str, batch: DataFrame, keys: l
     Only the hash buckets present in the batch are read and rewritten. The merged rows are
     checkpointed before the write, so the overwrite never reads the folder it replaces."""
     staged = batch.withColumn(BUCKET_COL, bucket_of(keys, buckets))
-    try:
-        state = spark.read.parquet(state_path)
-    except AnalysisException:  # first batch: no state yet
-        state = None
+    state = read_if_there(spark, state_path)
     if state is not None:
-        touched = staged.select(BUCKET_COL).distinct()
-        old = state.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*staged.columns)
+        # Bucket numbers as values, so that only their folders are listed and read.
+        touched = [r[0] for r in staged.select(BUCKET_COL).distinct().collect()]
+        old = state.filter(F.col(BUCKET_COL).isin(touched)).select(*staged.columns)
         staged = old.unionByName(staged)
     merged = cut_lineage(newest_per_key(staged, keys + [BUCKET_COL], order_cols))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -96,7 +96,7 @@ def lloyd(points: DataFrame, centers: list[list[float]], max_iter: int = 200,
             return assigned, new
         assigned.unpersist()
         centers = new
-    return _assign(points, centers), centers
+    raise RuntimeError(f"cluster means still move after {max_iter} rounds")
 
 
 def cluster_customers(features: DataFrame, k: int = 5, seed: int = 7):

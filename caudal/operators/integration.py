@@ -168,15 +168,29 @@ def unresolved(latest: DataFrame, xref: DataFrame) -> DataFrame:
                           "transaction_date", "updated_at"))
 
 
+def late_updates(latest: DataFrame, days: int) -> DataFrame:
+    """Transactions per system and UTC month, and how many of them were last changed more than
+    ``days`` times 24 hours after they took place."""
+    delay = F.unix_micros("updated_at") - F.unix_micros("transaction_date")
+    return (latest.groupBy("source_system", F.trunc("transaction_date", "month").alias("month"))
+                  .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(delay > days * 86_400_000_000).alias("late_transactions"))
+                  .withColumn("late_share", F.col("late_transactions") / F.col("transactions")))
+
+
 # ---- currency -------------------------------------------------------------------------
 
+def _real_ranges(fx: DataFrame) -> DataFrame:
+    """Ranges that cover a day; one that ends where it starts covers none."""
+    return fx.filter(F.col("valid_from") < F.col("valid_to"))
+
+
 def daily_rates(fx: DataFrame) -> DataFrame:
     """One row per (currency, day) a rate covers, from ranges [valid_from, valid_to).
 
     Turning ranges into days makes the conversion an equi-join. If two ranges of a
     currency ever cover the same day, the later-starting one wins, so no transaction is
     duplicated."""
-    days = fx.select("currency", "rate", "valid_from",
+    days = _real_ranges(fx).select("currency", "rate", "valid_from",
                      F.explode(F.sequence("valid_from", F.date_sub("valid_to", 1))).alias("day"))
     return (days.groupBy("currency", "day")
                 .agg(F.max_by("rate", "valid_from").alias("rate")))
@@ -188,19 +202,20 @@ def normalize_currency(c) -> Column:
 
 def convert_to_mxn(df: DataFrame, fx: DataFrame, date_col: str = "txn_date_utc") -> DataFrame:
     """Add ``rate`` (MXN per unit on the UTC transaction date) and ``amount_mxn``, rounded
-    to 2 decimals with halves away from zero. Null when the amount or the rate is missing."""
+    to 2 decimals with halves away from zero. Null when the amount or the rate is missing, or
+    when the result has more than 16 digits before the point."""
     rates = broadcast_if_small(daily_rates(fx).select(
         F.col("currency").alias("_cur"), F.col("day").alias("_day"), "rate"))
     joined = df.join(rates, (df["currency"] == rates["_cur"]) & (df[date_col] == rates["_day"]), "left") \
                .drop("_cur", "_day")
     return joined.withColumn("amount_mxn",
-                             F.round(F.col("amount") * F.col("rate"), 2).cast("decimal(18,2)"))
+                             F.round(F.col("amount") * F.col("rate"), 2).try_cast("decimal(18,2)"))
 
 
 def fx_issues(fx: DataFrame) -> DataFrame:
     """Runs of days covered twice or more ('overlap') or not at all ('gap') per currency,
     between its earliest valid_from and latest valid_to."""
-    covered = (fx.select("currency", F.explode(F.sequence("valid_from", F.date_sub("valid_to", 1))).alias("day"))
+    covered = (_real_ranges(fx).select("currency", F.explode(F.sequence("valid_from", F.date_sub("valid_to", 1))).alias("day"))
                  .groupBy("currency", "day").agg(F.count(F.lit(1)).alias("n")))
     span = fx.groupBy("currency").agg(F.min("valid_from").alias("lo"), F.max("valid_to").alias("hi"))
     calendar = span.select("currency", F.explode(F.sequence("lo", F.date_sub("hi", 1))).alias("day"))

@@ -131,42 +131,42 @@ def approx_daily_active_customers(silver: DataFrame) -> DataFrame:
                  .select("txn_date", F.greatest(F.col("_est"), F.lit(1)).cast("long").alias("active_customers")))
 
 
+def product_penetration(silver: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Per month and customer segment, the share of active customers holding each product.
+
+    A customer is active in months with a transaction, and holds a product from the month of
+    the first approved one on. Customers without a known segment form the null segment."""
+    rows = (silver.filter(F.col("global_customer_id").isNotNull())
+                  .select("global_customer_id", "product_id", "status", F.trunc("transaction_date", "month").alias("month")))
+    active = (rows.select("global_customer_id", "month").distinct()
+                  .join(customers.select("global_customer_id", "customer_segment"), "global_customer_id", "left"))
+    held = rows.filter(_approved()).groupBy("global_customer_id", "product_id").agg(F.min("month").alias("since"))
+    holders = (active.join(held, "global_customer_id").filter(F.col("since") <= F.col("month"))
+                     .groupBy(F.col("month").alias("m"), F.col("customer_segment").alias("s"), F.col("product_id").alias("p"))
+                     .agg(F.count(F.lit(1)).alias("holders")))
+    every = products.agg(F.collect_set("product_id")).scalar()
+    groups = (active.groupBy("month", "customer_segment").agg(F.count(F.lit(1)).alias("active_customers"))
+                    .withColumn("product_id", F.explode(every)))
+    same = ((F.col("month") == F.col("m")) & F.col("customer_segment").eqNullSafe(F.col("s")) & (F.col("product_id") == F.col("p")))
+    return (groups.join(holders, same, "left").withColumn("holders", F.coalesce("holders", F.lit(0).cast("long")))
+                  .select("month", "customer_segment", "product_id", "active_customers", "holders",
+                          (F.col("holders") / F.col("active_customers")).alias("share")))
+
+
 QUANTILES = (0.5, 0.9, 0.99)
-# Allowed rank error as a share of the group size.
-RANK_ERROR = 0.01
 # Accuracy of the quantile sketch (relative rank error 1 / accuracy).
 SKETCH_ACCURACY = 10_000
-# Groups up to this size are ranked exactly; larger ones use the sketch, whose error bound
-# ceil(n / SKETCH_ACCURACY) is then within RANK_ERROR * n.
-EXACT_GROUP_MAX = 1_000
 
 
 def approx_amount_quantiles(silver: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of approved peso amounts per product, each a value
     of the group whose rank is within 1% of the group size of the exact rank.
 
-    Small groups are ranked exactly (a window over at most ``EXACT_GROUP_MAX`` rows); large
-    groups use Spark's quantile sketch, which is merged map-side and never holds a group
-    in one task."""
-    rows = (silver.filter(_approved() & F.col("product_id").isNotNull() & F.col("amount_mxn").isNotNull())
-                  .select("product_id", "amount_mxn"))
-    sizes = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    big = sizes.filter(F.col("n") > EXACT_GROUP_MAX)
-    small = sizes.filter(F.col("n") <= EXACT_GROUP_MAX)
-
-    sketched = (rows.join(big.select("product_id"), "product_id", "left_semi")
-                    .groupBy("product_id")
-                    .agg(F.percentile_approx("amount_mxn", list(QUANTILES), SKETCH_ACCURACY).alias("q"))
-                    .select("product_id", *[F.col("q")[i].alias(f"p{_pct(q)}") for i, q in enumerate(QUANTILES)]))
-
-    ranked = (rows.join(small, "product_id")
-                  .withColumn("_rank", F.row_number().over(Window.partitionBy("product_id").orderBy("amount_mxn"))))
-    exact = ranked.groupBy("product_id").agg(*[
-        F.max(F.when(F.col("_rank") == F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("n"))), F.col("amount_mxn")))
-         .alias(f"p{_pct(q)}") for q in QUANTILES])
-
-    out = sketched.unionByName(exact).join(sizes, "product_id")
-    return out.select("product_id", "n", *[F.col(f"p{_pct(q)}").cast("decimal(18,2)") for q in QUANTILES])
+    Spark's quantile sketch is merged map-side and never holds a group in one task."""
+    rows = silver.filter(_approved() & F.col("product_id").isNotNull() & F.col("amount_mxn").isNotNull())
+    found = rows.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("amount_mxn", list(QUANTILES), SKETCH_ACCURACY).alias("q"))
+    return found.select("product_id", "n", *[F.col("q")[i].cast("decimal(18,2)").alias(f"p{_pct(q)}") for i, q in enumerate(QUANTILES)])
 
 
 def _pct(q: float) -> int:

@@ -32,7 +32,7 @@ def company_daily_amounts(landing: DataFrame) -> DataFrame:
 def payment_delays(landing: DataFrame) -> DataFrame:
     """Per company and month of creation: rows reading as paid, how many carry a real
     payment date, the average and longest delay in days from creation to payment, payments
-    dated before creation, and paid rows whose payment date cannot be read."""
+    dated before creation, and paid rows with a payment date that cannot be read."""
     rows = (clean_landing(landing)
             .withColumn("month", F.trunc("created_date", "month"))
             .withColumn("paid", F.coalesce(normalize_code("status") == "paid", F.lit(False)))
@@ -45,5 +45,5 @@ def payment_delays(landing: DataFrame) -> DataFrame:
                      F.avg(delay).alias("avg_delay_days"),
                      F.max(delay).alias("max_delay_days"),
                      F.count_if(delay < 0).alias("paid_before_created"),
-                     F.count_if(F.col("paid") & F.col("paid_date").isNull()).alias("paid_date_unreadable"))
+                     F.count_if(F.col("paid") & F.col("paid_date").isNull() & ~is_blank("paid_at")).alias("paid_date_unreadable"))
                 .filter(F.col("paid_rows") > 0))

@@ -8,11 +8,14 @@ secret supplied by the caller, never stored in code or output.
 from __future__ import annotations
 
 import hashlib
+import logging
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 TOKEN_KEY_CONF = "spark.caudal.privacy.tokenKey"
 # Age bands used for analysis, as (label, lower bound inclusive, upper bound exclusive).
 AGE_BANDS = (("<18", 0, 18), ("18-24", 18, 25), ("25-34", 25, 35), ("35-44", 35, 45),
@@ -27,21 +30,28 @@ def token_key(spark: SparkSession) -> bytes:
     join within it but cannot be reproduced by anyone later."""
     key = spark.conf.get(TOKEN_KEY_CONF, None)
     if not key:
+        log.warning("no %s is set: tokens of this session match no others", TOKEN_KEY_CONF)
         key = secrets.token_hex(32)
         spark.conf.set(TOKEN_KEY_CONF, key)
     return key.encode("utf-8")
 
 
-def hmac_sha256(c: Column, key: bytes) -> Column:
-    """HMAC-SHA256 (hex) of a text column, built from Spark's SHA-256."""
-    block = 64
-    if len(key) > block:
-        key = hashlib.sha256(key).digest()
-    key = key.ljust(block, b"\x00")
-    ipad = bytes(b ^ 0x36 for b in key)
-    opad = bytes(b ^ 0x5C for b in key)
-    inner = F.unhex(F.sha2(F.concat(F.lit(ipad), F.encode(c, "UTF-8")), 256))
-    return F.when(c.isNotNull(), F.sha2(F.concat(F.lit(opad), inner), 256))
+class TokenMaker:
+    """HMAC-SHA256 (hex) of text columns, built from Spark's SHA-256.
+
+    The two padded blocks of the key are rows of a small table that the query looks up while
+    it runs, so the key is in no plan, and thus in no log of plans."""
+
+    def __init__(self, spark: SparkSession, key: bytes):
+        block = 64
+        padded = (hashlib.sha256(key).digest() if len(key) > block else key).ljust(block, b"\x00")
+        blocks = [bytearray(b ^ pad for b in padded) for pad in (0x36, 0x5C)]
+        held = spark.createDataFrame([tuple(blocks)], "inner_block binary, outer_block binary")
+        self.inner, self.outer = (held.select(name).scalar() for name in held.columns)
+
+    def __call__(self, c: Column) -> Column:
+        inner = F.unhex(F.sha2(F.concat(self.inner, F.encode(c, "UTF-8")), 256))
+        return F.when(c.isNotNull(), F.sha2(F.concat(self.outer, inner), 256))
 
 
 def mask_name(c: Column) -> Column:
@@ -96,12 +106,13 @@ def generalized_attributes(customers: DataFrame, as_of: str = DEFAULT_AS_OF) ->
 def protect(customers: DataFrame, key: bytes) -> DataFrame:
     """Masked and tokenized contact data; the address is replaced by its zone. No raw
     name, email, phone, address or birth date is kept."""
+    token = TokenMaker(customers.sparkSession, key)
     return customers.select(
         "customer_id", "global_customer_id",
         mask_name(F.col("name")).alias("name_masked"),
         mask_email(F.col("email")).alias("email_masked"),
         mask_phone(F.col("phone")).alias("phone_masked"),
-        hmac_sha256(F.col("email"), key).alias("email_token"),
-        hmac_sha256(F.col("phone"), key).alias("phone_token"),
+        token(F.col("email")).alias("email_token"),
+        token(F.col("phone")).alias("phone_token"),
         postal_zone(F.col("address")).alias("zone"),
         "customer_segment", "customer_status")

@@ -39,35 +39,25 @@ RULE_SEVERITY = {
 RULES = tuple(RULE_SEVERITY)
 SEVERITY_ORDER = ("rejected", "review", "warning")
 
-# Copies of one row are numbered in this many independent slices, so a row repeated a
-# very large number of times is still numbered by many tasks.
-OCCURRENCE_SALT = 256
+# So many copies of one row are written out by one task; further ones go to other tasks.
+COPIES_AT_ONCE = 100_000
 
 
 def with_occurrence(df: DataFrame, cols=LANDING_COLUMNS, fp_col: str = "_fp",
                     occ_col: str = "_occurrence") -> DataFrame:
-    """Number the copies of identical rows 1..n.
-
-    Rows are identical when all ``cols`` are equal, nulls counting as equal. Copies are
-    spread over ``OCCURRENCE_SALT`` slices by a per-row id, numbered within their slice,
-    then offset by the sizes of the earlier slices of the same row (a small table with at
-    most one entry per slice). The set of numbers of a row is always 1..n, whatever the
-    partitioning or order of the input."""
-    rows = (df.withColumn(fp_col, row_fingerprint(list(cols)))
-              .withColumn("_rid", F.monotonically_increasing_id())
-              .withColumn("_slice", F.pmod(F.col("_rid"), F.lit(OCCURRENCE_SALT))))
-    local = rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(fp_col, "_slice").orderBy("_rid")))
-    # Slice sizes are read off the numbered rows, which are already partitioned by
-    # (fingerprint, slice): no second scan and no second shuffle of the rows.
-    sizes = local.groupBy(fp_col, "_slice").agg(F.max("_local").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.partitionBy(fp_col).orderBy("_slice")
-                         .rowsBetween(Window.unboundedPreceding, -1))).fillna(0, ["_offset"])
-    return (local.join(offsets.select(fp_col, "_slice", "_offset"), [fp_col, "_slice"])
-                 .withColumn(occ_col, (F.col("_offset") + F.col("_local")).cast("long"))
-                 .drop("_rid", "_slice", "_local", "_offset"))
+    """The ``cols`` of every row, with the copies of identical rows numbered 1..n.
+
+    Rows are identical when all ``cols`` are equal, nulls counting as equal. They are counted
+    and then written out again as often as they occurred, so the result does not depend on
+    the order in which rows are read, and a row with very many copies keeps no task busy
+    alone."""
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    few = counted.filter(F.col("_n") <= COPIES_AT_ONCE).withColumn("_from", F.lit(1).cast("long"))
+    starts = F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COPIES_AT_ONCE).cast("long"))
+    many = counted.filter(F.col("_n") > COPIES_AT_ONCE).withColumn("_from", F.explode(starts)).repartition(*cols, "_from")
+    last = F.least(F.col("_n"), F.col("_from") + COPIES_AT_ONCE - 1)
+    return (few.unionByName(many).withColumn(fp_col, row_fingerprint(list(cols)))
+               .withColumn(occ_col, F.explode(F.sequence(F.col("_from"), last))).drop("_n", "_from"))
 
 
 def surrogate_keys(df: DataFrame, cols=LANDING_COLUMNS) -> DataFrame:
@@ -259,11 +249,14 @@ def schema_drift(df: DataFrame, contract: dict[str, str] = LANDING_CONTRACT) ->
                     .withColumn("bad_values", F.coalesce(F.col("bad_values"), F.lit(0)).cast("long")))
 
 
-def run_metrics(triaged: DataFrame, batch_id: str, ingestion_date: str,
+def run_metrics(df: DataFrame, batch_id: str, ingestion_date: str,
                 source_system: str = "landing", source_table: str = "landing_txn") -> DataFrame:
-    """One audit row for a batch: rows read, processed and rejected."""
-    counts = triaged.agg(F.count(F.lit(1)).alias("rows_read"),
-                         F.count_if(F.col("label") == "rejected").alias("rows_rejected"))
+    """One audit row for a batch: rows read, processed and rejected.
+
+    Being a copy never makes a row rejected, so the rows are counted in one pass."""
+    preds = rule_predicates()
+    rejected = F.greatest(*[p for rule, p in preds.items() if RULE_SEVERITY[rule] == "rejected"])
+    counts = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(rejected).alias("rows_rejected"))
     return counts.select(
         F.lit(source_system).alias("source_system"), F.lit(source_table).alias("source_table"),
         F.lit(batch_id).alias("batch_id"), F.lit(ingestion_date).cast("date").alias("ingestion_date"),

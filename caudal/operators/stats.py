@@ -22,41 +22,35 @@ EXACT_SLICE = 50_000
 PASS_ERROR = 1e-4
 
 
-def value_at_ranks(df: DataFrame, col: str, ranks: list[int]):
-    """Values at 0-based ``ranks`` of the ascending non-null values of ``col``.
-
-    ``ranks`` must be adjacent or close; the bracket is built around all of them."""
+def value_at_rank(df: DataFrame, col: str, rank: int):
+    """Value at 0-based ``rank`` of the ascending non-null values of ``col``."""
     values = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    lo_rank, hi_rank = min(ranks), max(ranks)
-    lo = hi = None
-    below = 0
+    v, window, below, bracket = F.col("v"), values, 0, None
     while True:
-        window = values
-        if lo is not None:
-            window = window.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        stats = window.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"),
-                           F.max("v").alias("mx")).first()
-        n = stats["n"]
-        if stats["mn"] == stats["mx"]:
-            return [stats["mn"]] * len(ranks)
+        n, low, high = window.agg(F.count("v"), F.min("v"), F.max("v")).first()
+        if low == high:
+            return low
         if n <= EXACT_SLICE:
-            ordered = sorted(r["v"] for r in window.collect())
-            return [ordered[r - below] for r in ranks]
-        # Bracket the wanted ranks with approximate quantiles of the current window.
-        margin = 3 * PASS_ERROR
-        q_lo = max(0.0, (lo_rank - below) / n - margin)
-        q_hi = min(1.0, (hi_rank - below + 1) / n + margin)
-        new_lo, new_hi = window.approxQuantile("v", [q_lo, q_hi], PASS_ERROR)
-        if q_lo == 0.0:
-            new_lo = stats["mn"]
-        if q_hi == 1.0:
-            new_hi = stats["mx"]
-        new_below = below + window.filter(F.col("v") < F.lit(new_lo)).count()
-        if (new_lo, new_hi) == (lo, hi):
-            # No progress (ties at the bracket ends): read what is left exactly.
-            ordered = sorted(r["v"] for r in window.collect())
-            return [ordered[r - below] for r in ranks]
-        lo, hi, below = new_lo, new_hi, new_below
+            for value, copies in sorted(window.groupBy("v").count().collect()):
+                below += copies
+                if below > rank:
+                    return value
+        share, margin = (rank - below) / n, 3 * PASS_ERROR
+        ends = window.approxQuantile("v", [max(0.0, share - margin), min(1.0, share + margin)], PASS_ERROR)
+        new_low = low if share <= margin else ends[0]
+        new_high = high if share >= 1 - margin else ends[1]
+        if (new_low, new_high) == bracket:
+            # Many copies of the ends hold the bracket open: look whether the rank is one of
+            # them, else go on between them.
+            at_low, at_high = window.agg(F.count_if(v == F.lit(low)), F.count_if(v == F.lit(high))).first()
+            if rank - below < at_low:
+                return low
+            if rank - below >= n - at_high:
+                return high
+            below, window, bracket = below + at_low, window.filter((v > F.lit(low)) & (v < F.lit(high))), None
+            continue
+        below += window.filter(v < F.lit(new_low)).count()
+        window, bracket = values.filter(v.between(F.lit(new_low), F.lit(new_high))), (new_low, new_high)
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: list[float]) -> list:
@@ -72,8 +66,7 @@ def exact_quantiles(df: DataFrame, col: str, qs: list[float]) -> list:
         for q in qs:
             pos = Decimal(repr(q)) * (n - 1)
             f = int(pos)
-            ranks = [f, min(f + 1, n - 1)]
-            a, b = value_at_ranks(values, col, ranks)
+            a, b = (value_at_rank(values, col, r) for r in (f, min(f + 1, n - 1)))
             a = Decimal(str(a))
             b = Decimal(str(b))
             out.append(a + (pos - f) * (b - a))

@@ -13,10 +13,11 @@ from caudal.plans.silver import _t, build_silver_transactions
 from caudal.sources.lake import zone_path
 
 
-def customer_features(spark: SparkSession, source_dir: str, as_of: str = FT.DEFAULT_AS_OF) -> DataFrame:
+def customer_features(spark: SparkSession, source_dir: str, as_of: str = FT.DEFAULT_AS_OF,
+                      silver: DataFrame | None = None) -> DataFrame:
     """Per-customer recency, frequency, spend, product breadth and digital share, written
     with the as-of instant they were computed for."""
-    features = FT.customer_features(build_silver_transactions(spark, source_dir), as_of)
+    features = FT.customer_features(build_silver_transactions(spark, source_dir) if silver is None else silver, as_of)
     path = zone_path(spark, "gold", "customer_features")
     features.withColumn("as_of", F.lit(as_of).cast("timestamp")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).drop("as_of")

@@ -72,12 +72,23 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.approx_amount_quantiles(build_silver_transactions(spark, source_dir))
 
 
-def mart_reconciliation(spark: SparkSession, source_dir: str, fail_on_mismatch: bool = False) -> DataFrame:
-    """Daily mart totals compared with Silver; a mismatch raises an alert."""
+def product_penetration_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each segment's active customers holding each standard product, by month."""
+    # Several branches read these columns: build Silver once.
+    silver = cut_lineage(build_silver_transactions(spark, source_dir)
+                         .select("global_customer_id", "product_id", "status", "transaction_date"))
+    return M.product_penetration(silver, M.dim_customer(build_silver_customers(spark, source_dir)),
+                                 M.dim_product(_t(spark, source_dir, "code_map")))
+
+
+def mart_reconciliation(spark: SparkSession, source_dir: str, fail_on_mismatch: bool = False,
+                        silver: DataFrame | None = None, kpis: DataFrame | None = None) -> DataFrame:
+    """Daily mart totals compared with Silver; a mismatch raises an alert. Stored tables may be
+    given as ``silver`` and ``kpis``; by default both are built from the extracts."""
     # Both sides read Silver: build it once, and keep only the small per-day result.
-    silver = build_silver_transactions(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    silver = (build_silver_transactions(spark, source_dir) if silver is None else silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result = cut_lineage(M.mart_reconciliation(silver, M.daily_kpis(silver)))
+        result = cut_lineage(M.mart_reconciliation(silver, M.daily_kpis(silver) if kpis is None else kpis))
     finally:
         silver.unpersist()
     bad = result.filter(~F.col("matches")).count()

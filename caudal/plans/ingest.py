@@ -13,8 +13,8 @@ from caudal.operators import integration as I
 from caudal.operators.bronze import trim_text_columns, with_batch_columns
 from caudal.plans.silver import _t
 from caudal.session import prepare
-from caudal.sources.lake import source_tag, zone_path
-from caudal.sources.raw import raw_ingest
+from caudal.sources.lake import feed_name, source_tag, zone_path
+from caudal.sources.raw import raw_ingest, store_batch
 from caudal.sources.tables import table_path
 from caudal.streaming.jobs import snapshot_latest
 
@@ -26,12 +26,9 @@ def _today() -> str:
 
 
 def land_batch(df: DataFrame, path: str, batch_id: str) -> DataFrame:
-    """Store one batch partitioned by ingestion date and batch id; a rerun of the same
-    batch replaces its folder only."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("ingestion_date", "batch_id").parquet(path))
-    stored = df.sparkSession.read.parquet(path)
-    return stored.filter(F.col("batch_id") == batch_id).select(*df.columns)
+    """Store one batch by batch id and ingestion date; a rerun of the same batch replaces it
+    only, whatever its date."""
+    return store_batch(df, path, batch_id)
 
 
 def crm_raw_ingest(spark: SparkSession, source_dir: str, batch_id: str = "crm-export",
@@ -43,6 +40,15 @@ def crm_raw_ingest(spark: SparkSession, source_dir: str, batch_id: str = "crm-ex
                       ingestion_date or _today())
 
 
+def txn_raw_ingest(spark: SparkSession, source_dir: str, system: str, batch_id: str,
+                   ingestion_date: str | None = None) -> DataFrame:
+    """A transaction system's extract landed unchanged in the raw zone."""
+    prepare(spark)
+    table = "core_txn_a" if system == "A" else "core_txn_b"
+    return raw_ingest(spark, table_path(source_dir, table), "parquet", zone_path(spark, "raw", table), system,
+                      batch_id, ingestion_date or _today())
+
+
 def crm_bronze(spark: SparkSession, source_dir: str, batch_id: str = "crm-export",
                ingestion_date: str | None = None) -> DataFrame:
     """The CRM export with text trimmed and blanks as null, every row kept."""
@@ -75,7 +81,7 @@ def _extract(spark: SparkSession, source_dir: str, table: str, low, high) -> Dat
     df = _t(spark, source_dir, table)
     if high is None:
         high = df.agg(F.max("updated_at")).first()[0]
-    tag = source_tag(source_dir)
+    tag = source_tag(spark, source_dir)
     out = zone_path(spark, "raw", f"{table}_extract", f"source={tag}",
                     f"window={str(low)}_{str(high)}".replace(" ", "T").replace(":", ""))
     written, _ = C.incremental_extract(df, "updated_at", low, high, out,
@@ -87,20 +93,27 @@ def resume_extract(spark: SparkSession, source_dir: str, table: str, high) -> Da
     """Next incremental window of ``table``: from the stored high-water mark (exclusive;
     everything on the first run) up to ``high`` (inclusive). The mark advances only after
     the window has been written."""
-    tag = source_tag(source_dir)
+    tag = source_tag(spark, source_dir)
     low = C.read_mark(spark, zone_path(spark, "state", "marks"), f"{table}:{tag}")
     return _extract(spark, source_dir, table, low, high)
 
 
+def _next_extract(spark: SparkSession, source_dir: str, table: str, low, high) -> DataFrame:
+    if low is None and feed_name(spark):
+        return resume_extract(spark, source_dir, table, high)
+    return _extract(spark, source_dir, table, low, high)
+
+
 def txn_a_incremental_extract(spark: SparkSession, source_dir: str, low=None, high=None) -> DataFrame:
     """System A rows changed in (low, high], in A's own wall-clock time; the mark
-    advances after the extract is written. Defaults: a first run up to the latest change."""
-    return _extract(spark, source_dir, "core_txn_a", low, high)
+    advances after the extract is written. ``high`` defaults to the latest change, ``low`` to
+    the mark of the session's feed. Without a feed every such call is a first run."""
+    return _next_extract(spark, source_dir, "core_txn_a", low, high)
 
 
 def txn_b_incremental_extract(spark: SparkSession, source_dir: str, low=None, high=None) -> DataFrame:
     """System B rows changed in (low, high] (UTC instants)."""
-    return _extract(spark, source_dir, "core_txn_b", low, high)
+    return _next_extract(spark, source_dir, "core_txn_b", low, high)
 
 
 def txn_a_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +122,7 @@ def txn_a_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     until the new one is complete."""
     columns = list(I.TXN_COLUMNS)
     state = C.apply_changes(snapshot_latest(spark, source_dir), _t(spark, source_dir, "txn_changes"), columns)
-    tag = source_tag(source_dir)
+    tag = source_tag(spark, source_dir)
     versions = zone_path(spark, "silver", "txn_a_state", f"source={tag}")
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     path = f"{versions}/version={version}"
@@ -121,7 +134,7 @@ def crm_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """CRM extract merged into the current-customer table: one row per customer, its
     latest version. Older versions never overwrite newer ones; a rerun changes nothing."""
     crm = _t(spark, source_dir, "crm_customers").select(*I.CRM_COLUMNS)
-    state = zone_path(spark, "silver", "crm_current", f"source={source_tag(source_dir)}")
+    state = zone_path(spark, "silver", "crm_current", f"source={source_tag(spark, source_dir)}")
     return C.merge_newest(spark, state, crm, ["customer_id"], ["updated_at"]).select(*I.CRM_COLUMNS)
 
 

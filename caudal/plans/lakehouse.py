@@ -14,11 +14,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.operators import features as FT
 from caudal.operators import graph as G
 from caudal.operators import integration as I
-from caudal.operators import marts as M
-from caudal.plans import gold, ingest, landing, quality, silver
+from caudal.plans import analytics, gold, ingest, landing, quality, silver
 from caudal.sources.lake import zone_path
 
 
@@ -27,30 +25,39 @@ def daily_lakehouse_run(spark: SparkSession, source_dir: str, batch_id: str | No
     """Run the whole daily flow and return its audit rows (step, rows, seconds)."""
     run_date = run_date or dt.date.today().isoformat()
     batch_id = batch_id or f"daily-{run_date}"
+    current: dict[str, DataFrame] = {}
+
+    def txn_a_current() -> DataFrame:
+        current["A"] = ingest.txn_a_apply_changes(spark, source_dir)
+        return current["A"]
+
+    def stored_silver() -> DataFrame:
+        return spark.read.parquet(zone_path(spark, "silver", "transactions"))
+
     steps = [
         ("landing_summary", lambda: landing.publish_daily_summary(spark, source_dir)),
         ("landing_quality_gate", lambda: quality.landing_quality_gate(spark, source_dir)),
         ("landing_quarantine", lambda: quality.landing_quarantine(spark, source_dir, batch_id)),
         ("landing_run_metrics", lambda: quality.batch_run_metrics(spark, source_dir, batch_id, run_date)),
         ("crm_raw", lambda: ingest.crm_raw_ingest(spark, source_dir, batch_id, run_date)),
+        ("txn_a_raw", lambda: ingest.txn_raw_ingest(spark, source_dir, "A", batch_id, run_date)),
+        ("txn_b_raw", lambda: ingest.txn_raw_ingest(spark, source_dir, "B", batch_id, run_date)),
         ("crm_bronze", lambda: ingest.crm_bronze(spark, source_dir, batch_id, run_date)),
         ("txn_a_bronze", lambda: ingest.txn_a_bronze(spark, source_dir, batch_id, run_date)),
         ("txn_b_bronze", lambda: ingest.txn_b_bronze(spark, source_dir, batch_id, run_date)),
-        ("txn_a_current", lambda: ingest.txn_a_apply_changes(spark, source_dir)),
-        ("silver_transactions", lambda: silver.silver_transactions(spark, source_dir)),
+        # Silver takes system A as it is after its change feed, not as first extracted.
+        ("txn_a_current", txn_a_current),
+        ("silver_transactions", lambda: silver.silver_transactions(spark, source_dir, current["A"])),
         ("silver_customers", lambda: silver.silver_customers(spark, source_dir)),
         # Later steps read the Silver table written above instead of rebuilding it.
         ("silver_rule_failures", lambda: I.silver_rule_failures(stored_silver())),
         ("gold_tables", lambda: gold.publish_gold_tables(spark, source_dir, stored_silver())),
-        ("mart_reconciliation", lambda: M.mart_reconciliation(stored_silver(), M.daily_kpis(stored_silver()))),
+        ("mart_reconciliation", lambda: gold.mart_reconciliation(
+            spark, source_dir, silver=stored_silver(), kpis=spark.table(f"{gold.GOLD_NAMESPACE}.daily_kpis"))),
         ("protected_customers", lambda: gold.protected_customers(spark, source_dir)),
-        ("customer_features", lambda: _write(FT.customer_features(stored_silver()),
-                                             zone_path(spark, "gold", "customer_features"))),
+        ("customer_features", lambda: analytics.customer_features(spark, source_dir, silver=stored_silver())),
         ("graph_edges", lambda: _write(G.edges(stored_silver()), zone_path(spark, "gold", "graph_edges"))),
     ]
-    def stored_silver() -> DataFrame:
-        return spark.read.parquet(zone_path(spark, "silver", "transactions"))
-
     audit = []
     for name, step in steps:
         start = time.monotonic()

@@ -90,7 +90,7 @@ def partitioned_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame
     summary = S.summarize_daily(S.clean_landing(landing)).persist(StorageLevel.MEMORY_AND_DISK)
     # One folder per landing source: a rerun replaces only the days it produces, and
     # another delivery never leaves its days in this one.
-    path = zone_path(spark, "gold", "daily_summary_by_day", f"source={source_tag(source_dir)}")
+    path = zone_path(spark, "gold", "daily_summary_by_day", f"source={source_tag(spark, source_dir)}")
     try:
         S.reconcile(summary, landing.count())
         write_partitioned(summary, path, "created_date")

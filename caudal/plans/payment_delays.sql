@@ -30,7 +30,8 @@ SELECT name_clean AS name, month,
        avg(delay) AS avg_delay_days,
        max(delay) AS max_delay_days,
        count(*) FILTER (WHERE delay < 0) AS paid_before_created,
-       count(*) FILTER (WHERE is_paid AND paid_date IS NULL) AS paid_date_unreadable
+       count(*) FILTER (WHERE is_paid AND paid_date IS NULL
+                          AND regexp_replace(paid_at, '[\t-\r\x{85}\p{Z}]+', '', 'g') <> '') AS paid_date_unreadable
 FROM delays
 GROUP BY name_clean, month
 HAVING count(*) FILTER (WHERE is_paid) > 0

@@ -67,16 +67,15 @@ def landing_triage(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.triage(load_landing(spark, source_dir))
 
 
-def quarantine_batch(triaged: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
+def quarantine_batch(triaged: DataFrame, expected: int, accepted_path: str, rejected_path: str) -> DataFrame:
     """Write accepted and rejected rows apart, replacing an earlier run of the same batch,
-    and check that together they hold every input row. Returns the rejected rows."""
+    and check that together they hold the ``expected`` input rows. Returns the rejected rows."""
     spark = triaged.sparkSession
-    # Labelling needs a shuffle; do it once for both writes and the count.
+    # Labelling needs a shuffle; do it once for both writes.
     triaged = triaged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         triaged.filter(F.col("label") != "rejected").write.mode("overwrite").parquet(accepted_path)
         triaged.filter(F.col("label") == "rejected").write.mode("overwrite").parquet(rejected_path)
-        expected = triaged.count()
     finally:
         triaged.unpersist()
     accepted = spark.read.parquet(accepted_path)
@@ -89,8 +88,8 @@ def quarantine_batch(triaged: DataFrame, accepted_path: str, rejected_path: str)
 
 def landing_quarantine(spark: SparkSession, source_dir: str, batch_id: str = "landing") -> DataFrame:
     """Rejected landing rows, stored apart from the accepted ones."""
-    triaged = Q.triage(load_landing(spark, source_dir))
-    return quarantine_batch(triaged,
+    landing = load_landing(spark, source_dir)
+    return quarantine_batch(Q.triage(landing), landing.count(),
                             zone_path(spark, "bronze", "landing_accepted", f"batch_id={batch_id}"),
                             zone_path(spark, "quarantine", "landing_rejected", f"batch_id={batch_id}"))
 
@@ -127,13 +126,13 @@ def record_run_metrics(metrics: DataFrame, audit_path: str) -> DataFrame:
     other batches stay."""
     (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(audit_path))
-    return metrics.sparkSession.read.parquet(audit_path)
+    return metrics.sparkSession.read.schema(metrics.schema).parquet(audit_path)
 
 
 def batch_run_metrics(spark: SparkSession, source_dir: str, batch_id: str = "landing",
                       ingestion_date: str | None = None) -> DataFrame:
     """Rows read, processed and rejected for the landing batch, appended to the run audit."""
     ingestion_date = ingestion_date or dt.date.today().isoformat()
-    metrics = Q.run_metrics(Q.triage(load_landing(spark, source_dir)), batch_id, ingestion_date)
+    metrics = Q.run_metrics(load_landing(spark, source_dir), batch_id, ingestion_date)
     audit = record_run_metrics(metrics, zone_path(spark, "audit", "run_metrics"))
     return audit.filter(F.col("batch_id") == batch_id).select(*metrics.columns)

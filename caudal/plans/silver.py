@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.operators import changes as C
 from caudal.operators import integration as I
 from caudal.session import prepare
-from caudal.sources.lake import source_tag, zone_path
+from caudal.sources.lake import feed_name, source_tag, zone_path
 from caudal.sources.tables import read_table
 
 
@@ -25,9 +27,10 @@ def tagged_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.both_systems(_t(spark, source_dir, "core_txn_a"), _t(spark, source_dir, "core_txn_b"))
 
 
-def build_silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver transactions as a plan over the source extracts (not written)."""
-    return I.silver_transactions(_t(spark, source_dir, "core_txn_a"), _t(spark, source_dir, "core_txn_b"),
+def build_silver_transactions(spark: SparkSession, source_dir: str, txn_a: DataFrame | None = None) -> DataFrame:
+    """Silver transactions as a plan over the source extracts (not written). ``txn_a`` may be
+    system A's current state, to be used instead of its extract."""
+    return I.silver_transactions(_t(spark, source_dir, "core_txn_a") if txn_a is None else txn_a, _t(spark, source_dir, "core_txn_b"),
                                  _t(spark, source_dir, "code_map"), _t(spark, source_dir, "customer_xref"),
                                  _t(spark, source_dir, "fx_rates"))
 
@@ -98,10 +101,10 @@ def latest_transaction_versions(spark: SparkSession, source_dir: str) -> DataFra
     return I.latest_versions(tagged_transactions(spark, source_dir))
 
 
-def silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_transactions(spark: SparkSession, source_dir: str, txn_a: DataFrame | None = None) -> DataFrame:
     """Integrated Silver transactions, written and checked for one row per transaction."""
     path = zone_path(spark, "silver", "transactions")
-    build_silver_transactions(spark, source_dir).write.mode("overwrite").parquet(path)
+    build_silver_transactions(spark, source_dir, txn_a).write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     return check_unique(stored, ["source_system", "source_transaction_id"])
 
@@ -137,27 +140,45 @@ def merge_silver_window(spark: SparkSession, state_path: str, window_rows: DataF
     return C.merge_newest(spark, state_path, standardized, SILVER_KEYS, ["updated_at"])
 
 
+def changed_transactions(spark: SparkSession, source_dir: str, low: dt.datetime | None, high: dt.datetime) -> DataFrame:
+    """Rows of both systems last changed in (low, high], given in UTC.
+
+    The stored columns are compared with bounds in their own time, so the scan skips what
+    lies outside."""
+    found = []
+    for system, table in (("A", "core_txn_a"), ("B", "core_txn_b")):
+        offset = I.SYSTEM_UTC_OFFSET[system]
+        kind = "timestamp" if offset is None else "timestamp_ntz"
+        ends = [None if t is None else F.lit(str(t + dt.timedelta(hours=offset or 0))).cast(kind) for t in (low, high)]
+        found.append(I.tag_system(C.window_filter(_t(spark, source_dir, table), "updated_at", *ends), system))
+    return found[0].unionByName(found[1])
+
+
 def silver_transactions_incremental(spark: SparkSession, source_dir: str, windows: int = 4) -> DataFrame:
     """Silver transactions kept current window by window instead of rebuilt.
 
-    Changed rows of both systems arrive in consecutive windows of their UTC updated_at
-    (here the span of the extracts cut into ``windows`` equal parts, oldest first). Each
-    window is merged, and only then is the high-water mark advanced; rerunning a window
-    leaves the table unchanged."""
-    tagged = tagged_transactions(spark, source_dir)
+    Changed rows of both systems arrive in consecutive windows of their UTC updated_at, oldest
+    first: what is new in the extracts, cut into ``windows`` equal parts. New is what lies
+    beyond the stored mark of the session's feed; without a feed it is everything. Each
+    window is merged, and only then is the mark advanced; rerunning a window leaves the table
+    unchanged."""
     code_map, xref, fx = (_t(spark, source_dir, n) for n in ("code_map", "customer_xref", "fx_rates"))
-    span = tagged.agg(F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
-    tag = source_tag(source_dir)
+    tag = source_tag(spark, source_dir)
+    source, marks = f"silver_transactions:{tag}", zone_path(spark, "state", "marks")
     state_path = zone_path(spark, "silver", "transactions_incremental", f"source={tag}")
-    marks = zone_path(spark, "state", "marks")
-    if span["lo"] is not None:
-        lo, hi = span["lo"], span["hi"]
-        step = (hi - lo) / windows
-        bounds = [lo + step * i for i in range(1, windows)] + [hi]
-        low = None
-        for high in bounds:
-            rows = C.window_filter(tagged, "updated_at", low, high)
-            merge_silver_window(spark, state_path, rows, code_map, xref, fx)
-            C.store_mark(spark, marks, f"silver_transactions:{tag}", high)
+    mark = C.read_mark(spark, marks, source) if feed_name(spark) else None
+    span = tagged_transactions(spark, source_dir).agg(*[f("updated_at").cast("string") for f in (F.min, F.max)]).first()
+    first, last, low = (None if t is None else dt.datetime.fromisoformat(t) for t in (*span, mark))
+    if last is not None and (low is None or last > low):
+        start = low or first
+        for high in [start + (last - start) / windows * i for i in range(1, windows)] + [last]:
+            merge_silver_window(spark, state_path, changed_transactions(spark, source_dir, low, high), code_map, xref, fx)
+            C.store_mark(spark, marks, source, high)
             low = high
     return spark.read.parquet(state_path).drop("updated_at", C.BUCKET_COL)
+
+
+def late_update_report(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:
+    """Per system and month, the transactions whose latest version came more than ``days``
+    days after the transaction."""
+    return I.late_updates(I.latest_versions(tagged_transactions(spark, source_dir)), days)

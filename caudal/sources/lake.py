@@ -16,6 +16,8 @@ import hashlib
 from pyspark.sql import SparkSession
 
 LAKE_ROOT_CONF = "spark.caudal.lakeRoot"
+# Name under which successive deliveries, each in a folder of its own, share their state.
+FEED_CONF = "spark.caudal.feed"
 
 
 def lake_root(spark: SparkSession) -> str:
@@ -29,9 +31,15 @@ def zone_path(spark: SparkSession, zone: str, *parts: str) -> str:
     return "/".join([lake_root(spark), zone, *parts])
 
 
-def source_tag(path: str) -> str:
-    """Short stable tag of an input location, so state kept for one source never mixes
-    with state kept for another."""
+def feed_name(spark: SparkSession) -> str | None:
+    return spark.conf.get(FEED_CONF, None) or None
+
+
+def source_tag(spark: SparkSession, path: str) -> str:
+    """Under what name state is kept: the session's feed, so that each delivery goes on from
+    the one before, or else a tag of the input location, so that sources never mix."""
+    if feed_name(spark):
+        return feed_name(spark)
     return hashlib.sha256(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 

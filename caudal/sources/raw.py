@@ -3,11 +3,13 @@
 Exports arrive as JSON, CSV, Parquet or Avro (Avro needs the external ``spark-avro``
 package on the classpath). Values are kept exactly as received; CSV is read as text so
 nothing is reinterpreted. Each load is tagged with its batch and stored under
-``ingestion_date=/batch_id=`` folders, so reloading a batch replaces only that batch.
+``batch_id=/ingestion_date=`` folders, so reloading a batch replaces only that batch.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,14 @@ def raw_ingest(spark: SparkSession, path: str, fmt: str, dest: str, source_syste
     tagged = read_export(spark, path, fmt, options).withColumns({
         "source_system": F.lit(source_system), "batch_id": F.lit(batch_id),
         "ingestion_date": F.lit(ingestion_date).cast("date")})
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("ingestion_date", "batch_id").parquet(dest))
-    stored = spark.read.parquet(dest)
-    return stored.filter((F.col("batch_id") == batch_id)
-                         & (F.col("ingestion_date") == F.lit(ingestion_date).cast("date"))).select(*tagged.columns)
+    return store_batch(tagged, dest, batch_id)
+
+
+def store_batch(df: DataFrame, dest: str, batch_id: str) -> DataFrame:
+    """Write a batch, which carries ``batch_id`` and ``ingestion_date``, in place of any earlier
+    load of the same batch, whatever its date. Returns the stored batch."""
+    folder = f"{dest}/batch_id={quote(batch_id, safe='')}"
+    (df.drop("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy("ingestion_date").parquet(folder))
+    # The schema keeps a batch id such as 007 a text.
+    return df.sparkSession.read.schema(df.schema).option("basePath", dest).parquet(folder).select(*df.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -9,15 +10,24 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the cluster has cores.
-
-    A large input already splits into many scan tasks and is returned unchanged; a small
-    file stored as one row group would otherwise be cleaned by a single task."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None before its first write. Any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def stream_location(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern under which a file stream finds the table, which is either one
+    file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(source_dir, name), "*.parquet"
+    return source_dir, f"{name}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,6 @@ dropped for arriving late; none of these jobs uses a watermark to discard rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from caudal.operators.summary import SUMMARY_COLUMNS, clean_landing, sort_summar
 from caudal.session import prepare
 from caudal.sources.landing import LANDING_SCHEMA
 from caudal.sources.lake import source_tag, zone_path
-from caudal.sources.tables import read_table
+from caudal.sources.tables import read_if_there, read_table, stream_location
 
 
 def _file_stream(spark: SparkSession, folder: str, file_glob: str, schema, fmt: str = "parquet",
@@ -40,6 +39,12 @@ def _run(writer, available_now: bool = True):
 
 # ---- landing files to the daily summary ------------------------------------------------
 
+# Stored partial results; with a schema, a part without any row can be read too.
+GROUP = "name string, created_date date"
+COUNTS = f"{GROUP}, total_records long, ids_nulls long, company_id_invalids long, created_at_invalids long, batch_id long"
+COMPANIES = f"{GROUP}, company_id_clean string, batch_id long"
+
+
 def _write_partial(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("batch_id").parquet(path))
@@ -47,8 +52,8 @@ def _write_partial(df: DataFrame, path: str) -> None:
 
 def summary_from_partials(spark: SparkSession, state_dir: str) -> DataFrame:
     """The daily summary from the stored partial counts and distinct company keys."""
-    counts = spark.read.parquet(f"{state_dir}/counts").drop("batch_id")
-    companies = spark.read.parquet(f"{state_dir}/companies").drop("batch_id")
+    counts = spark.read.schema(COUNTS).parquet(f"{state_dir}/counts").drop("batch_id")
+    companies = spark.read.schema(COMPANIES).parquet(f"{state_dir}/companies").drop("batch_id")
     zero = F.lit(0).cast("long")
     unioned = counts.withColumn("company_id_clean", F.lit(None).cast("string")).unionByName(
         companies.withColumns({"total_records": zero, "ids_nulls": zero, "company_id_invalids": zero,
@@ -95,10 +100,10 @@ def landing_summary_stream(spark: SparkSession, landing_dir: str, file_glob: str
 
 def stream_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily summary maintained from the landing folder read as a file stream."""
-    tag = source_tag(source_dir)
+    tag = source_tag(spark, source_dir)
     state_dir = zone_path(spark, "state", "stream_daily_summary", tag)
     summary_path = zone_path(spark, "gold", "stream_daily_summary", tag)
-    landing_summary_stream(spark, source_dir, "landing_txn.parquet", state_dir, summary_path)
+    landing_summary_stream(spark, *stream_location(spark, source_dir, "landing_txn"), state_dir, summary_path)
     return sort_summary(spark.read.parquet(summary_path))
 
 
@@ -117,9 +122,7 @@ def change_stream(spark: SparkSession, changes_dir: str, file_glob: str, schema,
     a change delivered again, in the same or a later batch, changes nothing."""
     prepare(spark)
     columns = list(I.TXN_COLUMNS)
-    try:
-        spark.read.parquet(state_path)
-    except AnalysisException:  # no state yet: seed it with the snapshot
+    if read_if_there(spark, state_path) is None:  # start from the snapshot
         C.merge_newest(spark, state_path, C.snapshot_as_changes(snapshot.select(*columns))
                        .select(*CHANGE_COLUMNS), ["transaction_id"], ["seq"])
     stream = _file_stream(spark, changes_dir, file_glob, schema)
@@ -140,44 +143,50 @@ def snapshot_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def txn_a_change_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current system A transactions kept from the change feed read as a stream."""
-    tag = source_tag(source_dir)
+    tag = source_tag(spark, source_dir)
     state_path = zone_path(spark, "silver", "txn_a_stream_state", tag)
     checkpoint = zone_path(spark, "state", "txn_a_change_stream", tag, "checkpoint")
     schema = read_table(spark, source_dir, "txn_changes").schema
-    change_stream(spark, source_dir, "txn_changes.parquet", schema, snapshot_latest(spark, source_dir),
+    change_stream(spark, *stream_location(spark, source_dir, "txn_changes"), schema, snapshot_latest(spark, source_dir),
                   state_path, checkpoint)
     return C.current_rows(spark.read.parquet(state_path), list(I.TXN_COLUMNS))
 
 
 # ---- hourly KPIs of the change feed ----------------------------------------------------
 
-def hourly_change_kpis(stream: DataFrame) -> DataFrame:
-    """Distinct changes per UTC hour of commit and operation, with their summed amount.
-
-    Redeliveries are dropped by seq with streaming state; no watermark is set, so no
-    change is discarded for arriving late and every window stays open to updates."""
-    distinct = stream.dropDuplicates(["seq"])
-    return (distinct.groupBy(F.window(F.col("commit_ts").cast("timestamp"), "1 hour").alias("w"), "op")
-                    .agg(F.count(F.lit(1)).alias("changes"),
-                         F.sum("amount").cast("decimal(38,2)").alias("amount_sum"))
-                    .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                            "op", "changes", "amount_sum"))
+def hourly_change_kpis(changes: DataFrame) -> DataFrame:
+    """Distinct changes per UTC hour of commit and operation, with their summed amount."""
+    hour = F.window(F.col("commit_ts").cast("timestamp"), "1 hour").alias("w")
+    return (changes.dropDuplicates(["seq"]).groupBy(hour, "op")
+                   .agg(F.count(F.lit(1)).alias("changes"), F.sum("amount").cast("decimal(38,2)").alias("amount_sum"))
+                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                           "op", "changes", "amount_sum"))
 
 
 def stream_hourly_txn_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly change counts and amounts of system A, kept from the streaming feed."""
+    """Hourly change counts and amounts of system A, kept from the streaming feed.
+
+    Every micro-batch stores its changes by day of commit and counts the days that it touched
+    anew. A change delivered again has the same commit time, so it meets its first copy there;
+    late changes count like any other, and no stream state grows with the feed."""
     prepare(spark)
-    tag = source_tag(source_dir)
+    tag = source_tag(spark, source_dir)
     out_path = zone_path(spark, "gold", "hourly_txn_kpis", tag)
+    seen_path = zone_path(spark, "state", "hourly_txn_kpis", tag, "changes")
     checkpoint = zone_path(spark, "state", "hourly_txn_kpis", tag, "checkpoint")
     schema = read_table(spark, source_dir, "txn_changes").schema
-    kpis = hourly_change_kpis(_file_stream(spark, source_dir, "txn_changes.parquet", schema))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole (small) KPI table each batch.
-        batch.write.mode("overwrite").parquet(out_path)
+    def by_day(df: DataFrame, time: str, path: str, *within: str) -> None:
+        (df.withColumn("day", F.to_date(F.col(time).cast("timestamp"))).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic").partitionBy("day", *within).parquet(path))
 
-    writer = (kpis.writeStream.outputMode("complete").foreachBatch(publish)
-                  .option("checkpointLocation", checkpoint))
-    _run(writer)
-    return spark.read.parquet(out_path)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        changes = batch.select("seq", "op", "commit_ts", "amount").withColumn("batch_id", F.lit(batch_id))
+        by_day(changes, "commit_ts", seen_path, "batch_id")
+        days = [r[0] for r in changes.select(F.to_date(F.col("commit_ts").cast("timestamp"))).distinct().collect()]
+        by_day(hourly_change_kpis(session.read.parquet(seen_path).filter(F.col("day").isin(days))), "window_start", out_path)
+
+    stream = _file_stream(spark, *stream_location(spark, source_dir, "txn_changes"), schema)
+    _run(stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
+    return spark.read.parquet(out_path).drop("day")

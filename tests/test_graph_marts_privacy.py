@@ -91,14 +91,13 @@ def test_top_customers_match_full_ranking(spark, data_dir, monkeypatch):
            [(e[0], e[1], e[2], float(e[3]), e[4]) for e in expected]
 
 
-def test_estimates_within_their_bounds(spark, data_dir, monkeypatch):
+def test_estimates_within_their_bounds(spark, data_dir):
     silver = build_silver_transactions(spark, f"{data_dir}/sf0.01")
     exact = {r[0]: r[1] for r in silver.filter(F.col("global_customer_id").isNotNull())
              .groupBy(F.to_date("transaction_date")).agg(F.count_distinct("global_customer_id")).collect()}
     est = {r[0]: r[1] for r in M.approx_daily_active_customers(silver).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[d] - exact[d]) <= max(0.1 * exact[d], 2) and est[d] >= 1 for d in exact)
-    monkeypatch.setattr(M, "EXACT_GROUP_MAX", 100)  # send the larger products through the sketch
     values = defaultdict(list)
     for r in silver.filter((F.col("status") == "APPROVED") & F.col("product_id").isNotNull()
                            & F.col("amount_mxn").isNotNull()).select("product_id", "amount_mxn").collect():
