@@ -32,6 +32,8 @@ ORDER, STEM = 5, 2
 CONTEXT = (1 << (8 * (STEM + 1))) - 1
 # Text bytes that share one list of runs and words, and those that are handled at once.
 BLOCK_BYTES, CHUNK_BYTES = 64_000_000, 1_000_000
+# Chunks whose runs and words are held apart before they are added up.
+CHUNKS_APART = 5
 # The runs are dealt to so many parts by the last three bytes of their contexts, and a part's
 # runs of so many blocks meet in one task.
 PARTS, BLOCKS_AT_ONCE = 64, 64
@@ -176,7 +178,7 @@ def _word_counts(text: np.ndarray, learn: np.ndarray) -> tuple[pa.DictionaryArra
 
 def _all_words(held: list[tuple[pa.Array, np.ndarray]]) -> pa.Table:
     tables = [pa.table({"word": words, "n": n}) for words, n in held]
-    return pa.concat_tables(tables).group_by("word").aggregate([("n", "sum")]).combine_chunks()
+    return pa.concat_tables(tables).group_by("word").aggregate([("n", "sum")]).select(["word", "n_sum"]).combine_chunks()
 
 
 def blocks(docs: DataFrame) -> DataFrame:
@@ -190,6 +192,8 @@ def blocks(docs: DataFrame) -> DataFrame:
         runs.append((kinds, np.bincount(which, _taught(text, learn), len(kinds))))
         used, counts = _word_counts(text, learn)
         words.append((used.dictionary, counts))
+        if len(runs) >= CHUNKS_APART:
+            runs[:], words[:] = [_summed(runs)], [tuple(_all_words(words).columns)]
         return _batch(block, 1, packed=pa.array([_pack(id=pa.chunked_array(ids), text=_documents(text), learn=learn)], pa.binary()))
 
     def close(block, runs, words):
@@ -200,6 +204,7 @@ def blocks(docs: DataFrame) -> DataFrame:
             yield _batch(block, 1, part=pa.array([p], pa.int32()), packed=pa.array([_pack_runs(kinds[own], n=seen[own])], pa.binary()))
         for some in _all_words(words).to_batches(100_000):
             yield _batch(block, some.num_rows, word=some["word"], n=some["n_sum"])
+        pa.default_memory_pool().release_unused()
 
     def run(batches):
         block, size, runs, words = TaskContext.get().partitionId() << 32, 0, [], []
