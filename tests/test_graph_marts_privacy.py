@@ -184,7 +184,13 @@ def test_daily_run_records_every_step(spark, fresh_lake, data_dir):
     from caudal.plans.lakehouse import daily_lakehouse_run
     audit = daily_lakehouse_run(spark, f"{data_dir}/sf0.001", batch_id="b1", run_date="2026-01-02").collect()
     steps = {r["step"]: r["rows"] for r in audit}
-    assert len(steps) == 17 and all(r["batch_id"] == "b1" for r in audit)
+    assert len(steps) == 19 and all(r["batch_id"] == "b1" for r in audit)
     assert steps["silver_transactions"] > 0 and steps["gold_tables"] == 4
     stored = spark.read.parquet(str(fresh_lake / "audit" / "daily_runs"))
-    assert stored.filter("batch_id = 'b1'").count() == 17
+    assert stored.filter("batch_id = 'b1'").count() == 19
+    # What the change feed inserted in January is in the fact table.
+    changes = spark.read.parquet(f"{data_dir}/sf0.001/txn_changes.parquet")
+    kept = changes.groupBy("transaction_id").agg(F.max_by("op", "seq").alias("last"), F.min_by("op", "seq").alias("first"))
+    new = kept.filter("first = 'I' and last <> 'D'").select(F.col("transaction_id").alias("source_transaction_id"))
+    facts = spark.table("gold.fact_transactions").filter("source_system = 'A'")
+    assert new.count() > 0 and new.join(facts, "source_transaction_id", "left_anti").count() == 0

@@ -25,7 +25,7 @@ def test_surrogate_keys_unique_and_partitioning_free(spark, data_dir):
 
 
 def test_occurrences_of_a_hot_copy_group(spark, monkeypatch):
-    monkeypatch.setattr(Q, "OCCURRENCE_SALT", 4)
+    monkeypatch.setattr(Q, "COPIES_AT_ONCE", 4)
     rows = [("u1", "A", "c", "1", "paid", "2024-01-01", None)] * 50 + [(None, None, None, None, None, None, None)] * 3
     numbered = Q.with_occurrence(spark.createDataFrame(rows, SCHEMA).repartition(6))
     by_fp = numbered.groupBy("_fp").agg(F.sort_array(F.collect_list("_occurrence")).alias("o")).collect()
