@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from caudal.llm.text import buffer_of, prepare_texts, slices
 
 # Labelled documents that the weights are fitted on, at most.
-SAMPLE = 20_000
+SAMPLE = 5_000
 STEPS, RATE, RIDGE = 200, 0.2, 1e-5
 
 _LETTER = np.zeros(256, bool)
