@@ -119,14 +119,12 @@ def mapped_codes(tagged: DataFrame, lookup: DataFrame) -> DataFrame:
 def unmapped_codes(tagged: DataFrame, lookup: DataFrame) -> DataFrame:
     """Source code values without a mapping, with the rows carrying them.
 
-    Values are counted per domain first (a small aggregate, combined map-side), and only
-    the distinct values are checked against the map."""
-    counted = None
-    for domain, col in CODE_DOMAINS.items():
-        part = (tagged.groupBy("source_system", F.col(col).alias("source_value"))
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .withColumn("domain", F.lit(domain)))
-        counted = part if counted is None else counted.unionByName(part)
+    Each row gives one value per domain; these are counted in one pass (combined map-side),
+    and only the distinct values are checked against the map."""
+    values = F.array(*[F.struct(F.lit(domain).alias("domain"), F.col(col).alias("source_value"))
+                       for domain, col in CODE_DOMAINS.items()])
+    counted = (tagged.select("source_system", F.inline(values))
+                     .groupBy("source_system", "domain", "source_value").agg(F.count(F.lit(1)).alias("rows")))
     keys = lookup.select("source_system", "domain", "source_value")
     return (counted.join(keys, ["source_system", "domain", "source_value"], "left_anti")
                    .select("source_system", "domain", "source_value", "rows"))

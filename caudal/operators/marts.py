@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.keys import bucket_of
 from caudal.functions.temporal import date_key
-from caudal.operators.privacy import DEFAULT_AS_OF, generalized_attributes
+from caudal.operators.privacy import DEFAULT_AS_OF, generalized_columns
 
 APPROVED = "APPROVED"
 AMOUNT_TYPE = "decimal(38,2)"
@@ -35,14 +35,11 @@ def dim_customer(silver_customers: DataFrame, as_of: str = DEFAULT_AS_OF) -> Dat
     the smallest customer_id), generalized. No identifying value is kept."""
     known = silver_customers.filter(F.col("global_customer_id").isNotNull())
     order = F.struct((-F.unix_micros("updated_at")).alias("u"), F.col("customer_id").alias("c"))
-    chosen = (known.groupBy("global_customer_id")
-                   .agg(F.min_by("customer_id", order).alias("customer_id")))
-    picked = known.join(chosen, ["global_customer_id", "customer_id"])
-    general = generalized_attributes(picked, as_of)
-    return (picked.join(general.drop("global_customer_id"), "customer_id")
-                  .select("global_customer_id", "customer_segment", "customer_status", "gender",
-                          "age_band", "zone", "email_domain",
-                          F.to_date("created_at").alias("customer_since")))
+    record = F.struct("customer_segment", "customer_status", "gender", *generalized_columns(as_of),
+                      F.to_date("created_at").alias("customer_since"))
+    return (known.select("global_customer_id", order.alias("place"), record.alias("record"))
+                 .groupBy("global_customer_id").agg(F.min_by("record", "place").alias("record"))
+                 .select("global_customer_id", "record.*"))
 
 
 def dim_product(code_map: DataFrame) -> DataFrame:

@@ -94,13 +94,16 @@ def email_domain(email: Column) -> Column:
     return F.when(email.isNotNull(), F.substring_index(email, "@", -1))
 
 
+def generalized_columns(as_of: str = DEFAULT_AS_OF) -> list[Column]:
+    """``age_band``, ``zone`` and ``email_domain`` of a customer record."""
+    return [age_band(F.col("birth_date"), F.lit(as_of).cast("date")).alias("age_band"),
+            postal_zone(F.col("address")).alias("zone"),
+            email_domain(F.col("email")).alias("email_domain")]
+
+
 def generalized_attributes(customers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Personal data replaced with age band, postal zone and email domain."""
-    return customers.select(
-        "customer_id", "global_customer_id",
-        age_band(F.col("birth_date"), F.lit(as_of).cast("date")).alias("age_band"),
-        postal_zone(F.col("address")).alias("zone"),
-        email_domain(F.col("email")).alias("email_domain"))
+    return customers.select("customer_id", "global_customer_id", *generalized_columns(as_of))
 
 
 def protect(customers: DataFrame, key: bytes) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from caudal.operators import features as FT
 from caudal.operators import graph as G
 from caudal.operators.integration import clean_email, clean_phone
-from caudal.plans.silver import _t, build_silver_transactions
-from caudal.sources.lake import zone_path
+from caudal.plans.silver import _t, build_silver_transactions, silver_columns
+from caudal.sources.lake import cut_lineage, zone_path
 
 
 def customer_features(spark: SparkSession, source_dir: str, as_of: str = FT.DEFAULT_AS_OF,
@@ -39,30 +39,33 @@ def customer_clusters(spark: SparkSession, source_dir: str, k: int = 5) -> DataF
     return spark.read.parquet(f"{root}/assignments")
 
 
+GRAPH_COLUMNS = ("source_system", "source_transaction_id", "global_customer_id", "product_id", "status")
+
+
 def graph_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer, product and transaction vertices."""
-    return G.vertices(build_silver_transactions(spark, source_dir))
+    return G.vertices(silver_columns(spark, source_dir, *GRAPH_COLUMNS))
 
 
 def graph_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """made, of and weighted holds edges."""
-    return G.edges(build_silver_transactions(spark, source_dir))
+    return G.edges(silver_columns(spark, source_dir, *GRAPH_COLUMNS))
 
 
 def shared_product_network(spark: SparkSession, source_dir: str, max_degree: int = 1000) -> DataFrame:
     """Customers linked through the non-hub products they both hold."""
-    return G.shared_product_network(G.holdings(build_silver_transactions(spark, source_dir)), max_degree)
+    return G.shared_product_network(cut_lineage(G.holdings(build_silver_transactions(spark, source_dir))), max_degree)
 
 
 def product_co_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products linked through the customers holding both."""
-    return G.product_co_purchase(G.holdings(build_silver_transactions(spark, source_dir)))
+    return G.product_co_purchase(cut_lineage(G.holdings(build_silver_transactions(spark, source_dir))))
 
 
 def graph_hops(spark: SparkSession, source_dir: str, seeds: list[int] | None = None,
                max_hops: int = 4) -> DataFrame:
     """Vertices reached from seed customers with their hop distance."""
-    silver = build_silver_transactions(spark, source_dir)
+    silver = silver_columns(spark, source_dir, "global_customer_id", "product_id", "status")
     if seeds is None:
         top = G.default_seed(silver)
         seeds = [] if top is None else [top]

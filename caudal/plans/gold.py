@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators import marts as M
 from caudal.operators import privacy as P
-from caudal.plans.silver import _t, build_silver_customers, build_silver_transactions
+from caudal.plans.silver import _t, build_silver_customers, build_silver_transactions, silver_columns
 from caudal.sources.lake import cut_lineage, zone_path
 from caudal.sources.sinks import create_namespace, quote_ident, save_table, table_count
 
@@ -74,9 +74,7 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_penetration_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each segment's active customers holding each standard product, by month."""
-    # Several branches read these columns: build Silver once.
-    silver = cut_lineage(build_silver_transactions(spark, source_dir)
-                         .select("global_customer_id", "product_id", "status", "transaction_date"))
+    silver = silver_columns(spark, source_dir, "global_customer_id", "product_id", "status", "transaction_date")
     return M.product_penetration(silver, M.dim_customer(build_silver_customers(spark, source_dir)),
                                  M.dim_product(_t(spark, source_dir, "code_map")))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caudal.operators import changes as C
 from caudal.operators import integration as I
 from caudal.session import prepare
-from caudal.sources.lake import feed_name, source_tag, zone_path
+from caudal.sources.lake import cut_lineage, feed_name, source_tag, zone_path
 from caudal.sources.tables import read_table
 
 
@@ -35,6 +35,11 @@ def build_silver_transactions(spark: SparkSession, source_dir: str, txn_a: DataF
                                  _t(spark, source_dir, "fx_rates"))
 
 
+def silver_columns(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Some columns of Silver transactions, built once for jobs that read them several times."""
+    return cut_lineage(build_silver_transactions(spark, source_dir).select(*columns))
+
+
 def build_silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.silver_customers(_t(spark, source_dir, "crm_customers"), _t(spark, source_dir, "customer_xref"))
 

@@ -19,9 +19,9 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> str:
     """Write Parquet partitioned by ``partition_col``, replacing only the partitions that
     ``df`` contains (dynamic partition overwrite). Null values land in the default
     partition and read back as null."""
-    # One task per partition value writes that value's folder: one file per day instead
-    # of one per task and day.
-    (df.repartition(partition_col).write.mode("overwrite")
+    # Rows of one value go to one task, and so to one file, unless the value is large:
+    # adaptive execution then splits it over several tasks.
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
