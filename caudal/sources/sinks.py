@@ -15,15 +15,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> str:
-    """Write Parquet partitioned by ``partition_col``, replacing only the partitions that
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> str:
+    """Write Parquet partitioned by ``partition_cols``, replacing only the partitions that
     ``df`` contains (dynamic partition overwrite). Null values land in the default
     partition and read back as null."""
     # Rows of one value go to one task, and so to one file, unless the value is large:
     # adaptive execution then splits it over several tasks.
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col)
+       .partitionBy(*partition_cols)
        .parquet(path))
     return path
 

@@ -16,6 +16,7 @@ from caudal.operators.summary import SUMMARY_COLUMNS, clean_landing, sort_summar
 from caudal.session import prepare
 from caudal.sources.landing import LANDING_SCHEMA
 from caudal.sources.lake import source_tag, zone_path
+from caudal.sources.sinks import write_partitioned
 from caudal.sources.tables import read_if_there, read_table, stream_location
 
 
@@ -41,19 +42,24 @@ def _run(writer, available_now: bool = True):
 
 # Stored partial results; with a schema, a part without any row can be read too.
 GROUP = "name string, created_date date"
-COUNTS = f"{GROUP}, total_records long, ids_nulls long, company_id_invalids long, created_at_invalids long, batch_id long"
-COMPANIES = f"{GROUP}, company_id_clean string, batch_id long"
+COUNTS = f"{GROUP}, total_records long, ids_nulls long, company_id_invalids long, created_at_invalids long, month date, batch_id long"
+COMPANIES = f"{GROUP}, company_id_clean string, month date, batch_id long"
 
 
-def _write_partial(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("month", F.trunc("created_date", "month"))
 
 
-def summary_from_partials(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The daily summary from the stored partial counts and distinct company keys."""
-    counts = spark.read.schema(COUNTS).parquet(f"{state_dir}/counts").drop("batch_id")
-    companies = spark.read.schema(COMPANIES).parquet(f"{state_dir}/companies").drop("batch_id")
+def summary_of_touched_months(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """The daily summary of all months in which a batch has rows, from the stored partial
+    counts and distinct company keys of every batch. Rows without a date are a month too."""
+    counts = spark.read.schema(COUNTS).parquet(f"{state_dir}/counts")
+    months = [r[0] for r in counts.filter(F.col("batch_id") == batch_id).select("month").distinct().collect()]
+    touched = F.col("month").isin([m for m in months if m is not None])
+    if None in months:
+        touched = F.col("month").isNull() | touched
+    counts = counts.filter(touched).drop("month", "batch_id")
+    companies = spark.read.schema(COMPANIES).parquet(f"{state_dir}/companies").filter(touched).drop("month", "batch_id")
     zero = F.lit(0).cast("long")
     unioned = counts.withColumn("company_id_clean", F.lit(None).cast("string")).unionByName(
         companies.withColumns({"total_records": zero, "ids_nulls": zero, "company_id_invalids": zero,
@@ -64,7 +70,7 @@ def summary_from_partials(spark: SparkSession, state_dir: str) -> DataFrame:
                            F.count_distinct("company_id_clean").alias("companies_distinct"),
                            F.sum("company_id_invalids").alias("company_id_invalids"),
                            F.sum("created_at_invalids").alias("created_at_invalids")))
-    return sort_summary(summary.select(*SUMMARY_COLUMNS))
+    return summary.select(*SUMMARY_COLUMNS)
 
 
 def landing_summary_stream(spark: SparkSession, landing_dir: str, file_glob: str, state_dir: str,
@@ -75,7 +81,8 @@ def landing_summary_stream(spark: SparkSession, landing_dir: str, file_glob: str
     Each micro-batch stores its partial counts per (name, day) and its distinct
     (name, day, company) keys under its batch id. A retried batch rewrites its own
     partition, so nothing is counted twice; counts add up across batches and distinct
-    companies are counted over the union of keys, so the result is exact."""
+    companies are counted over the union of keys, so the result is exact. Only the months
+    that a batch touches are summed up and written again."""
     prepare(spark)
     stream = _file_stream(spark, landing_dir, file_glob, LANDING_SCHEMA, fmt, max_files)
 
@@ -89,9 +96,9 @@ def landing_summary_stream(spark: SparkSession, landing_dir: str, file_glob: str
         companies = (clean.filter(F.col("company_id_clean").isNotNull())
                           .select(F.col("name_clean").alias("name"), "created_date", "company_id_clean", "batch_id")
                           .distinct())
-        _write_partial(counts, f"{state_dir}/counts")
-        _write_partial(companies, f"{state_dir}/companies")
-        summary_from_partials(batch.sparkSession, state_dir).write.mode("overwrite").parquet(summary_path)
+        write_partitioned(_with_month(counts), f"{state_dir}/counts", "month", "batch_id")
+        write_partitioned(_with_month(companies), f"{state_dir}/companies", "month", "batch_id")
+        write_partitioned(_with_month(summary_of_touched_months(batch.sparkSession, state_dir, batch_id)), summary_path, "month")
 
     writer = (stream.writeStream.foreachBatch(process)
                     .option("checkpointLocation", f"{state_dir}/checkpoint"))
@@ -104,7 +111,7 @@ def stream_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     state_dir = zone_path(spark, "state", "stream_daily_summary", tag)
     summary_path = zone_path(spark, "gold", "stream_daily_summary", tag)
     landing_summary_stream(spark, *stream_location(spark, source_dir, "landing_txn"), state_dir, summary_path)
-    return sort_summary(spark.read.parquet(summary_path))
+    return sort_summary(spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS))
 
 
 # ---- system A change feed to the current transaction table -----------------------------
