@@ -14,7 +14,8 @@ from caudal.llm import (byte_contexts, byte_pairs, languages, licenses, line_qua
                         sketches, vector_search)
 from caudal.sources.tables import read_table
 
-# Languages of the training mix; sources are levelled by the square root of their size.
+# Languages of the training mix; others, and documents of unknown language, keep their own share.
+# Sources are levelled by the square root of their size.
 MIX = {"source": 0.5, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
        "topic": {"prose": 0.8, "tables": 0.1, "contact": 0.06, "rights": 0.04}}
 MIX_KEEP = 0.5

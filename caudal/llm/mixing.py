@@ -21,6 +21,7 @@ from caudal.operators.joins import broadcast_if_small
 from caudal.sources.lake import cut_lineage
 
 # A target is a share for each value, or an exponent: shares in proportion to tokens to that power.
+# Values that a target does not name keep their own share of the tokens; the named ones divide the rest.
 Target = Mapping[str, float] | float
 ROUNDS_AT_ONCE = 8
 UNKNOWN = "unknown"
@@ -48,12 +49,18 @@ def token_count(text: Column) -> Column:
 def _shares(cells: DataFrame, column: str, target: Target) -> DataFrame:
     """(value, share): the target of every value that has tokens, together 1."""
     there = cells.filter("tokens > 0").groupBy(column).agg(F.sum("tokens").alias("t"))
+    everything = Window.partitionBy(F.lit(0))
     if isinstance(target, Mapping):
-        wanted = F.coalesce(*[F.when(F.col(column) == v, float(s)) for v, s in target.items()], F.lit(0.0))
+        named = F.coalesce(*[F.when(F.col(column) == v, float(s)) for v, s in target.items()], F.lit(None).cast("double"))
+        there = there.withColumn("named", named)
+        to_divide = F.sum(F.when(F.col("named").isNotNull(), F.col("t")).otherwise(0)).over(everything)
+        wanted = F.coalesce(F.try_divide(F.col("named") * to_divide, F.sum("named").over(everything)),
+                            F.when(F.col("named").isNull(), F.col("t")).otherwise(0).cast("double"))
+        there = there.withColumn("wanted", wanted)
     else:
-        wanted = F.pow(F.col("t").cast("double"), F.lit(float(target)))
-    everything = Window.partitionBy(F.lit(0))
-    return there.select(column, (wanted / F.sum(wanted).over(everything)).alias(f"{column}_share"))
+        there = there.withColumn("wanted", F.pow(F.col("t").cast("double"), F.lit(float(target))))
+    share = F.try_divide(F.col("wanted"), F.sum("wanted").over(everything))
+    return there.select(column, F.coalesce(share, F.lit(0.0)).alias(f"{column}_share"))
 
 
 def raked(cells: DataFrame, targets: Mapping[str, Target], keep: float = 0.5, tolerance: float = 1e-3,
@@ -61,7 +68,8 @@ def raked(cells: DataFrame, targets: Mapping[str, Target], keep: float = 0.5, to
     """Cells (one row per combination, with ``tokens``) with ``probability``, fitted so that
     the kept tokens are ``keep`` of all and follow the targets.
 
-    Values without a target get none. Where a cell is used up before a target is met, the
+    Values that a target does not name keep their share of the tokens; one named with 0 gets
+    none. Where a cell is used up before a target is met, the
     fit ends when the probabilities no longer move, as near to the targets as the corpus
     allows; the same holds after ``most_rounds`` rounds."""
     for column, target in targets.items():

@@ -21,9 +21,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose language is recognised with more than even odds."""
+    """Documents whose language is recognised with more than even odds; it becomes the label
+    of those without one."""
     found = languages.identified(docs, languages.train(docs))
-    return found.filter((F.col("lang_pred") != languages.UNKNOWN) & (F.col("lang_score") >= 0.5)).select(docs.columns)
+    kept = found.filter((F.col("lang_pred") != languages.UNKNOWN) & (F.col("lang_score") >= 0.5))
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

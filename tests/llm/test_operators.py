@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from caudal.llm import (byte_contexts, byte_pairs, languages, licenses, line_quality, mixing, near_duplicates, sharding,
                         sketches, vector_search)
 
@@ -210,6 +211,28 @@ def test_mix_meets_its_targets(spark):
     assert abs(kept.filter("source = 'x'").count() / n - 0.5) < 0.02 and abs(kept.filter("lang is null").count() / n - 0.2) < 0.02
 
 
+def test_mix_keeps_languages_without_a_target(spark):
+    df = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"),
+                                    F.when(F.col("id") % 10 == 0, None).when(F.col("id") % 10 == 1, "it").when(F.col("id") % 10 < 8, "en")
+                                     .when(F.col("id") % 10 == 8, "de").otherwise("xx").alias("lang"))
+    targets = {"lang": {"en": 0.75, "de": 0.25, "fr": 0.5, "xx": 0}}
+    found = mixing.mixed(df, {"lang": F.col("lang")}, targets, 0.3).filter("mix.kept").groupBy("mix.lang").count().collect()
+    share = {lang: n / 6000 for lang, n in found}
+    assert set(share) == {"unknown", "it", "en", "de"}
+    assert all(abs(share[lang] - s) < 0.02 for lang, s in {"unknown": 0.1, "it": 0.1, "en": 0.6, "de": 0.2}.items())
+    only = mixing.mixed(df.filter("lang is null"), {"lang": F.col("lang")}, targets, 0.3).filter("mix.kept").count()
+    assert abs(only / 2000 - 0.3) < 0.05
+
+
+def test_recognised_language_fills_a_missing_label(spark):
+    rng = random.Random(6)
+    parts = {"aa": ["lo", "mi", "ra", "tu"], "bb": ["sch", "ung", "keit", "ver"]}
+    rows = [(k, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(12)), None if k >= 190 else lang) for k in range(200) for lang in [("aa", "bb")[k % 2]]]
+    kept = corpus_pipeline.keep_identified(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert kept.columns == ["doc_id", "text", "lang"]
+    assert {r["doc_id"]: r["lang"] for r in kept.filter("doc_id >= 190").collect()} == {k: ("aa", "bb")[k % 2] for k in range(190, 200)}
+
+
 def test_empty_tables_give_empty_results(empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = byte_pairs.read_vocabulary(path)
