@@ -1,6 +1,7 @@
 """Licence notices in documents, found by MinHash and proven by their shingles.
 
-Known notices are templates of five-word shingles. Documents are read in overlapping windows
+Known notices are templates of five-word shingles; one of fewer words is a single shingle of
+its own length. Documents are read in overlapping windows
 about as long as the templates of one size. Each window has a number of MinHash values, each
 a band of its own; a template is retrieved where any band agrees. So many bands are used that
 a window holding a template's text, even with a fifth of its shingles changed, agrees in at
@@ -27,6 +28,7 @@ WORDS, CONTAINED, SURE = 5, 0.8, 0.9999
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
+        "under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files, to deal in the Software without restriction"],
     "Apache-2.0": [
@@ -41,19 +43,45 @@ NOTICES = {
         " that the following conditions are met"],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "subject to the terms of the Mozilla Public License, v. 2.0", "under the Mozilla Public License, Version 2.0", "under the MPL 2.0"],
+    "EPL-2.0": ["under the terms of the Eclipse Public License 2.0", "under the Eclipse Public License, Version 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "CC0-1.0": [
+        "has waived all copyright and related or neighboring rights to",
+        "CC0 1.0"],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "under the Unlicense"],
+    "All rights reserved": ["All rights reserved."],
 }
+for _short, _long in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                      "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                      "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version, _kind in (("4.0", "International"), ("3.0", "Unported")):
+        NOTICES[f"CC-{_short}-{_version}"] = [
+            f"This work is licensed under a Creative Commons {_long} {_version} {_kind} License.",
+            f"Licensed under CC {_short} {_version}."]
 
 _WORD = np.zeros(256, np.uint8)
 for _b in (*b"0123456789", *b"abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)):
     _WORD[_b] = _b
 _WORD[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
-_BASE, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
+_BASE, _MIX, _END = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFFF)
+
+
+class Words(NamedTuple):
+    """Hash, first and last byte, and text number of every word."""
+
+    hashes: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    doc: np.ndarray
 
 
 class Shingles(NamedTuple):
-    """Hash, first and last byte, and text number of every run of five words."""
+    """Hash, first and last byte, and text number of every run of some words."""
 
     hashes: np.ndarray
     begins: np.ndarray
@@ -70,12 +98,14 @@ class Size(NamedTuple):
     """Templates of like length, and the windows in which they are looked for."""
 
     templates: list[Template]
+    words: int  # in a shingle
     stride: int  # shingles between the starts of two windows
     strides: int  # length of a window
-    bands: int
+    least: np.ndarray  # MinHash value by band and template
+    ends: np.ndarray  # by band, whether a value that ends in these bits is among them
 
 
-def shingles_of(texts: pa.Array) -> Shingles:
+def words_of(texts: pa.Array) -> Words:
     """``begins`` and ``ends`` count from the first byte of the first text."""
     data, starts = buffer_of(texts)
     n = len(starts) - 1
@@ -86,37 +116,48 @@ def shingles_of(texts: pa.Array) -> Shingles:
     spread[of_text] = _WORD[data]
     edges = np.diff((spread > 0).astype(np.int8), prepend=0)
     begins, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    if len(begins) < WORDS:
-        return Shingles(np.zeros(0, np.uint64), begins[:0], begins[:0], begins[:0])
+    if not len(begins):
+        return Words(np.zeros(0, np.uint64), begins, begins, begins)
     powers = np.cumprod(np.full(int((ends - begins).max()) + 1, _BASE))
     place = np.arange(len(spread)) - np.repeat(np.append(0, begins), np.diff(np.concatenate([[0], begins, [len(spread)]])))
     words = np.add.reduceat(spread * powers[np.minimum(place, len(powers) - 1)], begins)
     doc = np.searchsorted(stops, begins)
-    last = np.arange(WORDS - 1, len(words))
+    return Words(words, begins - doc, ends - doc, doc)
+
+
+def shingles_of(words: Words, size: int = WORDS) -> Shingles:
+    """Every run of ``size`` words within one text."""
+    last = np.arange(size - 1, len(words.hashes))
     code = np.zeros(len(last), np.uint64)
-    for k in range(WORDS):
-        code = (code ^ words[k:k + len(last)]) * _MIX
+    for k in range(size):
+        code = (code ^ words.hashes[k:k + len(last)]) * _MIX
         code ^= code >> np.uint64(29)
-    whole = doc[last] == doc[last - WORDS + 1]
-    last, doc = last[whole], doc[last[whole]]
-    return Shingles(code[whole], begins[last - WORDS + 1] - doc, ends[last] - doc, doc)
+    whole = words.doc[last] == words.doc[last - size + 1]
+    last = last[whole]
+    return Shingles(code[whole], words.begins[last - size + 1], words.ends[last], words.doc[last])
 
 
 def sizes_of(notices: dict[str, list[str]]) -> list[Size]:
-    by_length: dict[int, list[Template]] = {}
+    by_length: dict[tuple[int, int], list[Template]] = {}
     for name, texts in notices.items():
         for text in texts:
-            hashes = np.unique(shingles_of(pa.array([text])).hashes)
-            if not len(hashes):
-                raise ValueError(f"a notice of {name} has fewer than {WORDS} words")
-            by_length.setdefault(1 << (len(hashes) - 1).bit_length(), []).append(Template(name, hashes))
+            words = words_of(pa.array([text]))
+            if not len(words.hashes):
+                raise ValueError(f"a notice of {name} has no words")
+            size = min(WORDS, len(words.hashes))
+            hashes = np.unique(shingles_of(words, size).hashes)
+            by_length.setdefault((size, 1 << (len(hashes) - 1).bit_length()), []).append(Template(name, hashes))
     found = []
-    for longest, templates in by_length.items():
+    for (size, longest), templates in by_length.items():
         stride = max(1, longest // 4)
         strides = ceil((longest + stride - 1) / stride)
         there = [(ceil(CONTAINED * len(t.hashes)), len(t.hashes)) for t in templates]
         alike = min(m / (stride * strides + n - m) for m, n in there)
-        found.append(Size(templates, stride, strides, 1 if alike >= 1 else ceil(log(1 - SURE) / log(1 - alike))))
+        bands = 1 if alike >= 1 else ceil(log(1 - SURE) / log(1 - alike))
+        least = np.array([[_values(t.hashes, band).min() for t in templates] for band in range(bands)])
+        ends = np.zeros((bands, int(_END) + 1), bool)
+        ends[np.arange(bands)[:, None], (least & _END).astype(int)] = True
+        found.append(Size(templates, size, stride, strides, least, ends))
     return found
 
 
@@ -129,23 +170,27 @@ def _retrieved(hashes: np.ndarray, size: Size) -> set[tuple[int, int]]:
     """(template, first shingle) of every window that agrees with a template in some band."""
     found = set()
     padded = np.append(hashes, np.repeat(hashes[-1:], -len(hashes) % size.stride))
-    for band in range(size.bands):
+    for band, wanted in enumerate(size.least):
         least = _values(padded, band).reshape(-1, size.stride).min(1)
         window = least.copy()
         for k in range(1, min(size.strides, len(least))):
             np.minimum(window[:-k], least[k:], out=window[:-k])
-        for t, template in enumerate(size.templates):
-            at = np.flatnonzero(window == _values(template.hashes, band).min())
-            found.update((t, w) for w in (at * size.stride).tolist())
+        maybe = np.flatnonzero(size.ends[band][(window & _END).astype(np.int64)])
+        at, t = np.nonzero(window[maybe, None] == wanted)
+        found.update(zip(t.tolist(), (maybe[at] * size.stride).tolist(), strict=True))
     return found
 
 
 def notices_in(texts: pa.Array, sizes: list[Size]) -> dict[tuple[int, str], tuple[float, int, int]]:
     """By text number and licence: greatest share of a notice that stands in one place, and
     the first and last byte of that place."""
-    all_ = shingles_of(texts)
+    words = words_of(texts)
+    runs = {n: shingles_of(words, n) for n in {size.words for size in sizes}}
     found: dict[tuple[int, str], tuple[float, int, int]] = {}
-    for size in sizes if len(all_.hashes) else ():
+    for size in sizes:
+        all_ = runs[size.words]
+        if not len(all_.hashes):
+            continue
         length = size.stride * size.strides
         for t, first in sorted(_retrieved(all_.hashes, size)):
             name, wanted = size.templates[t]

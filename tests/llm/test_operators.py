@@ -131,6 +131,21 @@ def test_licence_notices_survive_small_changes(spark):
     assert found[1, "GPL-3.0"]["matched"] == whole.upper()
 
 
+def _licences(text, notices=licenses.NOTICES):
+    return {name for _, name in licenses.notices_in(pa.array([text]), licenses.sizes_of(notices))}
+
+
+def test_short_and_further_licence_notices_are_found():
+    assert _licences("Some Company 2020.\nALL RIGHTS RESERVED") == {"All rights reserved"}
+    assert _licences("all rights were reserved") == _licences("all rights") == set()
+    assert _licences("a b c d", {"one": ["c"], "two": ["b, c"], "four": ["a b c e"]}) >= {"two"}
+    for text, name in {"This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+                       "This file is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+                       "Dedicated to the public under CC0 1.0 Universal": "CC0-1.0",
+                       "This is free and unencumbered software released into the public domain.": "Unlicense"}.items():
+        assert _licences("Read this first. " + text + " Then go on.") == {name}
+
+
 @pytest.mark.parametrize("rows", [1, 2, 3, 24, 1000])
 def test_shards_are_a_permutation(spark, rows):
     df = spark.range(rows).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
