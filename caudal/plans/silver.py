@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,41 +146,51 @@ def merge_silver_window(spark: SparkSession, state_path: str, window_rows: DataF
     return C.merge_newest(spark, state_path, standardized, SILVER_KEYS, ["updated_at"])
 
 
-def changed_transactions(spark: SparkSession, source_dir: str, low: dt.datetime | None, high: dt.datetime) -> DataFrame:
-    """Rows of both systems last changed in (low, high], given in UTC.
+TXN_TABLES = {"A": "core_txn_a", "B": "core_txn_b"}
+Bounds = tuple[dt.datetime | None, dt.datetime]
+
+
+def changed_transactions(spark: SparkSession, source_dir: str, windows: dict[str, Bounds]) -> DataFrame:
+    """Rows of each system in ``windows`` last changed in its own (low, high], given in UTC.
 
     The stored columns are compared with bounds in their own time, so the scan skips what
     lies outside."""
     found = []
-    for system, table in (("A", "core_txn_a"), ("B", "core_txn_b")):
+    for system, bounds in windows.items():
         offset = I.SYSTEM_UTC_OFFSET[system]
         kind = "timestamp" if offset is None else "timestamp_ntz"
-        ends = [None if t is None else F.lit(str(t + dt.timedelta(hours=offset or 0))).cast(kind) for t in (low, high)]
-        found.append(I.tag_system(C.window_filter(_t(spark, source_dir, table), "updated_at", *ends), system))
-    return found[0].unionByName(found[1])
+        ends = [None if t is None else F.lit(str(t + dt.timedelta(hours=offset or 0))).cast(kind) for t in bounds]
+        found.append(I.tag_system(C.window_filter(_t(spark, source_dir, TXN_TABLES[system]), "updated_at", *ends), system))
+    return reduce(DataFrame.unionByName, found)
 
 
 def silver_transactions_incremental(spark: SparkSession, source_dir: str, windows: int = 4) -> DataFrame:
     """Silver transactions kept current window by window instead of rebuilt.
 
     Changed rows of both systems arrive in consecutive windows of their UTC updated_at, oldest
-    first: what is new in the extracts, cut into ``windows`` equal parts. New is what lies
-    beyond the stored mark of the session's feed; without a feed it is everything. Each
-    window is merged, and only then is the mark advanced; rerunning a window leaves the table
-    unchanged."""
+    first: what is new in each system's extract, cut into ``windows`` equal parts. New is what
+    lies beyond the system's own stored mark in the session's feed, as one system's delivery
+    may end earlier than the other's; without a feed it is everything. Each window is merged,
+    and only then are the marks advanced; rerunning a window leaves the table unchanged."""
     code_map, xref, fx = (_t(spark, source_dir, n) for n in ("code_map", "customer_xref", "fx_rates"))
     tag = source_tag(spark, source_dir)
-    source, marks = f"silver_transactions:{tag}", zone_path(spark, "state", "marks")
+    marks = zone_path(spark, "state", "marks")
     state_path = zone_path(spark, "silver", "transactions_incremental", f"source={tag}")
-    mark = C.read_mark(spark, marks, source) if feed_name(spark) else None
-    span = tagged_transactions(spark, source_dir).agg(*[f("updated_at").cast("string") for f in (F.min, F.max)]).first()
-    first, last, low = (None if t is None else dt.datetime.fromisoformat(t) for t in (*span, mark))
-    if last is not None and (low is None or last > low):
-        start = low or first
-        for high in [start + (last - start) / windows * i for i in range(1, windows)] + [last]:
-            merge_silver_window(spark, state_path, changed_transactions(spark, source_dir, low, high), code_map, xref, fx)
-            C.store_mark(spark, marks, source, high)
-            low = high
+    spans = {r[0]: r[1:] for r in tagged_transactions(spark, source_dir).groupBy("source_system").agg(
+        *[f("updated_at").cast("string") for f in (F.min, F.max)]).collect()}
+    parts: dict[str, list[Bounds]] = {}
+    for system, span in spans.items():
+        mark = C.read_mark(spark, marks, f"silver_transactions_{system}:{tag}") if feed_name(spark) else None
+        first, last, low = (None if t is None else dt.datetime.fromisoformat(t) for t in (*span, mark))
+        if last is not None and (low is None or last > low):
+            start = low or first
+            highs = [start + (last - start) / windows * i for i in range(1, windows)] + [last]
+            parts[system] = list(zip([low, *highs[:-1]], highs, strict=True))
+    for i in range(windows if parts else 0):
+        now = {system: bounds[i] for system, bounds in parts.items()}
+        merge_silver_window(spark, state_path, changed_transactions(spark, source_dir, now), code_map, xref, fx)
+        for system, (_, high) in now.items():
+            C.store_mark(spark, marks, f"silver_transactions_{system}:{tag}", high)
     return spark.read.parquet(state_path).drop("updated_at", C.BUCKET_COL)
 
 

@@ -58,6 +58,25 @@ def test_two_deliveries_of_a_feed_equal_one(spark, fresh_lake, tmp_path, data_di
         spark.conf.unset(FEED_CONF)
 
 
+def test_a_system_that_delivers_less_far_misses_nothing(spark, fresh_lake, feed, tmp_path, data_dir):
+    source = f"{data_dir}/sf0.001"
+    for table in ("core_txn_a", "core_txn_b", "code_map", "customer_xref", "fx_rates"):
+        df = spark.read.parquet(f"{source}/{table}.parquet")
+        # The first delivery holds all of B, but A only up to the middle of its time.
+        if table == "core_txn_a":
+            low, high = df.agg(F.min("updated_at"), F.max("updated_at")).first()
+            early = F.col("updated_at") <= F.lit(low + (high - low) / 2).cast(df.schema["updated_at"].dataType)
+            df.filter(early).write.parquet(f"{tmp_path}/0/{table}.parquet")
+            df.filter(~early).write.parquet(f"{tmp_path}/1/{table}.parquet")
+        else:
+            for k in (0, 1):
+                (df.limit(0) if k and table == "core_txn_b" else df).write.parquet(f"{tmp_path}/{k}/{table}.parquet")
+    for k in (0, 1):
+        merged = silver.silver_transactions_incremental(spark, f"{tmp_path}/{k}", 1)
+    whole = silver.build_silver_transactions(spark, source)
+    assert _ordered(merged.select(*whole.columns)) == _ordered(whole)
+
+
 def test_a_mark_never_moves_back(spark, fresh_lake, feed, data_dir):
     source = f"{data_dir}/sf0.001"
     assert ingest.txn_b_incremental_extract(spark, source).count() > 0
