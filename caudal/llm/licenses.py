@@ -6,7 +6,9 @@ about as long as the templates of one size. Each window has a number of MinHash
 a band of its own; a template is retrieved where any band agrees. So many bands are used that
 a window holding a template's text, even with a fifth of its shingles changed, agrees in at
 least one with a probability above ``SURE``. Every retrieved place is then checked exactly:
-the share of the template's shingles that stand there must be ``CONTAINED`` or more.
+the share of the template's shingles that stand there must be ``CONTAINED`` or more. Notices
+of related licences differ in a word or two, so each place counts only for the licence of
+which it holds the greatest share.
 
 Words are runs of letters and digits in any case; punctuation between them does not count.
 """
@@ -34,10 +36,16 @@ NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License"],
+    **{f"{short}-{version}": [
+        f"This work is licensed under the GNU {long} Public License, version {number}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {long}"
+        f" Public License as published by the Free Software Foundation, either version {number} of the License",
+        f"under the terms of the GNU {long} Public License version {number} as published by the Free Software Foundation",
+        f"under the GNU {long} Public License, version {number}"]
+       for short, long, version, number in (
+           ("GPL", "General", "3.0", "3"), ("GPL", "General", "2.0", "2"), ("GPL", "General", "1.0", "1"),
+           ("LGPL", "Lesser General", "3.0", "3"), ("LGPL", "Lesser General", "2.1", "2.1"),
+           ("LGPL", "Library General", "2.0", "2"), ("AGPL", "Affero General", "3.0", "3"))},
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
         " that the following conditions are met"],
@@ -81,17 +89,17 @@ class Words(NamedTuple):
 
 
 class Shingles(NamedTuple):
-    """Hash, first and last byte, and text number of every run of some words."""
+    """Hash, number of the first word, and text number of every run of some words."""
 
     hashes: np.ndarray
-    begins: np.ndarray
-    ends: np.ndarray
+    first: np.ndarray
     doc: np.ndarray
 
 
 class Template(NamedTuple):
     name: str
     hashes: np.ndarray
+    order: np.ndarray  # place of each in the notice
 
 
 class Size(NamedTuple):
@@ -133,8 +141,7 @@ def shingles_of(words: Words, size: int = WORDS) -> Shingles:
         code = (code ^ words.hashes[k:k + len(last)]) * _MIX
         code ^= code >> np.uint64(29)
     whole = words.doc[last] == words.doc[last - size + 1]
-    last = last[whole]
-    return Shingles(code[whole], words.begins[last - size + 1], words.ends[last], words.doc[last])
+    return Shingles(code[whole], last[whole] - size + 1, words.doc[last[whole]])
 
 
 def sizes_of(notices: dict[str, list[str]]) -> list[Size]:
@@ -145,8 +152,8 @@ def sizes_of(notices: dict[str, list[str]]) -> list[Size]:
             if not len(words.hashes):
                 raise ValueError(f"a notice of {name} has no words")
             size = min(WORDS, len(words.hashes))
-            hashes = np.unique(shingles_of(words, size).hashes)
-            by_length.setdefault((size, 1 << (len(hashes) - 1).bit_length()), []).append(Template(name, hashes))
+            hashes, order = np.unique(shingles_of(words, size).hashes, return_index=True)
+            by_length.setdefault((size, 1 << (len(hashes) - 1).bit_length()), []).append(Template(name, hashes, order))
     found = []
     for (size, longest), templates in by_length.items():
         stride = max(1, longest // 4)
@@ -181,26 +188,64 @@ def _retrieved(hashes: np.ndarray, size: Size) -> set[tuple[int, int]]:
     return found
 
 
+class Place(NamedTuple):
+    """Where a text holds enough of a notice."""
+
+    share: float
+    template: Template
+    words: int  # in a shingle
+    at: np.ndarray  # the shingles that stand there
+    scattered: bool  # no copy of the notice in its order holds enough alone
+
+
+def _copies(at: np.ndarray, hashes: np.ndarray, template: Template) -> tuple[list[np.ndarray], bool]:
+    """The shingles ``at`` by copy of the notice: another begins where its order starts again.
+    If no copy alone holds enough, as when sentences are exchanged, all are one, scattered."""
+    order = template.order[np.searchsorted(template.hashes, hashes[at])]
+    parts = np.split(at, np.flatnonzero(np.diff(order) <= 0) + 1)
+    whole = [p for p in parts if len(p) >= CONTAINED * len(template.hashes)]
+    return whole or [at], not whole
+
+
+def _places(all_: Shingles, size: Size) -> list[Place]:
+    length = size.stride * size.strides
+    found = {}
+    for t, first in sorted(_retrieved(all_.hashes, size)) if len(all_.hashes) else ():
+        template = size.templates[t]
+        near = slice(max(0, first - length), first + 2 * length)
+        here = near.start + np.flatnonzero(np.isin(all_.hashes[near], template.hashes))
+        for doc in np.unique(all_.doc[here]).tolist():
+            copies, scattered = _copies(here[all_.doc[here] == doc], all_.hashes, template)
+            for at in copies:
+                share = len(np.unique(all_.hashes[at])) / len(template.hashes)
+                if share >= CONTAINED:
+                    found[t, int(at[0]), int(at[-1])] = Place(share, template, size.words, at, scattered)
+    return list(found.values())
+
+
 def notices_in(texts: pa.Array, sizes: list[Size]) -> dict[tuple[int, str], tuple[float, int, int]]:
     """By text number and licence: greatest share of a notice that stands in one place, and
-    the first and last byte of that place."""
+    the first and last byte of that place.
+
+    Words that stand for one notice stand for no other: the greatest share goes first, and of
+    equal ones the longest notice. Scattered notices come after whole ones, and those of fewer
+    than five words last."""
     words = words_of(texts)
     runs = {n: shingles_of(words, n) for n in {size.words for size in sizes}}
+    places = [place for size in sizes for place in _places(runs[size.words], size)]
+    taken = np.zeros(len(words.hashes), bool)
     found: dict[tuple[int, str], tuple[float, int, int]] = {}
-    for size in sizes:
-        all_ = runs[size.words]
-        if not len(all_.hashes):
+    for _, template, n, at, _ in sorted(places, key=lambda p: (-p.words, p.scattered, -p.share, -len(p.at))):
+        all_ = runs[n]
+        free = at[~(taken[all_.first[at]] | taken[all_.first[at] + n - 1])]
+        share = len(np.unique(all_.hashes[free])) / len(template.hashes)
+        if share < CONTAINED:
             continue
-        length = size.stride * size.strides
-        for t, first in sorted(_retrieved(all_.hashes, size)):
-            name, wanted = size.templates[t]
-            near = slice(max(0, first - length), first + 2 * length)
-            here = near.start + np.flatnonzero(np.isin(all_.hashes[near], wanted))
-            for doc in np.unique(all_.doc[here]).tolist():
-                own = here[all_.doc[here] == doc]
-                share = len(np.unique(all_.hashes[own])) / len(wanted)
-                if share >= CONTAINED and share > found.get((doc, name), (0,))[0]:
-                    found[doc, name] = (share, int(all_.begins[own[0]]), int(all_.ends[own[-1]]))
+        first = all_.first[free]
+        taken[(first[:, None] + np.arange(n)).ravel()] = True
+        key = int(all_.doc[free[0]]), template.name
+        if share > found.get(key, (0,))[0]:
+            found[key] = (share, int(words.begins[first[0]]), int(words.ends[first[-1] + n - 1]))
     return found
 
 

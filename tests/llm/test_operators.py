@@ -139,6 +139,7 @@ def test_short_and_further_licence_notices_are_found():
     assert _licences("Some Company 2020.\nALL RIGHTS RESERVED") == {"All rights reserved"}
     assert _licences("all rights were reserved") == _licences("all rights") == set()
     assert _licences("a b c d", {"one": ["c"], "two": ["b, c"], "four": ["a b c e"]}) >= {"two"}
+    assert _licences("a b c d", {"one": ["d"], "two": ["b, c"], "four": ["a b c e"]}) == {"one", "two"}
     for text, name in {"This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
                        "This file is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
                        "Dedicated to the public under CC0 1.0 Universal": "CC0-1.0",
@@ -146,6 +147,19 @@ def test_short_and_further_licence_notices_are_found():
         assert _licences("Read this first. " + text + " Then go on.") == {name}
 
 
+def test_related_licences_are_told_apart():
+    header = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published"
+              " by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.\n")
+    texts = {"GPL-2.0": header.format(";", "General", ";", 2), "GPL-3.0": header.format(":", "General", ",", 3),
+             "AGPL-3.0": header.format(":", "Affero General", ",", 3), "LGPL-3.0": header.format(":", "Lesser General", ",", 3)}
+    for name, text in texts.items():
+        assert _licences(text) == _licences(text.replace("redistribute it", "copy it")) == {name}
+        for other, following in texts.items():
+            assert _licences(text + following) == {name, other}
+    assert _licences("This work is licensed under the GNU General Public License, version 2.") == {"GPL-2.0"}
+    assert _licences("".join(texts.values()) + "Released under the MIT License.") == {*texts, "MIT"}
+
+
 @pytest.mark.parametrize("rows", [1, 2, 3, 24, 1000])
 def test_shards_are_a_permutation(spark, rows):
     df = spark.range(rows).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
