@@ -31,12 +31,10 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch of every document, of its edited text, and their likeness to each other and to
     the next document."""
     rows = sketches.compare_with_edits(read_table(spark, source_dir, "documents"))
-    held, edited, following = F.col("held"), F.col("edited_held"), F.col("next_held")
     return rows.select("doc_id", F.char_length("text").cast("long").alias("n_chars"),
                        F.sha2(F.col("edited"), 256).alias("edited_sha256"),
-                       sketches.as_text(held).alias("fingerprint"), sketches.as_text(edited).alias("edited_fingerprint"),
-                       sketches.containment(held, edited).alias("near_edited"),
-                       sketches.containment(held, following).alias("near_next"))
+                       sketches.as_text(F.col("held")).alias("fingerprint"),
+                       sketches.as_text(F.col("edited_held")).alias("edited_fingerprint"), "near_edited", "near_next")
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,11 +27,15 @@ def _given(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _cut(scale: int) -> Column:
+    return F.lit(-(1 << 31) + (1 << 32) // scale)
+
+
 def sketch(text: Column, words: int = WORDS, scale: int = SCALE) -> Column:
     """Sorted distinct shingle hashes below the cut; empty for null and for no words.
 
     A text of fewer than ``words`` words is one shingle."""
-    cut = F.lit(-(1 << 31) + (1 << 32) // scale)
+    cut = _cut(scale)
     found = F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), lambda w: w != "")
     hashed = F.transform(found, lambda w: F.xxhash64(w))
 
@@ -61,6 +65,13 @@ def containment(a: Column, b: Column) -> Column:
         F.when(F.greatest(F.size(a), F.size(b)) == 0, 1.0).otherwise(0.0))
 
 
+def text_containment(a: Column, held_a: Column, b: Column, held_b: Column) -> Column:
+    """:func:`containment` of two texts whose sketches are ``held_a`` and ``held_b``; where all
+    shingles of one miss the cut, of all their shingles, as its one hash tells nothing."""
+    missed = F.coalesce(F.greatest(F.get(held_a, F.lit(0)), F.get(held_b, F.lit(0))) >= _cut(SCALE), F.lit(False))
+    return F.when(missed, containment(sketch(a, scale=1), sketch(b, scale=1))).otherwise(containment(held_a, held_b))
+
+
 def _run_of(key: Column, bounds: list[int]) -> Column:
     """How many of the ascending ``bounds`` are at most ``key``, by binary search."""
     steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
@@ -105,8 +116,12 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     document's start, and how alike they are to the original.
 
     Columns: ``id_col``, ``text``, ``edited``, ``held`` and ``edited_held`` (sketches),
-    ``next_held``. Null texts count as empty; an empty table gives an empty result."""
+    ``next_held``, ``near_edited`` and ``near_next`` (containment). Null texts count as empty; an empty table gives an empty result."""
     rows = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("held", sketch(F.col("text")))
     pairs = with_next(rows, id_col, ["text", "held"]).withColumn("edited", edited_by_next(F.col("text"), F.col("next_text")))
-    return pairs.withColumn("edited_held", sketch(F.col("edited"))).drop("next_text")
+    text, held = F.col("text"), F.col("held")
+    return (pairs.withColumn("edited_held", sketch(F.col("edited")))
+                 .withColumns({"near_edited": text_containment(text, held, F.col("edited"), F.col("edited_held")),
+                               "near_next": text_containment(text, held, F.col("next_text"), F.col("next_held"))})
+                 .drop("next_text"))
