@@ -5,13 +5,15 @@ Every job takes ``(spark, source_dir)`` and covers the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.llm import (byte_contexts, byte_pairs, languages, licenses, line_quality, mixing, near_duplicates, sharding,
-                        sketches, vector_search)
+from caudal.llm import (byte_contexts, byte_pairs, languages, licenses, line_quality, mixing, near_duplicates, ranked_search,
+                        sharding, sketches, token_alignment, token_files, vector_search)
+from caudal.sources.lake import source_tag, zone_path
 from caudal.sources.tables import read_table
 
 # Languages of the training mix; others, and documents of unknown language, keep their own share.
@@ -54,9 +56,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select("doc_id", "mix.*")
 
 
-def vocabulary_path() -> str:
-    """The published vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
+    """A published vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,3 +108,26 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best matches among all vectors for every hundredth vector id."""
     return vector_search.nearest(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+# Id that ends each document in the token files.
+END_ID = 1
+
+
+def corpus_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as binary token files, a new version on each run, and what these hold."""
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    folder = zone_path(spark, "gold", "token_files", source_tag(spark, source_dir), f"version={version}")
+    tokenizer = token_files.WordTokenizer.read(vocabulary_path("word_bpe_49k.json"))
+    return token_files.checksums(token_files.write_token_files(read_table(spark, source_dir, "documents"), tokenizer, END_ID, folder))
+
+
+def token_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two published vocabularies match in every document."""
+    both = token_alignment.Tokenizers.read(vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+    return token_alignment.alignments(read_table(spark, source_dir, "documents"), both)[0]
+
+
+def benchmark_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents whose words match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), k=10)
