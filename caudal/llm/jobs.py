@@ -118,13 +118,13 @@ def corpus_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as binary token files, a new version on each run, and what these hold."""
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     folder = zone_path(spark, "gold", "token_files", source_tag(spark, source_dir), f"version={version}")
-    tokenizer = token_files.WordTokenizer.read(vocabulary_path("word_bpe_49k.json"))
-    return token_files.checksums(token_files.write_token_files(read_table(spark, source_dir, "documents"), tokenizer, END_ID, folder))
+    tokenizer = token_files.WordTokenizer(vocabulary_path("word_bpe_49k.json"), END_ID)
+    return token_files.checksums(token_files.write_token_files(read_table(spark, source_dir, "documents"), tokenizer, folder))
 
 
 def token_alignments(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the tokens of two published vocabularies match in every document."""
-    both = token_alignment.Tokenizers.read(vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+    both = token_alignment.Tokenizers(vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
     return token_alignment.alignments(read_table(spark, source_dir, "documents"), both)[0]
 
 

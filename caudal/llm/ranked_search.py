@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.llm.text import buffer_of, prepare_texts, slices, stored
+from caudal.llm.text import buffer_of, prepare_texts, slices, stored, stretches
 
 # Letters and digits of ASCII, and every other character beyond it.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -86,10 +86,8 @@ class Words:
         size = ends - begins
         at = np.flatnonzero((self.hashes[word] == hashes) & (self.ends[word] - self.begins[word] == size))
         word, size = word[at], size[at]
-        last = np.cumsum(size)
-        along = np.arange(last[-1] if len(last) else 0) - np.repeat(last - size, size)
-        same = text[np.repeat(begins[at], size) + along] == self.text[np.repeat(self.begins[word], size) + along]
-        fine = np.logical_and.reduceat(same, last - size) if len(at) else np.zeros(0, bool)
+        same = text[stretches(begins[at], size)] == self.text[stretches(self.begins[word], size)]
+        fine = np.logical_and.reduceat(same, np.cumsum(size) - size) if len(at) else np.zeros(0, bool)
         return at[fine], word[fine]
 
 
@@ -182,9 +180,8 @@ class Ranking:
             while len(left) and bound[left[0]] >= self.least[q]:
                 now, left, step = left[:step], left[step:], 2 * step
                 now = now[bound[now] >= self.least[q]]
-                last = np.cumsum(sizes[now])
-                at = np.arange(last[-1]) + np.repeat(begins[now] - last + sizes[now], sizes[now])
-                self.offer(q, ids[now], np.add.reduceat(impact[at] * self.asks[q, words[at]], last - sizes[now]))
+                at = stretches(begins[now], sizes[now])
+                self.offer(q, ids[now], np.add.reduceat(impact[at] * self.asks[q, words[at]], np.cumsum(sizes[now]) - sizes[now]))
 
 
 def _answered(docs: DataFrame, items: list, k: int, id_col: str, text_col: str) -> DataFrame:

@@ -106,3 +106,9 @@ def shingles_of(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
     last[first_of] = np.where(short[first_of], stop, last[first_of])
     kept = whole | short
     return begins[kept], ends[last[kept]], doc[kept]
+
+
+def stretches(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all stretches in a row, each from its begin on."""
+    last = np.cumsum(sizes)
+    return np.arange(last[-1] if len(last) else 0) + np.repeat(begins - last + sizes, sizes)

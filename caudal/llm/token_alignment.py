@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -27,13 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.text import prepare_texts, slices, stored
+from caudal.llm.text import prepare_texts, slices, stored, stretches
 
 # A word starts at a space after a visible character: no token of either tokenizer spans that place.
 WORD_START = re.compile(r" (?<=\S )")
 BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace()]
-# Words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+# Words that a task remembers before it starts afresh, and that it encodes in one piece.
+REMEMBERED, WORDS_AT_ONCE = 500_000, 100
 FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 BLOCK = ("block long, keys array<binary>, copies array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, "
          "n_links array<long>, groups array<string>, pairs array<long>, docs array<long>, link_ends array<int>, "
@@ -55,131 +54,167 @@ def _letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
 
 
-@dataclass(frozen=True)
-class Word:
-    """One word's alignment: tokens, groups and links in numbers, the groups as text, and the
-    links as pairs of ids (one number) with how often each occurs."""
+def _by_id(held: dict[int, bytes]) -> np.ndarray:
+    out = np.full(max(held) + 1, b"", object)
+    for n, value in held.items():
+        out[n] = value
+    return out
+
+
+@dataclass
+class Alignments:
+    """Alignments of some words. ``figures``: tokens, groups and links of each; ``groups``: its
+    groups as text; its links are the next ``sizes`` of ``pairs`` (two ids in one number), each
+    found ``times`` times. A word whose tokens do not give back its bytes is not ``exact``."""
+
+    figures: np.ndarray
+    groups: list[str]
+    exact: np.ndarray
+    sizes: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+
+    def __add__(self, other: Alignments) -> Alignments:
+        return Alignments(*(a + b if isinstance(a, list) else np.concatenate([a, b])
+                            for a, b in zip(vars(self).values(), vars(other).values(), strict=True)))
+
+
+NOTHING = Alignments(np.zeros((0, 4), np.int64), [], np.zeros(0, bool), *(np.zeros(0, np.int64) for _ in range(3)))
+
+
+def _counted(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group, id and count of every distinct id in a group."""
+    found, times = np.unique(group << 32 | ids, return_counts=True)
+    return found >> 32, found & 0xFFFFFFFF, times
+
+
+def align(ours: np.ndarray, our_ends: np.ndarray, theirs: np.ndarray, their_ends: np.ndarray, word_ends: np.ndarray) -> Alignments:
+    """Align two encodings of the same words, all in a row, given where each token and word ends."""
+    cuts = np.intersect1d(our_ends, their_ends, assume_unique=True)
+    word, n = np.searchsorted(word_ends, cuts), len(word_ends)
+    a, b = np.searchsorted(cuts, our_ends), np.searchsorted(cuts, their_ends)
+    many_a, many_b = np.bincount(a, minlength=len(cuts)), np.bincount(b, minlength=len(cuts))
+    figures = np.column_stack([np.bincount(word, w, n) for w in (many_a, many_b, None, many_a * many_b)]).astype(np.int64)
+    # Groups as text: ids in order, our side of each group first, each with the mark that follows it.
+    written = np.empty(len(a) + len(b), object)
+    last_a, last_b = np.diff(a, append=-1) != 0, np.diff(b, append=-1) != 0
+    closes = last_b & (np.diff(word, append=-1) != 0)[b]
+    for ids, marks, at in ((ours, last_a * 1, np.arange(len(a)) + (np.cumsum(many_b) - many_b)[a]),
+                           (theirs, last_b * 2 + closes, np.arange(len(b)) + np.cumsum(many_a)[b])):
+        kinds, back = np.unique(ids * 4 + marks, return_inverse=True)
+        written[at] = np.array([f"{k >> 2}{',|;\n'[k & 3]}" for k in kinds.tolist()], object)[back]
+    groups = "".join(written.tolist()).split("\n")[:-1]
+    # Within a group, each distinct id of ours meets each of theirs once.
+    (in_a, id_a, times_a), (in_b, id_b, times_b) = _counted(a, ours), _counted(b, theirs)
+    partners = np.bincount(in_b, minlength=len(cuts))
+    at = stretches((np.cumsum(partners) - partners)[in_a], partners[in_a])
+    pairs = np.repeat(id_a << 32, partners[in_a]) | id_b[at]
+    return Alignments(figures, groups, np.ones(n, bool), np.bincount(word[in_a], partners[in_a], n).astype(np.int64),
+                      pairs, np.repeat(times_a, partners[in_a]) * times_b[at])
 
-    figures: tuple[int, int, int, int]
-    groups: str
-    pairs: tuple[int, ...]
-    times: tuple[int, ...]
 
-
-def align(a: list[int], a_bytes: list[int], b: list[int], b_bytes: list[int]) -> Word:
-    """Align two encodings of the same bytes, given their ids and the length of each token."""
-    groups, links, total, i, j, end_a, end_b = [], Counter(), 0, 0, 0, 0, 0
-    while i < len(a):
-        first_a, first_b = i, j
-        end_a, end_b, i, j = end_a + a_bytes[i], end_b + b_bytes[j], i + 1, j + 1
-        while end_a != end_b:
-            if end_a < end_b:
-                end_a, i = end_a + a_bytes[i], i + 1
-            else:
-                end_b, j = end_b + b_bytes[j], j + 1
-        ours, theirs = a[first_a:i], b[first_b:j]
-        groups.append(",".join(map(str, ours)) + "|" + ",".join(map(str, theirs)))
-        total += len(ours) * len(theirs)
-        if len(ours) == len(theirs) == 1:
-            links[ours[0] << 32 | theirs[0]] += 1
-        else:
-            counted = Counter(theirs).items()
-            for x, n in Counter(ours).items():
-                for y, m in counted:
-                    links[x << 32 | y] += n * m
-    return Word((len(a), len(b), len(groups), total), ";".join(groups), tuple(links), tuple(links.values()))
-
-
-@dataclass(frozen=True)
 class Tokenizers:
-    """A byte-level tokenizer of the ``tokenizers`` library (a) and a ``sentencepiece`` model with
-    byte fallback (b), which puts a space before each text by itself."""
+    """A byte-level tokenizer of the ``tokenizers`` library and a ``sentencepiece`` model with byte
+    fallback, which puts a space before each text by itself."""
 
-    a: str
-    b: bytes
+    def __init__(self, ours: str, theirs: str):
+        with open(ours, encoding="utf-8") as a, open(theirs, "rb") as b:
+            self.files = a.read(), b.read()
 
-    @classmethod
-    def read(cls, a_path: str, b_path: str) -> Tokenizers:
-        with open(a_path, encoding="utf-8") as a, open(b_path, "rb") as b:
-            return cls(a.read(), b.read())
+    def __getstate__(self) -> dict:
+        return {"files": self.files}
 
     @cached_property
-    def known(self) -> dict[str, Word | None]:
-        return {}
-
-    @cached_property
-    def _a(self):
+    def ours(self):
+        """The first tokenizer, and the bytes of each of its ids."""
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        made = Tokenizer.from_str(self.a)
+        made = Tokenizer.from_str(self.files[0])
         made.no_truncation()
         made.no_padding()
         made.encode_special_tokens = True
-        letters, held = _letters(), json.loads(self.a)
-        return made, {n: bytes(letters[c] for c in word) for word, n in held["model"]["vocab"].items()
-                      if all(c in letters for c in word)}
+        letters, held = _letters(), json.loads(self.files[0])["model"]["vocab"]
+        return made, _by_id({n: bytes(letters[c] for c in word) for word, n in held.items() if all(c in letters for c in word)})
 
     @cached_property
-    def _b(self):
+    def theirs(self):
+        """The second tokenizer, and the bytes of each of its ids."""
         from sentencepiece import SentencePieceProcessor
 
-        made = SentencePieceProcessor(model_proto=self.b)
-        pieces = (made.id_to_piece(n) for n in range(made.get_piece_size()))
-        return made, [bytes([int(p[3:5], 16)]) if made.is_byte(n) else p.replace("▁", " ").encode() for n, p in enumerate(pieces)]
+        made = SentencePieceProcessor(model_proto=self.files[1])
+        pieces = ((n, made.id_to_piece(n)) for n in range(made.get_piece_size()))
+        return made, _by_id({n: bytes([int(p[3:5], 16)]) if made.is_byte(n) else p.replace("▁", " ").encode() for n, p in pieces})
 
     def learn(self, words: list[str]) -> None:
-        """Align words that are not known yet; one whose tokens do not give back its bytes has no
-        alignment."""
-        (a, a_bytes), (b, b_bytes) = self._a, self._b
-        ours = a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        space = [b.piece_to_id("▁")]  # an empty text gets no space before it
-        theirs = [ids if w else space for w, ids in zip(words, b.encode(words, num_threads=1), strict=True)]
-        for word, x, y in zip(words, ours, theirs, strict=True):
-            x, want = x.ids, b" " + word.encode()
-            held_x, held_y = [a_bytes.get(n, b"") for n in x], [b_bytes[n] for n in y]
-            same = b"".join(held_x) == want == b"".join(held_y)
-            self.known[word] = align(x, [*map(len, held_x)], y, [*map(len, held_y)]) if same else None
+        """Align new words. Many are encoded in one piece; a piece that an encoding does not give
+        back, and a word that ends in white space, is taken word by word."""
+        single = [w for w in words if not w or w[-1].isspace()]
+        plain = [w for w in words if w and not w[-1].isspace()]
+        runs = [*([w] for w in single), *(plain[k:k + WORDS_AT_ONCE] for k in range(0, len(plain), WORDS_AT_ONCE))]
+        while runs:
+            runs = self._learn(runs)
+
+    def _learn(self, runs: list[list[str]]) -> list[list[str]]:
+        (ours, our_bytes), (theirs, their_bytes) = self.ours, self.theirs
+        texts = [" ".join(run) for run in runs]
+        a = [held.ids for held in ours.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        space = [theirs.piece_to_id("▁")]  # an empty text gets no space before it
+        b = [ids if t else space for t, ids in zip(texts, theirs.encode(texts, num_threads=1), strict=True)]
+        fine, again = [], []
+        for k, text in enumerate(texts):
+            want = b" " + text.encode()
+            if b"".join(our_bytes[a[k]].tolist()) == want == b"".join(their_bytes[b[k]].tolist()):
+                fine.append(k)
+            elif len(runs[k]) > 1:
+                again += [[w] for w in runs[k]]
+            else:
+                self._keep(runs[k], Alignments(np.zeros((1, 4), np.int64), [""], np.zeros(1, bool), np.zeros(1, np.int64), *[NOTHING.pairs] * 2))
+        if fine:
+            words = list(chain.from_iterable(runs[k] for k in fine))
+            ids = [np.fromiter(chain.from_iterable(held[k] for k in fine), np.int64) for held in (a, b)]
+            ends = [np.cumsum(np.fromiter(map(len, held[i].tolist()), np.int64, len(i))) for held, i in zip((our_bytes, their_bytes), ids, strict=True)]
+            self._keep(words, align(ids[0], ends[0], ids[1], ends[1], np.cumsum([len(w.encode()) + 1 for w in words])))
+        return again
+
+    def _keep(self, words: list[str], found: Alignments) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.held += found
 
     def block(self, texts: list[str], keys: pa.Array, copies: np.ndarray) -> pa.RecordBatch:
         """Alignments of some distinct texts as one row."""
+        if not hasattr(self, "known") or len(self.known) > REMEMBERED:
+            self.known, self.held = {}, NOTHING
         words = [words_of(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        distinct = list(set().union(*words))
-        if fresh := [w for w in distinct if w not in self.known]:
+        if fresh := list(set().union(*words) - self.known.keys()):
             self.learn(fresh)
-        number = dict(zip(distinct, range(len(distinct)), strict=True))
-        held = [self.known[w] for w in distinct]
-        whole = np.fromiter((h is not None for h in held), bool, len(held))
-        of = np.fromiter(chain.from_iterable(map(number.__getitem__, w) for w in words), np.int64)
-        text = np.repeat(np.arange(len(texts)), [len(w) for w in words])
-        fine = np.ones(len(texts), bool)
-        fine[text[~whole[of]]] = False
-        of, text = of[fine[text]], text[fine[text]]
-        figures = np.array([h.figures if h else (0, 0, 0, 0) for h in held])
-        totals = [np.bincount(text, figures[of, k], len(texts)).astype(np.int64) for k in range(4)]
-        groups = [sha256(";".join([self.known[w].groups for w in ws]).encode()).hexdigest() if ok else ""
-                  for ws, ok in zip(words, fine, strict=True)]
+        held, n = self.held, len(texts)
+        word = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64)
+        text = np.repeat(np.arange(n), [len(w) for w in words])
+        fine = np.ones(n, bool)
+        fine[text[~held.exact[word]]] = False
+        groups, at = [], 0
+        for k, part in enumerate(words):
+            joined = ";".join([held.groups[w] for w in word[at:at + len(part)].tolist()]) if fine[k] else None
+            groups.append("" if joined is None else sha256(joined.encode()).hexdigest())
+            at += len(part)
+        word, text = word[fine[text]], text[fine[text]]
+        totals = [np.bincount(text, held.figures[word, k], n).astype(np.int64) for k in range(4)]
         # The links of each text, from those of its distinct words.
-        once, times = np.unique(text * len(distinct) + of, return_counts=True)
-        text, of = once // len(distinct), once % len(distinct)
-        sizes = np.array([len(h.pairs) if h else 0 for h in held])
-        pairs, pair = np.unique(np.fromiter(chain.from_iterable(h.pairs for h in held if h), np.int64), return_inverse=True)
-        each = np.fromiter(chain.from_iterable(h.times for h in held if h), np.int64)
-        begins = np.cumsum(sizes) - sizes
-        many = sizes[of]
-        at = np.arange(many.sum()) + np.repeat(begins[of] - np.cumsum(many) + many, many)
-        links, back = np.unique(np.repeat(text, many) * max(len(pairs), 1) + pair[at], return_inverse=True)
-        total = np.bincount(back, each[at] * np.repeat(times, many), len(links)).astype(np.int64)
+        once, repeats = np.unique(text * len(held.sizes) + word, return_counts=True)
+        text, word = once // len(held.sizes), once % len(held.sizes)
+        sizes = held.sizes[word]
+        at = stretches((np.cumsum(held.sizes) - held.sizes)[word], sizes)
+        pairs, pair = np.unique(held.pairs[at], return_inverse=True)
+        links, back = np.unique(np.repeat(text, sizes) * max(len(pairs), 1) + pair, return_inverse=True)
+        times = np.bincount(back, held.times[at] * np.repeat(repeats, sizes), len(links)).astype(np.int64)
         text, pair = links // max(len(pairs), 1), links % max(len(pairs), 1)
         docs = np.bincount(pair, copies[text], len(pairs)).astype(np.int64)
-        row = [int.from_bytes(keys[0].as_py()[:8], "little", signed=True), keys, copies, *totals, groups, pairs, docs,
-               np.searchsorted(text, np.arange(len(texts)), "right").astype(np.int32), pair.astype(np.int32), total]
-        names = [c.split()[0] for c in BLOCK.split(", ")]
-        arrays = [pa.array([row[0]]), *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v))
-                                        for v in row[1:])]
-        return pa.RecordBatch.from_arrays(arrays, names)
+        ends = np.searchsorted(text, np.arange(n), "right").astype(np.int32)
+        block = int.from_bytes(keys[0].as_py()[:8], "little", signed=True)
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v))
+                 for v in (keys, copies, *totals, groups, pairs, docs, ends, pair.astype(np.int32), times)]
+        return pa.RecordBatch.from_arrays([pa.array([block]), *lists], [c.split()[0] for c in BLOCK.split(", ")])
 
 
 def aligned_blocks(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:

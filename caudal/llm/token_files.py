@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +37,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
-from caudal.llm.text import prepare_texts, slices
+from caudal.llm.text import prepare_texts, slices, stretches
 
 FORMAT, INDEX = "token_files", "_index.json"
 MAGIC = b"IDFILE01"
 FOOTER = struct.Struct("<QQQB7x8s")  # documents, those without id, token ids, bytes of one, mark
 # Set bits between two stored places, ids in one part, and ids read at once.
 STRIDE, PART_IDS, READ_IDS = 64, 1 << 28, 1 << 20
-# Characters of words that an encoder remembers before it starts afresh.
-REMEMBERED = 8_000_000
+# Words that an encoder remembers before it starts afresh, and that it encodes in one piece.
+REMEMBERED, WORDS_AT_ONCE = 500_000, 100
 
 
 @dataclass(frozen=True)
@@ -245,17 +246,16 @@ class TokenFiles(DataSource):
         return _Reader(self.options["path"])
 
 
-@dataclass(frozen=True)
 class WordTokenizer:
     """A tokenizer of the ``tokenizers`` library that drops white space, so that the words
-    between spaces can be encoded one by one and remembered."""
-
-    definition: str
+    between spaces can be encoded once and remembered. ``end_id`` closes every text."""
 
-    @classmethod
-    def read(cls, path: str) -> WordTokenizer:
+    def __init__(self, path: str, end_id: int):
         with open(path, encoding="utf-8") as file:
-            return cls(file.read())
+            self.definition, self.end_id = file.read(), end_id
+
+    def __getstate__(self) -> dict:
+        return {"definition": self.definition, "end_id": self.end_id}
 
     @cached_property
     def library(self):
@@ -267,32 +267,50 @@ class WordTokenizer:
         made.no_padding()
         return made
 
-    @cached_property
-    def known(self) -> dict[str, tuple[int, ...]]:
-        return {}
-
     @property
     def width(self) -> int:
         """Bytes of one stored id."""
         return 2 if self.library.get_vocab_size() <= 1 << 16 else 4
 
-    def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, each with ``end`` after it, and the number of each."""
-        words, known = [t.split(" ") for t in texts], self.known
-        if sum(map(len, known)) > REMEMBERED:
-            known.clear()
-        fresh = list(set().union(*words) - known.keys())
-        known.update(zip(fresh, (tuple(e.ids) for e in self.library.encode_batch(fresh, add_special_tokens=False)), strict=True))
-        found = [[*chain.from_iterable(map(known.__getitem__, w)), end] for w in words]
-        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
-
-
-def write_token_files(docs: DataFrame, tokenizer: WordTokenizer, end_id: int, folder: str, id_col: str = "doc_id",
+    def forget(self) -> None:
+        """Start with the end of a text as the only known word."""
+        self.known: dict[str | None, int] = {None: 0, "": 1}
+        self.ids, self.sizes = np.array([self.end_id], np.int32), np.array([1, 0])
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, many in one call, and tell their tokens apart by where these start."""
+        runs = [words[k:k + WORDS_AT_ONCE] for k in range(0, len(words), WORDS_AT_ONCE)]
+        found = self.library.encode_batch([" ".join(run) for run in runs], add_special_tokens=False)
+        sizes = []
+        for run, held in zip(runs, found, strict=True):
+            begins = np.cumsum([0, *(len(w) + 1 for w in run[:-1])])
+            first = np.fromiter(map(itemgetter(0), held.offsets), np.int64)
+            sizes.append(np.bincount(np.searchsorted(begins, first, "right") - 1, minlength=len(run)))
+        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(held.ids for held in found), np.int32)])
+        self.sizes = np.concatenate([self.sizes, *sizes])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and how many each has with its end."""
+        if not hasattr(self, "known") or len(self.known) > REMEMBERED:
+            self.forget()
+        words = [t.split(" ") for t in texts]
+        if fresh := list(set().union(*words) - self.known.keys()):
+            self.learn(fresh)
+        for held in words:
+            held.append(None)
+        word = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64)
+        sizes, text = self.sizes[word], np.repeat(np.arange(len(texts)), [len(w) for w in words])
+        begins = np.cumsum(self.sizes) - self.sizes
+        return self.ids[stretches(begins[word], sizes)], np.bincount(text, sizes, len(texts)).astype(np.int64)
+
+
+def write_token_files(docs: DataFrame, tokenizer: WordTokenizer, folder: str, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """Encode every whole text, add ``end_id`` to each, and write the ids to the new ``folder``
-    by ascending ``id_col``, a whole number. Returns the files as a table, read back.
+    """Encode every whole text and write the ids to the new ``folder`` by ascending ``id_col``, a
+    whole number. Returns the files as a table, read back.
 
-    Null and empty texts hold only ``end_id``. Documents without id come first; those with equal
+    Null and empty texts hold only the end id. Documents without id come first; those with equal
     ids keep a row each, ordered by text. An empty table gives an index without parts. Columns
     other than these two are ignored."""
     spark = docs.sparkSession
@@ -306,7 +324,7 @@ def write_token_files(docs: DataFrame, tokenizer: WordTokenizer, end_id: int, fo
     def run(batches):
         for batch in batches:
             for part in slices(batch):
-                ids, sizes = shared.value.encode(["" if t is None else t for t in part.column("text").to_pylist()], end_id)
+                ids, sizes = shared.value.encode(["" if t is None else t for t in part.column("text").to_pylist()])
                 ends = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(ids))], ["doc_id", "ids"])
 

@@ -72,8 +72,8 @@ def _encoded(texts):
 @pytest.mark.parametrize("part_ids", [1 << 28, 500])
 def test_token_files_hold_the_tokens_of_the_library(docs, texts, tmp_path, monkeypatch, part_ids):
     monkeypatch.setattr(token_files, "PART_IDS", part_ids)
-    tokenizer = token_files.WordTokenizer.read(_path("word_bpe_49k.json"))
-    rows = token_files.write_token_files(docs, tokenizer, 1, str(tmp_path / "ids")).collect()
+    tokenizer = token_files.WordTokenizer(_path("word_bpe_49k.json"), 1)
+    rows = token_files.write_token_files(docs, tokenizer, str(tmp_path / "ids")).collect()
     ids = _encoded([*texts, texts[-1]])
     starts = np.cumsum([0, *map(len, ids)]).tolist()
     assert sorted(map(tuple, rows)) == [(3 * min(k, len(texts) - 1) - 20, starts[k], i) for k, i in enumerate(ids)]
@@ -82,13 +82,13 @@ def test_token_files_hold_the_tokens_of_the_library(docs, texts, tmp_path, monke
 
 
 def test_token_files_without_ids_or_rows(spark, empty, tmp_path):
-    tokenizer = token_files.WordTokenizer.read(_path("word_bpe_49k.json"))
-    assert token_files.write_token_files(empty, tokenizer, 1, str(tmp_path / "none")).count() == 0
+    tokenizer = token_files.WordTokenizer(_path("word_bpe_49k.json"), 1)
+    assert token_files.write_token_files(empty, tokenizer, str(tmp_path / "none")).count() == 0
     rows = spark.createDataFrame([(None, "b"), (4, "c"), (None, "a")], "doc_id long, text string")
-    found = token_files.write_token_files(rows, tokenizer, 1, str(tmp_path / "some")).orderBy("start").collect()
+    found = token_files.write_token_files(rows, tokenizer, str(tmp_path / "some")).orderBy("start").collect()
     assert [r.doc_id for r in found] == [None, None, 4] and [r.start for r in found] == [0, 2, 4]
     with pytest.raises(Exception, match="choose another folder"):
-        token_files.write_token_files(rows, tokenizer, 1, str(tmp_path / "some"))
+        token_files.write_token_files(rows, tokenizer, str(tmp_path / "some"))
 
 
 # ---- token alignment ---------------------------------------------------------------------
@@ -132,7 +132,7 @@ def test_alignments_match_a_listing_of_all_links(docs, texts):
         text = ";".join(",".join(map(str, o)) + "|" + ",".join(map(str, t)) for o, t in g or [])
         wanted.append((3 * min(k, len(texts) - 1) - 20, sum(len(o) for o, _ in g or []), sum(len(t) for _, t in g or []), len(g or []), len(found),
                        sum(count[p] == most[p[0]] for p in found), sum(count[p] for p in found), sha256(text.encode()).hexdigest() if g else ""))
-    tokenizers = token_alignment.Tokenizers.read(_path("byte_bpe_50k.json"), _path("piece_bpe_32k.model"))
+    tokenizers = token_alignment.Tokenizers(_path("byte_bpe_50k.json"), _path("piece_bpe_32k.model"))
     rows, counts = token_alignment.alignments(docs, tokenizers)
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     assert sorted(map(tuple, rows.select(names).collect())) == sorted(wanted)
@@ -140,7 +140,7 @@ def test_alignments_match_a_listing_of_all_links(docs, texts):
 
 
 def test_alignments_of_no_documents(empty):
-    tokenizers = token_alignment.Tokenizers.read(_path("byte_bpe_50k.json"), _path("piece_bpe_32k.model"))
+    tokenizers = token_alignment.Tokenizers(_path("byte_bpe_50k.json"), _path("piece_bpe_32k.model"))
     rows, counts = token_alignment.alignments(empty, tokenizers)
     assert rows.count() == counts.count() == 0
 
