@@ -36,7 +36,8 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select("doc_id", F.char_length("text").cast("long").alias("n_chars"),
                        F.sha2(F.col("edited"), 256).alias("edited_sha256"),
                        sketches.as_text(F.col("held")).alias("fingerprint"),
-                       sketches.as_text(F.col("edited_held")).alias("edited_fingerprint"), "near_edited", "near_next")
+                       sketches.as_text(F.col("edited_held")).alias("edited_fingerprint"), "near_edited", "near_next",
+                       "text_near_edited", "text_near_next")
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,23 +8,25 @@ exactly zero; one temperature, fitted on a part of the sample kept aside, turns
 into calibrated probabilities.
 
 Document frequencies cover every training document; the weights are fitted on a bounded
-sample of them.
+sample of them, in which every language has an equal share, so that rare ones are learned too.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.text import prepare_texts, slices
+from caudal.llm.text import prepare_texts, slices, stored
 
 FEATURES = 1 << 15
-# Documents that the weights are fitted on, at most, and how often each is seen.
-SAMPLE, PASSES = 10_000, 2
+# Documents that the weights are fitted on (about), the least share of a language, and how
+# often each document is seen.
+SAMPLE, SHARE, PASSES = 10_000, 100, 2
 ALPHA, BETA, LASSO, RIDGE = 0.5, 1.0, 0.02, 0.01
 UNKNOWN = "und"
 DOCS_AT_ONCE = 64
@@ -104,8 +106,8 @@ def rarity_of(docs: DataFrame) -> np.ndarray:
     return np.log((1 + held[-1]) / (1 + held[:-1])) + 1
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int) -> np.ndarray:
-    """Weights by feature and class from (features, values, class) of each document."""
+def fit(rows: list[tuple[bytes, int]], rarity: np.ndarray, classes: int) -> np.ndarray:
+    """Weights by feature and class from the :func:`packed` features and class of each document."""
     z, n = np.zeros((FEATURES, classes)), np.zeros((FEATURES, classes))
 
     def current(at):
@@ -113,7 +115,8 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int) -> np.ndar
         return push / ((BETA + np.sqrt(n[at])) / ALPHA + RIDGE)
 
     for _ in range(PASSES):
-        for at, value, label in rows:
+        for held, label in rows:
+            at, value = unpacked(held, rarity)
             w = current(at)
             out = value @ w
             p = np.exp(out - out.max())
@@ -125,6 +128,16 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], classes: int) -> np.ndar
     return current(np.arange(FEATURES))
 
 
+def packed(feature: np.ndarray, count: np.ndarray) -> bytes:
+    """One document's features and their counts; counts from 65,535 on are the same."""
+    return np.concatenate([feature, np.minimum(count, 0xFFFF)]).astype(np.uint16).tobytes()
+
+
+def unpacked(held: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    feature, count = np.frombuffer(held, np.uint16).reshape(2, -1).astype(np.int64)
+    return feature, _weighted(np.zeros(len(feature), np.int64), feature, count, rarity, 1)
+
+
 def _temperature(outputs: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the outputs under which the labels are likeliest."""
     def loss(t):
@@ -134,40 +147,44 @@ def _temperature(outputs: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learn the languages of ``docs`` (``doc_id``, ``text``, ``lang``); rows without a
-    language are left out. Without any, every text is of unknown language."""
+    """Learn the languages of ``docs`` (``text``, ``lang``); rows without a language are left out.
+    Without any, every text is of unknown language.
+
+    The sample holds about ``sample`` documents: an equal share of every language, ``SHARE`` at
+    least, or all that a language has. Rows are drawn one by one, so copies do not add up."""
     prepare_texts(docs.sparkSession)
-    known = docs.filter("lang is not null").select("doc_id", "text", "lang")
+    known = docs.filter("lang is not null").select("text", "lang")
     rarity = rarity_of(known)
-    ids = known.select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(sample).select("doc_id").distinct()
-    chosen = known.join(F.broadcast(ids), "doc_id").select("text", "lang")
+    sizes = dict(known.groupBy("lang").count().collect())
+    if not sizes:
+        return Model([UNKNOWN], rarity, np.zeros((FEATURES, 1)), 1.0)
+    languages = sorted(sizes)
+    share = max(sample / len(languages), SHARE)
+    chance = F.create_map(*chain.from_iterable((F.lit(lang), F.lit(min(1.0, share / n))) for lang, n in sizes.items()))
+    chosen = known.filter(F.rand(0) < F.element_at(chance, F.col("lang")))
 
     def run(batches):
         for part in _groups(batches):
             doc, feature, count, has = features_of(part.column("text").to_pylist())
-            value = _weighted(doc, feature, count, rarity, part.num_rows).astype(np.float32)
             ends = np.searchsorted(doc, np.arange(part.num_rows + 1))
-            cut = [(feature[a:b].astype(np.int32).tobytes(), value[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in cut], pa.binary()), pa.array([v for _, v in cut], pa.binary()),
-                                              part.column("lang")], ["features", "values", "lang"])
-
-    found = sorted((r.lang, bytes(r.features), bytes(r.values))
-                   for r in chosen.mapInArrow(run, "features binary, values binary, lang string").collect() if r.features)
-    languages = sorted({lang for lang, _, _ in found})
-    if not languages:
-        return Model([UNKNOWN], rarity, np.zeros((FEATURES, 1)), 1.0)
-    rows = [(np.frombuffer(f, np.int32), np.frombuffer(v, np.float32), languages.index(lang)) for lang, f, v in found]
+            held = [packed(feature[a:b], count[a:b]) for a, b in pairwise(ends)]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary()), part.column("lang")], ["held", "lang"]).filter(pa.array(has))
+
+    # Stored first, so that the driver can fetch the sample part by part.
+    found = stored(chosen.mapInArrow(run, "held binary, lang string"), "language_sample")
+    rows = sorted((bytes(r.held), languages.index(r.lang)) for r in found.toLocalIterator())
     rows = [rows[k] for k in np.random.default_rng(0).permutation(len(rows))]
     aside, rest = rows[::5], [r for k, r in enumerate(rows) if k % 5]
-    weights = fit(rest or rows, len(languages))
-    outputs = np.array([v @ weights[at] for at, v, _ in aside])
-    return Model(languages, rarity, weights, _temperature(outputs, np.array([label for _, _, label in aside])))
+    weights = fit(rest or rows, rarity, len(languages))
+    outputs = np.array([value @ weights[at] for at, value in (unpacked(held, rarity) for held, _ in aside)])
+    return Model(languages, rarity, weights, _temperature(outputs, np.array([label for _, label in aside])))
 
 
 def identified(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` with ``lang_pred`` and ``lang_score``, its probability.
 
-    Null texts and texts without a letter are ``und`` with score 0. Columns of these names
+    Null texts and texts without a letter are ``und`` with score 0. An empty table gives an empty
+    result. Columns of these names
     are replaced; others may have any name."""
     spark = docs.sparkSession
     prepare_texts(spark)

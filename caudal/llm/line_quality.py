@@ -6,8 +6,8 @@ line good or bad; forward and backward passes give each line's probability of be
 a document's score is the mean of these, weighted by line length.
 
 Labels exist for whole documents, so every line of a training document carries its document's
-label. The weights are fitted on a bounded sample of labelled documents; the line figures of
-these, a few numbers per line, are all that goes to the driver.
+label. The weights are fitted on a bounded sample of labelled documents, bounded in lines as
+well; the line figures of these, a few numbers per line, are all that goes to the driver.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.text import buffer_of, prepare_texts, slices
+from caudal.llm.text import buffer_of, prepare_texts, slices, stored
 
-# Labelled documents that the weights are fitted on, at most.
-SAMPLE = 5_000
+# Labelled documents that the weights are fitted on, and their lines, at most.
+SAMPLE, LINES = 5_000, 500_000
 STEPS, RATE, RIDGE = 200, 0.2, 1e-5
 
 _LETTER = np.zeros(256, bool)
@@ -135,23 +135,28 @@ def fit(figures: np.ndarray, per_text: np.ndarray, good: np.ndarray) -> Chain:
     weights = np.zeros(figures.shape[1] + 4)
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        chain = Chain(weights[:-4], weights[-4:].reshape(2, 2))
+        chain = Chain(weights[:-4].astype(figures.dtype), weights[-4:].reshape(2, 2))
         by_line, moved, _ = marginals(chain, figures, per_text)
-        slope = np.concatenate([(label - by_line[:, 1]) @ figures, (seen - moved).ravel()]) / max(len(label), 1) - RIDGE * weights
+        slope = np.concatenate([(label - by_line[:, 1]).astype(figures.dtype) @ figures, (seen - moved).ravel()]) / max(len(label), 1) - RIDGE * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights = weights + RATE * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
     return Chain(weights[:-4], weights[-4:].reshape(2, 2))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain:
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, lines: int = LINES) -> Chain:
     """Fit on the documents of ``labels`` (``doc_id``, ``quality`` of 0 or 1).
 
-    When there are more than ``sample`` labels, those with the smallest hashes of their ids
-    are taken. Without labels every document scores one half."""
+    When there are more than ``sample`` labels, those with the smallest hashes of their ids are
+    taken; when their documents have more than ``lines`` lines, the last of them by hash are
+    left out. Of documents that share an id, one counts. Without labels every document scores
+    one half."""
     prepare_texts(docs.sparkSession)
     chosen = (labels.filter("doc_id is not null and quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
-                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality")
+                    .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    rows = stored(labelled.select(F.xxhash64("doc_id").alias("place"), "text", "quality"), "quality_sample")
+    sizes = sorted(map(tuple, rows.select("place", 1 + F.length(F.regexp_replace(F.coalesce("text", F.lit("")), "[^\n]", ""))).collect()))
+    last = np.searchsorted(np.cumsum([n for _, n in sizes]), lines, "right")
 
     def run(batches):
         for batch in batches:
@@ -161,11 +166,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain:
                 packed = [figures[b - n:b].astype(np.float32).tobytes() for b, n in zip(ends, per_text, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), part.column("quality")], ["figures", "quality"])
 
-    found = sorted((bytes(r.figures), r.quality) for r in rows.mapInArrow(run, "figures binary, quality int").collect())
+    kept = rows.filter(F.col("place") <= sizes[max(last, 1) - 1][0]) if sizes else rows
+    found = sorted((bytes(r.figures), r.quality) for r in kept.mapInArrow(run, "figures binary, quality int").toLocalIterator())
     if not found:
         return Chain(np.zeros(3 * FIGURES + 1), np.zeros((2, 2)))
     figures = [np.frombuffer(f, np.float32).reshape(-1, 3 * FIGURES + 1) for f, _ in found]
-    return fit(np.concatenate(figures).astype(float), np.array([len(f) for f in figures]), np.array([q for _, q in found]))
+    return fit(np.concatenate(figures), np.array([len(f) for f in figures]), np.array([q for _, q in found]))
 
 
 def quality_of(texts: pa.Array, chain: Chain) -> np.ndarray:
@@ -181,7 +187,7 @@ def quality_of(texts: pa.Array, chain: Chain) -> np.ndarray:
 def scored(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` with ``quality_score`` (0 to 1, higher is better).
 
-    Null texts count as empty; these have a score too. Rows are scored one by one, so
+    Null texts count as empty; these have a score too. An empty table gives an empty result. Rows are scored one by one, so
     repeated rows and clashing columns do no harm; a column named ``quality_score`` is replaced."""
     prepare_texts(docs.sparkSession)
     kept = docs.drop("quality_score")

@@ -75,11 +75,11 @@ def raked(cells: DataFrame, targets: Mapping[str, Target], keep: float = 0.5, to
     for column, target in targets.items():
         cells = cells.join(_shares(cells, column, target), column, "left").fillna(0.0, [f"{column}_share"])
     everything = Window.partitionBy(F.lit(0))
-    # The cells are a summary of the corpus, which one task rakes.
-    cells = cut_lineage(cells.repartition(1).withColumn("_wanted", F.sum("tokens").over(everything) * float(keep))
+    cells = cut_lineage(cells.coalesce(1).withColumn("_wanted", F.sum("tokens").over(everything) * float(keep))
                              .withColumn("probability", F.lit(float(keep))))
     for _ in range(0, most_rounds, ROUNDS_AT_ONCE):
-        step = cells.withColumn("_before", F.col("probability"))
+        # The cells are a summary of the corpus; one task rakes them, round after round, without a shuffle.
+        step = cells.coalesce(1).withColumn("_before", F.col("probability"))
         for _ in range(ROUNDS_AT_ONCE):
             for column in targets:
                 has = F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(column))
@@ -107,8 +107,8 @@ def mixed(docs: DataFrame, properties: Mapping[str, Column], targets: Mapping[st
     rows = docs.withColumn("_cell", values)
     cells = rows.groupBy("_cell").agg(F.sum(token_count(F.col(text_col))).alias("tokens"))
     fitted = raked(cells.select("_cell.*", "tokens"), targets, keep).select(
-        F.struct(*properties).alias("_cell"), "probability")
+        F.struct(*properties).alias("_cell"), F.col("probability").alias("_probability"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return (rows.join(broadcast_if_small(fitted), "_cell", "left")
-                .withColumn("mix", F.struct("_cell.*", "probability", (drawn < F.col("probability")).alias("kept")))
-                .drop("_cell", "probability"))
+                .withColumn("mix", F.struct("_cell.*", F.col("_probability").alias("probability"), (drawn < F.col("_probability")).alias("kept")))
+                .drop("_cell", "_probability"))

@@ -116,12 +116,14 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     document's start, and how alike they are to the original.
 
     Columns: ``id_col``, ``text``, ``edited``, ``held`` and ``edited_held`` (sketches),
-    ``next_held``, ``near_edited`` and ``near_next`` (containment). Null texts count as empty; an empty table gives an empty result."""
+    ``next_held``, ``near_edited`` and ``near_next`` (:func:`containment` of the sketches), and
+    ``text_near_edited`` and ``text_near_next`` (:func:`text_containment`). Null texts count as empty; an empty table gives an empty result."""
     rows = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("held", sketch(F.col("text")))
     pairs = with_next(rows, id_col, ["text", "held"]).withColumn("edited", edited_by_next(F.col("text"), F.col("next_text")))
     text, held = F.col("text"), F.col("held")
     return (pairs.withColumn("edited_held", sketch(F.col("edited")))
-                 .withColumns({"near_edited": text_containment(text, held, F.col("edited"), F.col("edited_held")),
-                               "near_next": text_containment(text, held, F.col("next_text"), F.col("next_held"))})
+                 .withColumns({"near_edited": containment(held, F.col("edited_held")), "near_next": containment(held, F.col("next_held")),
+                               "text_near_edited": text_containment(text, held, F.col("edited"), F.col("edited_held")),
+                               "text_near_next": text_containment(text, held, F.col("next_text"), F.col("next_held"))})
                  .drop("next_text"))

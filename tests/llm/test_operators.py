@@ -112,7 +112,7 @@ def test_short_texts_are_found_in_long_ones(spark):
     short = [" ".join(f"w{k}x{i}" for i in range(6)) for k in range(40)]
     rows = [row for k, t in enumerate(short) for row in ((2 * k, t), (2 * k + 1, " ".join(map(str, range(k, k + 50))) + " " + t))]
     found = sketches.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r["near_next"] for r in found if r["doc_id"] % 2 == 0} == {1.0}
+    assert {r["text_near_next"] for r in found if r["doc_id"] % 2 == 0} == {1.0}
 
 
 def test_byte_pairs_equal_the_library(docs, texts):
