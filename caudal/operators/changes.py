@@ -1,10 +1,8 @@
 """Incremental extraction and change application.
 
-State tables are plain Parquet folders. A keyed table is stored partitioned by a hash
-bucket of its key; merging a batch rewrites only the buckets the batch touches. Merges
-keep, per key, the version with the greatest ordering value, which makes them idempotent:
-replaying a batch, retrying a failed one, or applying batches in another order gives the
-same table.
+Current rows are kept in a :class:`~caudal.sources.keyed.KeyedTable`, which keeps, per key, the
+version with the greatest ordering value: replaying a batch, retrying a failed one, or applying
+batches in another order gives the same table.
 """
 
 from __future__ import annotations
@@ -14,13 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caudal.functions.keys import bucket_of
-from caudal.sources.lake import cut_lineage
+from caudal.sources.keyed import newest_per_key
 from caudal.sources.tables import read_if_there
 
-STATE_BUCKETS = 64
-BUCKET_COL = "_bucket"
-
 
 # ---- high-water marks -----------------------------------------------------------------
 
@@ -63,37 +57,6 @@ def incremental_extract(df: DataFrame, col: str, low, high, out_path: str,
     return written, new_mark
 
 
-# ---- keyed newest-wins merge ----------------------------------------------------------
-
-def newest_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
-    """One row per key: the greatest (order_cols...) tuple. An aggregate, so each task
-    keeps only its newest row per key before the shuffle."""
-    others = [c for c in df.columns if c not in keys and c not in order_cols]
-    newest = F.max(F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in others])).alias("_v")
-    return (df.groupBy(*keys).agg(newest)
-              .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in order_cols + others])
-              .select(*df.columns))
-
-
-def merge_newest(spark: SparkSession, state_path: str, batch: DataFrame, keys: list[str],
-                 order_cols: list[str], buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Merge ``batch`` into the keyed state at ``state_path``; newest version wins.
-
-    Only the hash buckets present in the batch are read and rewritten. The merged rows are
-    checkpointed before the write, so the overwrite never reads the folder it replaces."""
-    staged = batch.withColumn(BUCKET_COL, bucket_of(keys, buckets))
-    state = read_if_there(spark, state_path)
-    if state is not None:
-        # Bucket numbers as values, so that only their folders are listed and read.
-        touched = [r[0] for r in staged.select(BUCKET_COL).distinct().collect()]
-        old = state.filter(F.col(BUCKET_COL).isin(touched)).select(*staged.columns)
-        staged = old.unionByName(staged)
-    merged = cut_lineage(newest_per_key(staged, keys + [BUCKET_COL], order_cols))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET_COL).parquet(state_path))
-    return spark.read.parquet(state_path).drop(BUCKET_COL)
-
-
 # ---- change feeds ---------------------------------------------------------------------
 
 SNAPSHOT_SEQ = -1

@@ -240,7 +240,8 @@ def silver_transactions(a: DataFrame, b: DataFrame, code_map: DataFrame, xref: D
 
 
 def silver_from_latest(latest: DataFrame, code_map: DataFrame, xref: DataFrame,
-                       fx: DataFrame, keep_updated_at: bool = False) -> DataFrame:
+                       fx: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One Silver row per row of ``latest``, with its columns ``keep`` as they are."""
     lookup = code_lookup(code_map)
     out = map_codes(latest, lookup)
     out = resolve_customers(out, xref)
@@ -257,7 +258,7 @@ def silver_from_latest(latest: DataFrame, code_map: DataFrame, xref: DataFrame,
         "source_system", "transaction_date", "amount", "currency",
         F.col("status_std").alias("status"),
         F.col("channel_std").alias("channel"),
-        "amount_mxn", *(["updated_at"] if keep_updated_at else []))
+        "amount_mxn", *keep)
 
 
 # Silver transaction rule -> failure predicate.
@@ -322,6 +323,11 @@ def clean_phone(c) -> Column:
     return F.when(F.length(local) == 10, local)
 
 
+def clean_segment(c) -> Column:
+    """Upper-cased and trimmed; null when blank."""
+    return F.upper(blank_to_null(c))
+
+
 def clean_gender(c) -> Column:
     g = F.lower(strip(c))
     out = F.lit(None).cast("string")
@@ -336,7 +342,7 @@ def clean_customers(latest: DataFrame) -> DataFrame:
         "customer_id",
         F.upper(collapse_whitespace("name")).alias("name"),
         clean_gender("gender").alias("gender"),
-        F.upper(blank_to_null("customer_segment")).alias("customer_segment"),
+        clean_segment("customer_segment").alias("customer_segment"),
         clean_email("email").alias("email"),
         clean_phone("phone").alias("phone"),
         collapse_whitespace("address").alias("address"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.keys import bucket_of
 from caudal.functions.temporal import date_key
+from caudal.operators.history import valid_at
 from caudal.operators.privacy import DEFAULT_AS_OF, generalized_columns
 
 APPROVED = "APPROVED"
@@ -21,13 +22,14 @@ def _approved():
     return F.col("status") == APPROVED
 
 
-def fact_transactions(silver: DataFrame) -> DataFrame:
+def fact_transactions(silver: DataFrame, *keep: str) -> DataFrame:
+    """One fact row per Silver row, with further columns ``keep`` as they are."""
     return silver.select(
         "global_transaction_id", "source_system", "source_transaction_id",
         date_key(F.col("transaction_date")).alias("date_key"),
         "global_customer_id", "product_id", "channel", "status",
         F.coalesce(_approved(), F.lit(False)).alias("is_approved"),
-        "amount_mxn")
+        "amount_mxn", *keep)
 
 
 def dim_customer(silver_customers: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -180,7 +182,8 @@ def mart_reconciliation(silver: DataFrame, kpis: DataFrame) -> DataFrame:
     mart = (kpis.filter(F.col("grouping_level") == "day")
                 .select("txn_date", F.col("transactions").alias("mart_transactions"),
                         F.col("approved_amount_mxn").alias("mart_approved_amount_mxn")))
-    joined = direct.join(mart, "txn_date", "left").fillna(0, ["mart_transactions"])
+    # Transactions without a date are of no day.
+    joined = direct.filter("txn_date is not null").join(mart, "txn_date", "left").fillna(0, ["mart_transactions"])
     joined = joined.withColumn("mart_approved_amount_mxn",
                                F.coalesce(F.col("mart_approved_amount_mxn"), F.lit(0).cast(AMOUNT_TYPE)))
     return joined.select(
@@ -189,3 +192,19 @@ def mart_reconciliation(silver: DataFrame, kpis: DataFrame) -> DataFrame:
         ((F.col("silver_transactions") == F.col("mart_transactions"))
          & (F.col("silver_approved_amount_mxn") == F.col("mart_approved_amount_mxn"))).alias("matches"))
 
+
+def segment_volume(silver: DataFrame, versions: DataFrame) -> DataFrame:
+    """Approved transactions, customers and peso volume per UTC month and customer segment.
+
+    ``versions`` holds ``global_customer_id``, ``valid_from``, ``customer_id`` and
+    ``customer_segment``. A transaction counts for the segment of its own time, so a later change
+    of segment moves nothing; without one it counts for the null segment."""
+    rows = (silver.filter(_approved() & F.col("global_customer_id").isNotNull())
+                  .select("global_customer_id", "transaction_date", "amount_mxn"))
+    placed = valid_at(rows, "transaction_date", versions, ["global_customer_id"], "valid_from", "customer_id", "customer_segment")
+    # First one row per customer, month and segment: hot customers shrink before the shuffle.
+    per_customer = (placed.groupBy(F.trunc("transaction_date", "month").alias("month"), "customer_segment", "global_customer_id")
+                          .agg(F.count(F.lit(1)).alias("n"), F.sum("amount_mxn").alias("amount")))
+    return (per_customer.groupBy("month", "customer_segment")
+                        .agg(F.sum("n").alias("transactions"), F.count(F.lit(1)).alias("customers"),
+                             F.coalesce(F.sum("amount"), F.lit(0)).cast(AMOUNT_TYPE).alias("approved_amount_mxn")))

@@ -3,14 +3,18 @@ searches over it, and identity resolution across CRM records."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.operators import features as FT
 from caudal.operators import graph as G
+from caudal.operators import history as H
+from caudal.operators import integration as I
 from caudal.operators.integration import clean_email, clean_phone
-from caudal.plans.silver import _t, build_silver_transactions, silver_columns
-from caudal.sources.lake import cut_lineage, zone_path
+from caudal.plans.silver import _t, build_silver_transactions, silver_columns, tagged_transactions
+from caudal.sources.lake import cut_lineage, source_tag, zone_path
 
 
 def customer_features(spark: SparkSession, source_dir: str, as_of: str = FT.DEFAULT_AS_OF,
@@ -23,6 +27,21 @@ def customer_features(spark: SparkSession, source_dir: str, as_of: str = FT.DEFA
     return spark.read.parquet(path).drop("as_of")
 
 
+# First days of the quarters that a training set looks back from.
+CUTOFFS = [dt.datetime(y, m, 1) for y in (2024, 2025) for m in (1, 4, 7, 10)][1:]
+
+
+def churn_training_set(spark: SparkSession, source_dir: str, cutoffs: list[dt.datetime] | None = None) -> DataFrame:
+    """Customer features as they were known at each cutoff (UTC), labelled with whether the
+    customer stopped transacting afterwards; written for model builders."""
+    versions = H.with_end(I.distinct_versions(tagged_transactions(spark, source_dir)), ["source_system", "transaction_id"], "updated_at", "replaced_at")
+    silver = I.silver_from_latest(versions, *(_t(spark, source_dir, t) for t in ("code_map", "customer_xref", "fx_rates")),
+                                  keep=("updated_at", "replaced_at"))
+    path = zone_path(spark, "gold", "churn_training_set", source_tag(spark, source_dir))
+    H.churn_examples(silver, cutoffs or CUTOFFS).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cutoff").parquet(path)
+    return spark.read.parquet(path).select("cutoff", *H.FEATURES)
+
+
 def customer_clusters(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Customers grouped by behaviour; the fitted model, its k, the cluster means and the
     feature standardization are stored next to the assignments."""

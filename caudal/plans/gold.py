@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators import marts as M
 from caudal.operators import privacy as P
+from caudal.operators.integration import clean_segment
 from caudal.plans.silver import _t, build_silver_customers, build_silver_transactions, silver_columns
 from caudal.sources.lake import cut_lineage, zone_path
 from caudal.sources.sinks import create_namespace, quote_ident, save_table, table_count
@@ -79,6 +80,15 @@ def product_penetration_by_segment(spark: SparkSession, source_dir: str) -> Data
                                  M.dim_product(_t(spark, source_dir, "code_map")))
 
 
+def segment_volume_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approved peso volume per month and the segment each customer had at the time."""
+    xref = _t(spark, source_dir, "customer_xref").filter("source_system = 'CRM'").select(
+        F.col("source_customer_id").alias("customer_id"), "global_customer_id")
+    versions = (_t(spark, source_dir, "crm_customers").dropDuplicates(["customer_id", "updated_at"]).join(xref, "customer_id")
+                .select("global_customer_id", "customer_id", F.col("updated_at").alias("valid_from"), clean_segment("customer_segment").alias("customer_segment")))
+    return M.segment_volume(build_silver_transactions(spark, source_dir), versions)
+
+
 def mart_reconciliation(spark: SparkSession, source_dir: str, fail_on_mismatch: bool = False,
                         silver: DataFrame | None = None, kpis: DataFrame | None = None) -> DataFrame:
     """Daily mart totals compared with Silver; a mismatch raises an alert. Stored tables may be

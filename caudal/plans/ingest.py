@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.functions.temporal import wall_clock_to_utc
 from caudal.operators import changes as C
 from caudal.operators import integration as I
 from caudal.operators.bronze import trim_text_columns, with_batch_columns
 from caudal.plans.silver import _t
 from caudal.session import prepare
+from caudal.sources.keyed import KeyedTable
 from caudal.sources.lake import feed_name, source_tag, zone_path
 from caudal.sources.raw import raw_ingest, store_batch
 from caudal.sources.tables import table_path
@@ -49,6 +51,44 @@ def txn_raw_ingest(spark: SparkSession, source_dir: str, system: str, batch_id:
                       batch_id, ingestion_date or _today())
 
 
+class IncompleteLanding(RuntimeError):
+    """The raw zone holds another number of rows than were delivered."""
+
+
+def _newest(table: str) -> Column:
+    """The newest change in a delivery, as a UTC instant."""
+    if table == "core_txn_a":
+        return F.max(wall_clock_to_utc("updated_at", I.SYSTEM_UTC_OFFSET["A"]))
+    column = {"txn_changes": "commit_ts", "landing_txn": None}.get(table, "updated_at")
+    return F.max(F.col(column).cast("timestamp")) if column else F.max(F.lit(None).cast("timestamp"))
+
+
+# Every source table of a daily delivery and the system it comes from.
+DELIVERED = {"landing_txn": "landing", "crm_customers": CRM_SYSTEM, "core_txn_a": "A", "core_txn_b": "B", "txn_changes": "A"}
+
+
+def all_sources_raw_landing(spark: SparkSession, source_dir: str, batch_id: str = "delivery", ingestion_date: str | None = None) -> DataFrame:
+    """The day's delivery of every source landed unchanged in the raw zone, and its manifest.
+
+    Rows and newest change are observed while the rows are written, not in a pass of their own.
+    The run fails when another number of rows can be read back. A batch that runs again takes
+    the place of its former self, whatever its date."""
+    date, manifest = ingestion_date or _today(), []
+    for table, system in DELIVERED.items():
+        rows, seen = _t(spark, source_dir, table), Observation()
+        observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"), _newest(table).cast("string").alias("newest"))
+        tagged = observed.withColumns({"batch_id": F.lit(batch_id), "ingestion_date": F.lit(date).cast("date")})
+        landed = store_batch(tagged, zone_path(spark, "raw", "deliveries", table), batch_id).select(*rows.columns)
+        read, stored = seen.get["rows"], landed.count()
+        if read != stored:
+            raise IncompleteLanding(f"{table}: {read} rows delivered, {stored} landed")
+        manifest.append((table, system, batch_id, date, read, stored, read - landed.distinct().count(), seen.get["newest"]))
+    text = "source_table string, source_system string, batch_id string, ingestion_date string, rows_read long, rows_landed long, repeated_rows long, newest_change string"
+    found = spark.createDataFrame(manifest, text).withColumns({"ingestion_date": F.col("ingestion_date").cast("date"),
+                                                               "newest_change": F.col("newest_change").cast("timestamp")})
+    return store_batch(found, zone_path(spark, "audit", "deliveries"), batch_id)
+
+
 def crm_bronze(spark: SparkSession, source_dir: str, batch_id: str = "crm-export",
                ingestion_date: str | None = None) -> DataFrame:
     """The CRM export with text trimmed and blanks as null, every row kept."""
@@ -135,7 +175,9 @@ def crm_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     latest version. Older versions never overwrite newer ones; a rerun changes nothing."""
     crm = _t(spark, source_dir, "crm_customers").select(*I.CRM_COLUMNS)
     state = zone_path(spark, "silver", "crm_current", f"source={source_tag(spark, source_dir)}")
-    return C.merge_newest(spark, state, crm, ["customer_id"], ["updated_at"]).select(*I.CRM_COLUMNS)
+    table = KeyedTable(spark, state, ["customer_id"], ["updated_at"])
+    table.merge(crm)
+    return table.read().select(*I.CRM_COLUMNS)
 
 
 def customer_change_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caudal.operators import changes as C
 from caudal.operators import integration as I
 from caudal.session import prepare
+from caudal.sources.keyed import KeyedTable
 from caudal.sources.lake import cut_lineage, feed_name, source_tag, zone_path
 from caudal.sources.tables import read_table
 
@@ -133,19 +134,6 @@ def silver_rule_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.silver_rule_failures(build_silver_transactions(spark, source_dir))
 
 
-SILVER_KEYS = ["source_system", "source_transaction_id"]
-
-
-def merge_silver_window(spark: SparkSession, state_path: str, window_rows: DataFrame,
-                        code_map: DataFrame, xref: DataFrame, fx: DataFrame) -> DataFrame:
-    """Standardize one window of changed source rows exactly as Silver does and merge it
-    by (source_system, source_transaction_id); a newer updated_at replaces the stored row,
-    an older or equal one changes nothing."""
-    latest = I.latest_versions(window_rows)
-    standardized = I.silver_from_latest(latest, code_map, xref, fx, keep_updated_at=True)
-    return C.merge_newest(spark, state_path, standardized, SILVER_KEYS, ["updated_at"])
-
-
 TXN_TABLES = {"A": "core_txn_a", "B": "core_txn_b"}
 Bounds = tuple[dt.datetime | None, dt.datetime]
 
@@ -171,11 +159,15 @@ def silver_transactions_incremental(spark: SparkSession, source_dir: str, window
     first: what is new in each system's extract, cut into ``windows`` equal parts. New is what
     lies beyond the system's own stored mark in the session's feed, as one system's delivery
     may end earlier than the other's; without a feed it is everything. Each window is merged,
-    and only then are the marks advanced; rerunning a window leaves the table unchanged."""
+    and only then are the marks advanced; rerunning a window leaves the table unchanged.
+
+    What is kept is each transaction's newest source row. Codes, customers and rates are looked
+    up when it is read, so a customer linked or a code mapped later reaches old transactions."""
     code_map, xref, fx = (_t(spark, source_dir, n) for n in ("code_map", "customer_xref", "fx_rates"))
     tag = source_tag(spark, source_dir)
     marks = zone_path(spark, "state", "marks")
-    state_path = zone_path(spark, "silver", "transactions_incremental", f"source={tag}")
+    table = KeyedTable(spark, zone_path(spark, "silver", "transactions_incremental", f"source={tag}"),
+                       ["source_system", "transaction_id"], ["updated_at"])
     spans = {r[0]: r[1:] for r in tagged_transactions(spark, source_dir).groupBy("source_system").agg(
         *[f("updated_at").cast("string") for f in (F.min, F.max)]).collect()}
     parts: dict[str, list[Bounds]] = {}
@@ -188,10 +180,12 @@ def silver_transactions_incremental(spark: SparkSession, source_dir: str, window
             parts[system] = list(zip([low, *highs[:-1]], highs, strict=True))
     for i in range(windows if parts else 0):
         now = {system: bounds[i] for system, bounds in parts.items()}
-        merge_silver_window(spark, state_path, changed_transactions(spark, source_dir, now), code_map, xref, fx)
+        table.merge(changed_transactions(spark, source_dir, now))
         for system, (_, high) in now.items():
             C.store_mark(spark, marks, f"silver_transactions_{system}:{tag}", high)
-    return spark.read.parquet(state_path).drop("updated_at", C.BUCKET_COL)
+    current = table.read()
+    latest = tagged_transactions(spark, source_dir) if current is None else current
+    return I.silver_from_latest(latest, code_map, xref, fx)
 
 
 def late_update_report(spark: SparkSession, source_dir: str, days: int = 7) -> DataFrame:

@@ -14,6 +14,8 @@ from caudal.operators import changes as C
 from caudal.operators import integration as I
 from caudal.operators.summary import SUMMARY_COLUMNS, clean_landing, sort_summary
 from caudal.session import prepare
+from caudal.sources.files import PREFIX, given_name, place_files
+from caudal.sources.keyed import KeyedTable
 from caudal.sources.landing import LANDING_SCHEMA
 from caudal.sources.lake import source_tag, zone_path
 from caudal.sources.sinks import write_partitioned
@@ -114,6 +116,73 @@ def stream_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return sort_summary(spark.read.parquet(summary_path).select(*SUMMARY_COLUMNS))
 
 
+# ---- delivered CSV files to one table --------------------------------------------------
+
+# Records may span lines, and a quote within a field is written twice.
+CSV_RECORDS = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
+
+
+def csv_record_stream(spark: SparkSession, folder: str, table_path: str, checkpoint: str, max_files: int | None = None,
+                      available_now: bool = True):
+    """Append the records of CSV files to a table as the files arrive.
+
+    Both the source and the sink keep a log of the files they are done with, so a stop neither
+    skips nor repeats a file."""
+    prepare(spark)
+    reader = spark.readStream.schema(LANDING_SCHEMA).options(**CSV_RECORDS).option("pathGlobFilter", f"{PREFIX}*")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    records = reader.csv(folder).select(given_name(F.col("_metadata.file_name")).alias("file_name"), *LANDING_SCHEMA.names)
+    return _run(records.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint), available_now)
+
+
+def landing_csv_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of all delivered landing files, values as they came; empty fields are null."""
+    tag = source_tag(spark, source_dir)
+    inbox, table = zone_path(spark, "landing", "csv", tag), zone_path(spark, "raw", "landing_csv", tag)
+    place_files(read_table(spark, source_dir, "landing_csv_files"), inbox, "file_name", "content")
+    csv_record_stream(spark, inbox, table, zone_path(spark, "state", "landing_csv", tag, "checkpoint"))
+    return spark.read.schema(f"file_name string, {', '.join(f'{c} string' for c in LANDING_SCHEMA.names)}").parquet(table)
+
+
+# ---- system A change feed to a log of distinct changes ---------------------------------
+
+def change_log_stream(spark: SparkSession, folder: str, file_glob: str, schema, root: str, memory: str = "7 days",
+                      max_files: int | None = None) -> DataFrame:
+    """A log that holds every change of a feed once, though the feed redelivers.
+
+    A stream with a state store recognises redeliveries among the changes of the last ``memory``
+    and forgets older ones, so its state does not grow with the feed. What is older when it
+    arrives passes it by. A second stream sets those changes aside; they join the log unless it
+    has them. ``memory`` and restarts thus never alter the log."""
+    prepare(spark)
+    stream = _file_stream(spark, folder, file_glob, schema, max_files=max_files)
+    recent = stream.withWatermark("commit_ts", memory).dropDuplicatesWithinWatermark(["seq"])
+    _run(recent.writeStream.format("parquet").option("path", f"{root}/recent").option("checkpointLocation", f"{root}/checkpoint/recent"))
+    span, marks = F.expr(f"interval {memory}"), f"{root}/marks"
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.agg(F.max("commit_ts").cast("string")).first()[0]
+        if newest is not None:
+            C.store_mark(batch.sparkSession, marks, "newest", newest)
+            newest = C.read_mark(batch.sparkSession, marks, "newest")
+            late = batch.filter(F.col("commit_ts") <= F.lit(newest).cast("timestamp") - span)
+            write_partitioned(late.withColumn("batch_id", F.lit(batch_id)), f"{root}/aside", "batch_id")
+
+    _run(stream.writeStream.foreachBatch(set_aside).option("checkpointLocation", f"{root}/checkpoint/aside"))
+    log = spark.read.schema(schema).parquet(f"{root}/recent")
+    aside = read_if_there(spark, f"{root}/aside", schema)
+    return log if aside is None else log.unionByName(aside.dropDuplicates(["seq"]).join(log.select("seq"), "seq", "left_anti").select(*log.columns))
+
+
+def txn_a_change_log(spark: SparkSession, source_dir: str, memory: str = "7 days") -> DataFrame:
+    """System A's change feed with each change once."""
+    prepare(spark)
+    schema = read_table(spark, source_dir, "txn_changes").schema
+    root = zone_path(spark, "silver", "txn_a_change_log", source_tag(spark, source_dir))
+    return change_log_stream(spark, *stream_location(spark, source_dir, "txn_changes"), schema, root, memory)
+
+
 # ---- system A change feed to the current transaction table -----------------------------
 
 CHANGE_COLUMNS = ["seq", "op", *I.TXN_COLUMNS]
@@ -124,19 +193,17 @@ def change_stream(spark: SparkSession, changes_dir: str, file_glob: str, schema,
     """Apply a change feed to a keyed state table as it streams in.
 
     The state starts from the snapshot (older than any change) and keeps delete markers.
-    Each micro-batch drops redelivered changes (equal seq) and is merged by transaction_id
-    with the newest seq winning, so a late, older change never overwrites newer state and
+    Each micro-batch is merged by transaction_id with the newest seq winning, so a late, older change never overwrites newer state and
     a change delivered again, in the same or a later batch, changes nothing."""
     prepare(spark)
     columns = list(I.TXN_COLUMNS)
-    if read_if_there(spark, state_path) is None:  # start from the snapshot
-        C.merge_newest(spark, state_path, C.snapshot_as_changes(snapshot.select(*columns))
-                       .select(*CHANGE_COLUMNS), ["transaction_id"], ["seq"])
+    table = KeyedTable(spark, state_path, ["transaction_id"], ["seq"])
+    if table.read() is None:  # start from the snapshot
+        table.merge(C.snapshot_as_changes(snapshot.select(*columns)).select(*CHANGE_COLUMNS))
     stream = _file_stream(spark, changes_dir, file_glob, schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["seq"]).select(*CHANGE_COLUMNS)
-        C.merge_newest(batch.sparkSession, state_path, fresh, ["transaction_id"], ["seq"])
+        KeyedTable(batch.sparkSession, state_path, ["transaction_id"], ["seq"]).merge(batch.select(*CHANGE_COLUMNS))
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -156,7 +223,7 @@ def txn_a_change_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     schema = read_table(spark, source_dir, "txn_changes").schema
     change_stream(spark, *stream_location(spark, source_dir, "txn_changes"), schema, snapshot_latest(spark, source_dir),
                   state_path, checkpoint)
-    return C.current_rows(spark.read.parquet(state_path), list(I.TXN_COLUMNS))
+    return C.current_rows(KeyedTable(spark, state_path, ["transaction_id"], ["seq"]).read(), list(I.TXN_COLUMNS))
 
 
 # ---- hourly KPIs of the change feed ----------------------------------------------------

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from caudal.operators import changes as C
+from caudal.sources.keyed import KeyedTable
 from caudal.operators.summary import SUMMARY_COLUMNS, sort_summary
 from caudal.plans import ingest, landing, silver
 from caudal.streaming import jobs as streaming
@@ -40,17 +41,30 @@ def test_apply_changes_newest_seq_wins(spark):
     assert C.current_rows(replay, COLS).count() == 3
 
 
-def test_merge_newest_is_order_free_and_idempotent(spark, tmp_path, data_dir):
+def test_keyed_table_is_order_free_and_idempotent(spark, tmp_path, data_dir):
     crm = spark.read.parquet(f"{data_dir}/odd/crm_customers.parquet")
     parts = crm.randomSplit([0.3, 0.3, 0.4], seed=11)
     cols = crm.columns
     expected = sorted(map(str, C.newest_per_key(crm, ["customer_id"], ["updated_at"]).collect()))
     for order in ([0, 1, 2], [2, 0, 1, 2]):
-        path = str(tmp_path / f"state{len(order)}")
+        table = KeyedTable(spark, str(tmp_path / f"state{len(order)}"), ["customer_id"], ["updated_at"])
         for i in order:
-            C.merge_newest(spark, path, parts[i], ["customer_id"], ["updated_at"])
-        got = spark.read.parquet(path).select(*cols)
-        assert sorted(map(str, got.collect())) == expected
+            table.merge(parts[i])
+        assert sorted(map(str, table.read().select(*cols).collect())) == expected
+
+
+def test_keyed_table_writes_only_what_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], ["n"])
+    table.merge(spark.range(1000).select(F.col("id").alias("k"), F.lit(0).alias("n"), F.lit("a").alias("v")))
+    for n in range(1, 30):  # small batches, the last rows of which make up a new whole table
+        pairs = table.merge(spark.range(n, n + 10).select(F.col("id").alias("k"), F.lit(n).alias("n"), F.lit("b").alias("v")))
+        assert pairs.count() == 10 and pairs.filter("old is null").count() == 0
+    names = sorted(p.name for p in (tmp_path / "t").iterdir())
+    assert spark.read.parquet(str(tmp_path / "t" / names[1])).count() == 10
+    assert 1 < sum(n.endswith("all") for n in names) < 4
+    (tmp_path / "t" / names[-1] / "_SUCCESS").unlink()  # as if the last write had broken off
+    rows = {r.k: r.n for r in table.read().collect()}
+    assert len(rows) == 1000 and rows[28] == 28 and rows[38] == 0 and rows[0] == 0
 
 
 def test_incremental_windows_return_each_row_once(spark, fresh_lake, data_dir):
