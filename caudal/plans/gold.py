@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from caudal.operators import marts as M
 from caudal.operators import privacy as P
-from caudal.operators.integration import clean_segment
+from caudal.operators.integration import clean_customers, clean_segment
 from caudal.plans.silver import _t, build_silver_customers, build_silver_transactions, silver_columns
 from caudal.sources.lake import cut_lineage, zone_path
 from caudal.sources.sinks import create_namespace, quote_ident, save_table, table_count
+from caudal.sources.vault import TokenVault
 
 log = logging.getLogger(__name__)
 
@@ -196,3 +197,30 @@ def customer_secure_view(spark: SparkSession, source_dir: str) -> DataFrame:
         FROM {quote_ident(protected)} p JOIN {quote_ident(attributes)} g ON p.customer_id = g.customer_id
     """)
     return spark.table(view)
+
+
+PERSONAL = ("name", "email", "phone", "address")
+
+
+def customer_vault(spark: SparkSession) -> TokenVault:
+    return TokenVault(spark, zone_path(spark, "vault", "customers"))
+
+
+def customer_token_vault(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every personal value of the CRM with its lasting random token, since when it is known and
+    how many customers have it.
+
+    All customer versions are written with tokens in place of these values; only the vault, in
+    a zone of its own, leads back (:meth:`~caudal.sources.vault.TokenVault.resolve`)."""
+    crm = _t(spark, source_dir, "crm_customers")
+    versions = cut_lineage(clean_customers(crm))
+    values = versions.select("customer_id", "updated_at",
+                             F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in PERSONAL])))
+    known = values.filter("value is not null").groupBy("kind", "value").agg(F.min("updated_at").alias("first_seen"), F.count_distinct("customer_id").alias("customers"))
+    tokens = cut_lineage(customer_vault(spark).add(known).join(known, ["kind", "value"]))
+    tokenized = versions
+    for kind in PERSONAL:
+        own = tokens.filter(F.col("kind") == kind).select(F.col("value").alias(kind), F.col("token").alias(f"{kind}_token"))
+        tokenized = tokenized.join(own, kind, "left").drop(kind)
+    _written(tokenized, "gold", "tokenized_customers")
+    return tokens.select("kind", "value", "token", "first_seen", "customers")

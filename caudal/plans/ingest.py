@@ -4,6 +4,7 @@ change application and keyed upserts."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,18 @@ from caudal.functions.temporal import wall_clock_to_utc
 from caudal.operators import changes as C
 from caudal.operators import integration as I
 from caudal.operators.bronze import trim_text_columns, with_batch_columns
+from caudal.operators.documents import document_fields, field_changes
 from caudal.plans.silver import _t
 from caudal.session import prepare
 from caudal.sources.keyed import KeyedTable
-from caudal.sources.lake import feed_name, source_tag, zone_path
+from caudal.sources.lake import cut_lineage, feed_name, source_tag, zone_path
 from caudal.sources.raw import raw_ingest, store_batch
+from caudal.sources.sinks import write_partitioned
 from caudal.sources.tables import table_path
 from caudal.streaming.jobs import snapshot_latest
 
+log = logging.getLogger(__name__)
+
 CRM_SYSTEM = "CRM"
 
 
@@ -89,6 +94,20 @@ def all_sources_raw_landing(spark: SparkSession, source_dir: str, batch_id: str
     return store_batch(found, zone_path(spark, "audit", "deliveries"), batch_id)
 
 
+def document_drift(documents: DataFrame, name: str) -> DataFrame:
+    """JSON documents (``delivery``, ``text``) landed unchanged under ``name``, and every field of
+    each delivery with whether it is new or has changed its type. Later deliveries that bring
+    such fields raise an alert. A delivery that comes again takes its own place."""
+    spark = documents.sparkSession
+    path = zone_path(spark, "raw", "documents", name)
+    write_partitioned(documents.select("delivery", "text"), path, "delivery")
+    fields = cut_lineage(field_changes(document_fields(spark.read.schema("text string, delivery date").parquet(path))))
+    first = fields.agg(F.min("delivery")).first()[0]
+    for r in fields.filter((F.col("change") != "known") & (F.col("delivery") > F.lit(first))).orderBy("delivery", "path", "json_type").toLocalIterator():
+        log.warning("%s of %s: field %s is %s (%s)", name, r.delivery, r.path, r.change, r.json_type)
+    return fields.select("delivery", "path", "json_type", "documents", "change")
+
+
 def crm_bronze(spark: SparkSession, source_dir: str, batch_id: str = "crm-export",
                ingestion_date: str | None = None) -> DataFrame:
     """The CRM export with text trimmed and blanks as null, every row kept."""
