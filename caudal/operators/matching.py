@@ -10,7 +10,10 @@ a threshold-bounded Levenshtein distance. No qualifying pair is missed:
 * Long names: split the shorter string of a pair into k + 1 segments. k edits can touch
   at most k of them, so one segment appears unchanged in the other string, shifted by at
   most k positions. Each name is indexed by its segments and probed with the substrings
-  at the allowed offsets, a few dozen keys per name whatever its length.
+  at the allowed offsets, a few dozen keys per name whatever its length. Where many names
+  share a segment, such as a legal form at their end, the segment alone tells little. All
+  edits of a pair then lie in what is left of the names without it, so these rests must
+  share a segment in turn, and both segments together make the key.
 """
 
 from __future__ import annotations
@@ -18,9 +21,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caudal.sources.lake import cut_lineage
+
 # Names up to this many characters are blocked by deletion neighbourhoods (at most
 # 1 + L + L(L-1)/2 variants each); longer names by segments.
-SHORT_MAX = 48
+SHORT_MAX = 12
+# A segment that more names than this share needs a second one beside it.
+COMMON = 50
 
 
 def _one_deletion(s: Column) -> Column:
@@ -55,15 +62,15 @@ def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
     return start, seg_len
 
 
+def _key(name: Column, length: Column, part: int, start: Column, size: Column) -> Column:
+    """A segment of a name at ``start``, and the name without it."""
+    rest = F.concat(F.substring(name, F.lit(1), start), F.substring(name, start + size + 1, F.length(name)))
+    return F.struct(length.alias("len"), F.lit(part).alias("part"), F.substring(name, start + 1, size).alias("seg"), rest.alias("rest"))
+
+
 def _index_keys(name: Column, max_edits: int) -> Column:
-    parts = max_edits + 1
-    n = F.length(name)
-    keys = []
-    for i in range(parts):
-        start, seg_len = _segment(n, i, parts)
-        keys.append(F.struct(n.alias("len"), F.lit(i).alias("part"),
-                             F.substring(name, start + 1, seg_len).alias("seg")))
-    return F.array(*keys)
+    parts, n = max_edits + 1, F.length(name)
+    return F.array(*[_key(name, n, i, *_segment(n, i, parts)) for i in range(parts)])
 
 
 def _probe_keys(name: Column, max_edits: int) -> Column:
@@ -81,9 +88,7 @@ def _probe_keys(name: Column, max_edits: int) -> Column:
             shifts = F.filter(F.sequence(F.lit(-k), F.lit(k)),
                               lambda d: (F.abs(d) + F.abs(delta - d) <= k)
                               & (start + d >= 0) & (start + d + seg_len <= n))
-            per_part.append(F.transform(shifts, lambda d: F.struct(
-                length.alias("len"), F.lit(i).alias("part"),
-                F.substring(name, start + d + 1, seg_len).alias("seg"))))
+            per_part.append(F.transform(shifts, lambda d: _key(name, length, i, start + d, seg_len)))
         return F.flatten(F.array(*per_part))
 
     return F.array_distinct(F.flatten(F.transform(lengths, per_length)))
@@ -97,16 +102,27 @@ def _short_candidates(names: DataFrame, max_edits: int) -> DataFrame:
     return left.hint("merge").join(right, "variant").select("name_a", "name_b")
 
 
+KEY = ["len", "part", "seg"]
+
+
 def _long_candidates(names: DataFrame, max_edits: int) -> DataFrame:
     # A pair whose longer name exceeds SHORT_MAX: the shorter has at least
     # SHORT_MAX + 1 - max_edits characters and is the indexed side.
     indexed = (names.filter(F.length("name") > SHORT_MAX - max_edits)
-                    .select(F.col("name").alias("name_a"), F.explode(_index_keys(F.col("name"), max_edits)).alias("k"))
-                    .select("name_a", "k.*"))
+                    .select(F.col("name").alias("name_a"), F.inline(_index_keys(F.col("name"), max_edits))))
     probes = (names.filter(F.length("name") > SHORT_MAX)
-                   .select(F.col("name").alias("name_b"), F.explode(_probe_keys(F.col("name"), max_edits)).alias("k"))
-                   .select("name_b", "k.*"))
-    return indexed.hint("merge").join(probes, ["len", "part", "seg"]).select("name_a", "name_b")
+                   .select(F.col("name").alias("name_b"), F.inline(_probe_keys(F.col("name"), max_edits))))
+    common = cut_lineage(indexed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > COMMON).select(*KEY))
+
+    def with_second(side: DataFrame, name: str, keys) -> DataFrame:
+        shared = side.join(common, KEY, "left_semi")
+        second = F.transform(keys(F.col("rest"), max_edits), lambda s: F.struct(*[s[c].alias(f"{c}2") for c in KEY]))
+        return shared.select(name, *KEY, F.inline(F.array_distinct(second)))
+
+    few = indexed.join(common, KEY, "left_anti").drop("rest").hint("merge").join(probes.drop("rest"), KEY)
+    many = with_second(indexed, "name_a", _index_keys).hint("merge").join(
+        with_second(probes, "name_b", _probe_keys), [*KEY, *(f"{c}2" for c in KEY)])
+    return few.select("name_a", "name_b").unionByName(many.select("name_a", "name_b"))
 
 
 def similar_pairs(names: DataFrame, name_col: str, max_edits: int = 2) -> DataFrame:

@@ -10,11 +10,13 @@ writer at a time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.operators.joins import broadcast_if_small
+from caudal.operators.joins import BROADCAST_MAX_ROWS
 from caudal.sources.lake import cut_lineage
+from caudal.sources.tables import complete_folders
 
 WHOLE, CHANGES = "all", "changes"
 # The whole table is written anew when its changes are this share of it, or this many folders.
@@ -37,12 +39,7 @@ class KeyedTable:
 
     def _folders(self) -> list[str]:
         """Complete writes from the last whole table on."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path
-        files = path(self.path).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        if not files.exists(path(self.path)):
-            return []
-        names = sorted(f.getPath().getName() for f in files.listStatus(path(self.path)))
-        done = [n for n in names if n[0].isdigit() and files.exists(path(f"{self.path}/{n}/_SUCCESS"))]
+        done = sorted(complete_folders(self.spark, self.path))
         first = max((k for k, n in enumerate(done) if n.endswith(WHOLE)), default=len(done))
         return done[first:]
 
@@ -56,8 +53,10 @@ class KeyedTable:
             same = same & rows[key].eqNullSafe(other[f"_{key}"])
         return same
 
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows.select(*[F.col(k).alias(f"_{k}") for k in self.keys]))
+    def _keys_of(self, rows: DataFrame, most: int) -> DataFrame:
+        """The keys of ``rows``, of which there are ``most`` at most."""
+        keys = rows.select(*[F.col(k).alias(f"_{k}") for k in self.keys])
+        return F.broadcast(keys) if most <= BROADCAST_MAX_ROWS else keys
 
     def read(self) -> DataFrame | None:
         """The current table; None before the first write."""
@@ -68,25 +67,28 @@ class KeyedTable:
         if len(folders) == 1:
             return whole
         later = self.spark.read.schema(whole.schema).parquet(*[f"{self.path}/{f}" for f in folders[1:]])
+        changed = self._keys_of(later, later.count()).distinct()
         later = newest_per_key(later, self.keys, self.order)
-        changed = self._keys_of(later)
         return whole.join(changed, self._same_key(whole, changed), "left_anti").unionByName(later)
 
     def compare(self, batch: DataFrame) -> DataFrame:
         """What a batch would change: structs ``new`` and ``old``, the latter null for a new key.
 
         Rows that are not newer than the stored ones change nothing."""
-        fresh = cut_lineage(newest_per_key(batch, self.keys, self.order))
-        current = self.read()
+        fresh, current = newest_per_key(batch, self.keys, self.order), self.read()
         if current is None:
+            fresh = cut_lineage(fresh)
             return fresh.select(F.struct("*").alias("new"), F.lit(None).cast(fresh.select(F.struct("*")).schema[0].dataType).alias("old"))
-        fresh = fresh.select(*current.columns)
-        keys = self._keys_of(fresh)
-        held = current.join(keys, self._same_key(current, keys), "left_semi")
-        held = held.select(*[F.col(k).alias(f"_{k}") for k in self.keys], F.struct("*").alias("old"))
-        newer = F.col("old").isNull() | (F.struct(*self.order) > F.struct(*[F.col(f"old.{c}") for c in self.order]))
-        return cut_lineage(fresh.join(held, self._same_key(fresh, held), "left").filter(newer)
-                                .select(F.struct(*[fresh[c] for c in fresh.columns]).alias("new"), "old"))
+        fresh = fresh.select(*current.columns).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            keys = self._keys_of(fresh, fresh.count())
+            held = current.join(keys, self._same_key(current, keys), "left_semi")
+            held = held.select(*[F.col(k).alias(f"_{k}") for k in self.keys], F.struct("*").alias("old"))
+            newer = F.col("old").isNull() | (F.struct(*self.order) > F.struct(*[F.col(f"old.{c}") for c in self.order]))
+            return cut_lineage(fresh.join(held, self._same_key(fresh, held), "left").filter(newer)
+                                    .select(F.struct(*[fresh[c] for c in fresh.columns]).alias("new"), "old"))
+        finally:
+            fresh.unpersist()
 
     def add(self, pairs: DataFrame) -> None:
         """Store the ``new`` rows of :meth:`compare`."""

@@ -33,3 +33,13 @@ def stream_location(spark: SparkSession, source_dir: str, name: str) -> tuple[st
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders below ``path`` whose write was completed, the first completed first."""
+    at = spark._jvm.org.apache.hadoop.fs.Path
+    files = at(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(at(path)):
+        return []
+    marks = [at(f"{path}/{f.getPath().getName()}/_SUCCESS") for f in files.listStatus(at(path))]
+    return [name for _, name in sorted((files.getFileStatus(m).getModificationTime(), m.getParent().getName()) for m in marks if files.exists(m))]

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.sources.tables import complete_folders
+
 SCHEMA = "kind string, value string, token string"
 TOKEN_BYTES = 16
 
@@ -31,19 +33,9 @@ class TokenVault:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _folders(self) -> list[str]:
-        """Complete folders, the first completed first."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path
-        files = path(self.path).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        if not files.exists(path(self.path)):
-            return []
-        marks = [path(f"{self.path}/{f.getPath().getName()}/_SUCCESS") for f in files.listStatus(path(self.path))]
-        done = [(files.getFileStatus(m).getModificationTime(), m.getParent().getName()) for m in marks if files.exists(m)]
-        return [name for _, name in sorted(done)]
-
     def read(self) -> DataFrame:
         """``kind``, ``value`` and ``token`` of every value."""
-        folders = self._folders()
+        folders = complete_folders(self.spark, self.path)
         if not folders:
             return self.spark.createDataFrame([], SCHEMA)
         rows = self.spark.read.schema(SCHEMA).parquet(*[f"{self.path}/{f}" for f in folders])

@@ -19,7 +19,7 @@ from caudal.sources.keyed import KeyedTable
 from caudal.sources.landing import LANDING_SCHEMA
 from caudal.sources.lake import source_tag, zone_path
 from caudal.sources.sinks import write_partitioned
-from caudal.sources.tables import read_if_there, read_table, stream_location
+from caudal.sources.tables import complete_folders, read_if_there, read_table, stream_location
 
 
 def _file_stream(spark: SparkSession, folder: str, file_glob: str, schema, fmt: str = "parquet",
@@ -42,37 +42,21 @@ def _run(writer, available_now: bool = True):
 
 # ---- landing files to the daily summary ------------------------------------------------
 
-# Stored partial results; with a schema, a part without any row can be read too.
-GROUP = "name string, created_date date"
-COUNTS = f"{GROUP}, total_records long, ids_nulls long, company_id_invalids long, created_at_invalids long, month date, batch_id long"
-COMPANIES = f"{GROUP}, company_id_clean string, month date, batch_id long"
-
-
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.trunc("created_date", "month"))
-
-
-def summary_of_touched_months(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    """The daily summary of all months in which a batch has rows, from the stored partial
-    counts and distinct company keys of every batch. Rows without a date are a month too."""
-    counts = spark.read.schema(COUNTS).parquet(f"{state_dir}/counts")
-    months = [r[0] for r in counts.filter(F.col("batch_id") == batch_id).select("month").distinct().collect()]
-    touched = F.col("month").isin([m for m in months if m is not None])
-    if None in months:
-        touched = F.col("month").isNull() | touched
-    counts = counts.filter(touched).drop("month", "batch_id")
-    companies = spark.read.schema(COMPANIES).parquet(f"{state_dir}/companies").filter(touched).drop("month", "batch_id")
-    zero = F.lit(0).cast("long")
-    unioned = counts.withColumn("company_id_clean", F.lit(None).cast("string")).unionByName(
-        companies.withColumns({"total_records": zero, "ids_nulls": zero, "company_id_invalids": zero,
-                               "created_at_invalids": zero}))
-    summary = (unioned.groupBy("name", "created_date")
-                      .agg(F.sum("total_records").alias("total_records"),
-                           F.sum("ids_nulls").alias("ids_nulls"),
-                           F.count_distinct("company_id_clean").alias("companies_distinct"),
-                           F.sum("company_id_invalids").alias("company_id_invalids"),
-                           F.sum("created_at_invalids").alias("created_at_invalids")))
-    return summary.select(*SUMMARY_COLUMNS)
+# Partial results: counts per name, day and company key.
+FIGURES = {"total_records": "true", "ids_nulls": "id_is_null", "company_id_invalids": "company_id_is_invalid",
+           "created_at_invalids": "created_at_is_invalid"}
+PARTIAL = "name string, created_date date, company_id_clean string, " + ", ".join(f"{c} long" for c in FIGURES)
+# Batches whose partial results are merged into one.
+MERGED_AT_ONCE = 20
+
+
+def stored_partials(spark: SparkSession, state_dir: str) -> tuple[DataFrame, int]:
+    """Partial results of all batches, and how many batches are not merged yet."""
+    merged = [int(n) for n in complete_folders(spark, f"{state_dir}/merged")]
+    last = max(merged, default=-1)
+    single = [n for n in map(int, complete_folders(spark, f"{state_dir}/batches")) if n > last]
+    paths = [f"{state_dir}/merged/{last}"] * bool(merged) + [f"{state_dir}/batches/{n}" for n in single]
+    return spark.read.schema(PARTIAL).parquet(*paths), len(single)
 
 
 def landing_summary_stream(spark: SparkSession, landing_dir: str, file_glob: str, state_dir: str,
@@ -80,27 +64,33 @@ def landing_summary_stream(spark: SparkSession, landing_dir: str, file_glob: str
                            available_now: bool = True):
     """Keep the daily summary current as landing files arrive.
 
-    Each micro-batch stores its partial counts per (name, day) and its distinct
-    (name, day, company) keys under its batch id. A retried batch rewrites its own
-    partition, so nothing is counted twice; counts add up across batches and distinct
-    companies are counted over the union of keys, so the result is exact. Only the months
-    that a batch touches are summed up and written again."""
+    Each micro-batch stores its counts per name, day and company under its batch id, so a
+    retried batch replaces its own and nothing is counted twice. Now and then the results of
+    all batches are merged into one. Only the months that a batch touches are summed up and
+    written again."""
     prepare(spark)
     stream = _file_stream(spark, landing_dir, file_glob, LANDING_SCHEMA, fmt, max_files)
+    month = F.trunc("created_date", "month")
+
+    def replace(rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_landing(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        counts = (clean.groupBy(F.col("name_clean").alias("name"), "created_date", "batch_id")
-                       .agg(F.count(F.lit(1)).alias("total_records"),
-                            F.count_if("id_is_null").alias("ids_nulls"),
-                            F.count_if("company_id_is_invalid").alias("company_id_invalids"),
-                            F.count_if("created_at_is_invalid").alias("created_at_invalids")))
-        companies = (clean.filter(F.col("company_id_clean").isNotNull())
-                          .select(F.col("name_clean").alias("name"), "created_date", "company_id_clean", "batch_id")
-                          .distinct())
-        write_partitioned(_with_month(counts), f"{state_dir}/counts", "month", "batch_id")
-        write_partitioned(_with_month(companies), f"{state_dir}/companies", "month", "batch_id")
-        write_partitioned(_with_month(summary_of_touched_months(batch.sparkSession, state_dir, batch_id)), summary_path, "month")
+        session, key = batch.sparkSession, ["name", "created_date", "company_id_clean"]
+        clean = clean_landing(batch).groupBy(F.col("name_clean").alias("name"), "created_date", "company_id_clean")
+        replace(clean.agg(*[F.count_if(F.expr(told)).alias(name) for name, told in FIGURES.items()]), f"{state_dir}/batches/{batch_id}")
+        partials, single = stored_partials(session, state_dir)
+        if single > MERGED_AT_ONCE:
+            replace(partials.groupBy(*key).agg(*[F.sum(c).alias(c) for c in FIGURES]), f"{state_dir}/merged/{batch_id}")
+            partials, _ = stored_partials(session, state_dir)
+        new = session.read.schema(PARTIAL).parquet(f"{state_dir}/batches/{batch_id}")
+        months = [r[0] for r in new.select(month).distinct().collect()]
+        touched = month.isin([m for m in months if m is not None])
+        if None in months:  # rows without a date are a month too
+            touched = month.isNull() | touched
+        summary = partials.filter(touched).groupBy("name", "created_date").agg(
+            *[F.sum(c).alias(c) for c in FIGURES], F.count_distinct("company_id_clean").alias("companies_distinct"))
+        write_partitioned(summary.select(*SUMMARY_COLUMNS, month.alias("month")), summary_path, "month")
 
     writer = (stream.writeStream.foreachBatch(process)
                     .option("checkpointLocation", f"{state_dir}/checkpoint"))

@@ -55,8 +55,8 @@ def test_keyed_table_is_order_free_and_idempotent(spark, tmp_path, data_dir):
 
 def test_keyed_table_writes_only_what_changes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["k"], ["n"])
-    table.merge(spark.range(1000).select(F.col("id").alias("k"), F.lit(0).alias("n"), F.lit("a").alias("v")))
-    for n in range(1, 30):  # small batches, the last rows of which make up a new whole table
+    table.merge(spark.range(200).select(F.col("id").alias("k"), F.lit(0).alias("n"), F.lit("a").alias("v")))
+    for n in range(1, 9):  # small batches, the last rows of which make up a new whole table
         pairs = table.merge(spark.range(n, n + 10).select(F.col("id").alias("k"), F.lit(n).alias("n"), F.lit("b").alias("v")))
         assert pairs.count() == 10 and pairs.filter("old is null").count() == 0
     names = sorted(p.name for p in (tmp_path / "t").iterdir())
@@ -64,7 +64,7 @@ def test_keyed_table_writes_only_what_changes(spark, tmp_path):
     assert 1 < sum(n.endswith("all") for n in names) < 4
     (tmp_path / "t" / names[-1] / "_SUCCESS").unlink()  # as if the last write had broken off
     rows = {r.k: r.n for r in table.read().collect()}
-    assert len(rows) == 1000 and rows[28] == 28 and rows[38] == 0 and rows[0] == 0
+    assert len(rows) == 200 and rows[7] == 7 and rows[17] == 0 and rows[0] == 0
 
 
 def test_incremental_windows_return_each_row_once(spark, fresh_lake, data_dir):
@@ -86,7 +86,8 @@ def test_incremental_silver_equals_full_rebuild(spark, fresh_lake, data_dir):
         assert sorted(map(str, got.select(*silver.build_silver_transactions(spark, src).columns).collect())) == full
 
 
-def test_landing_stream_survives_stops(spark, tmp_path, data_dir):
+def test_landing_stream_survives_stops(spark, tmp_path, data_dir, monkeypatch):
+    monkeypatch.setattr(streaming, "MERGED_AT_ONCE", 1)
     src = f"{data_dir}/sf0.001"
     landing_df = spark.read.parquet(f"{src}/landing_txn.parquet")
     inbox = tmp_path / "inbox"

@@ -4,11 +4,13 @@ import random
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from caudal.operators import quality as Q
 from caudal.operators import stats
+from caudal.operators import matching
 from caudal.operators.matching import similar_pairs
 from caudal.plans import quality
 
@@ -86,11 +88,14 @@ def _levenshtein(a, b):
     return prev[-1]
 
 
-def test_similar_pairs_match_brute_force(spark):
+@pytest.mark.parametrize("common", [2, 50])
+def test_similar_pairs_match_brute_force(spark, monkeypatch, common):
+    """Names of all lengths, many with the same ending, compared with every pair."""
+    monkeypatch.setattr(matching, "COMMON", common)
     rnd = random.Random(5)
     alphabet = "ABCÑÉ .,"
-    base = ["".join(rnd.choice(alphabet) for _ in range(rnd.choice([1, 2, 5, 20, 47, 49, 60, 120])))
-            for _ in range(40)]
+    base = ["".join(rnd.choice(alphabet) for _ in range(rnd.choice([1, 2, 5, 11, 12, 13, 14, 20, 60, 120])))
+            + rnd.choice(["", " SA DE CV"]) for _ in range(50)]
     names = set(base)
     for b in base:  # near copies: one or two edits, some across the short/long boundary
         s = list(b)
