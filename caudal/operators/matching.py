@@ -130,7 +130,7 @@ def similar_pairs(names: DataFrame, name_col: str, max_edits: int = 2) -> DataFr
 
     ``names`` must hold distinct, non-null names. Returns name_a < name_b (code-point
     order) and their edit distance."""
-    base = names.select(F.col(name_col).alias("name"))
+    base = cut_lineage(names.select(F.col(name_col).alias("name")))  # read by several joins
     candidates = _short_candidates(base, max_edits).unionByName(_long_candidates(base, max_edits))
     pairs = (candidates.filter(F.col("name_a") != F.col("name_b"))
                        .select(F.least("name_a", "name_b").alias("name_a"),
