@@ -8,6 +8,7 @@ evaluated in one pass inside whole-stage code generation.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -262,3 +263,18 @@ def run_metrics(df: DataFrame, batch_id: str, ingestion_date: str,
         F.lit(batch_id).alias("batch_id"), F.lit(ingestion_date).cast("date").alias("ingestion_date"),
         F.col("rows_read"), (F.col("rows_read") - F.col("rows_rejected")).alias("rows_processed"),
         F.col("rows_rejected"), F.lit("Success").alias("status"))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Per column its position (from 1), the rows of the table, those where it is not null, and
+    its distinct values.
+
+    Every column is a branch that reads nothing else, and equal values are counted together
+    before they are shuffled; counting all columns at once would copy each row per column."""
+    value = F.col("value")
+    branches = [df.select(F.col(f"`{name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+                  .agg(F.sum("n").alias("rows"), F.sum(F.when(value.isNotNull(), F.col("n"))).alias("filled"), F.count("value").alias("distinct_values"))
+                  .select(F.lit(name).alias("column_name"), F.lit(place).alias("position"), F.coalesce("rows", F.lit(0)).cast("long").alias("table_rows"),
+                          F.coalesce("filled", F.lit(0)).cast("long").alias("filled_rows"), "distinct_values")
+                for place, name in enumerate(df.columns, 1)]
+    return reduce(DataFrame.unionByName, branches)

@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.operators import churn as CH
+from caudal.operators import customers as CU
 from caudal.operators import features as FT
 from caudal.operators import graph as G
 from caudal.operators import history as H
 from caudal.operators import integration as I
-from caudal.operators.integration import clean_email, clean_phone
+from caudal.operators.integration import clean_customers, clean_email, clean_phone
 from caudal.plans.silver import _t, build_silver_transactions, silver_columns, tagged_transactions
 from caudal.sources.lake import cut_lineage, source_tag, zone_path
 
@@ -29,19 +32,47 @@ def customer_features(spark: SparkSession, source_dir: str, as_of: str = FT.DEFA
 
 # First days of the quarters that a training set looks back from.
 CUTOFFS = [dt.datetime(y, m, 1) for y in (2024, 2025) for m in (1, 4, 7, 10)][1:]
+# A customer without a transaction for this long has stopped.
+CHURN_DAYS = 90
 
 
-def churn_training_set(spark: SparkSession, source_dir: str, cutoffs: list[dt.datetime] | None = None) -> DataFrame:
-    """Customer features as they were known at each cutoff (UTC), labelled with whether the
-    customer stopped transacting afterwards; written for model builders."""
+def _churn_examples(spark: SparkSession, source_dir: str, cutoffs: list[dt.datetime]) -> DataFrame:
     versions = H.with_end(I.distinct_versions(tagged_transactions(spark, source_dir)), ["source_system", "transaction_id"], "updated_at", "replaced_at")
     silver = I.silver_from_latest(versions, *(_t(spark, source_dir, t) for t in ("code_map", "customer_xref", "fx_rates")),
                                   keep=("updated_at", "replaced_at"))
+    return H.churn_examples(silver, cutoffs, CHURN_DAYS)
+
+
+def churn_training_set(spark: SparkSession, source_dir: str, cutoffs: list[dt.datetime] | None = None) -> DataFrame:
+    """Customer features as they were known at each cutoff (UTC), labelled with whether the
+    customer stopped transacting afterwards; written for model builders."""
     path = zone_path(spark, "gold", "churn_training_set", source_tag(spark, source_dir))
-    H.churn_examples(silver, cutoffs or CUTOFFS).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cutoff").parquet(path)
+    (_churn_examples(spark, source_dir, cutoffs or CUTOFFS).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy("cutoff").parquet(path))
     return spark.read.parquet(path).select("cutoff", *H.FEATURES)
 
 
+def churn_scores(spark: SparkSession, source_dir: str, as_of: dt.datetime = CUTOFFS[-1]) -> DataFrame:
+    """The probability, for every customer active before ``as_of`` (UTC), that no transaction
+    follows in the 90 days after it.
+
+    Learned only from cutoffs whose 90 days had passed by then. The fitted model is stored for
+    later scoring, and the scores are written with their ``as_of``; another run for the same
+    moment replaces them."""
+    past = [c for c in CUTOFFS if c + dt.timedelta(days=CHURN_DAYS) <= as_of]
+    examples = cut_lineage(_churn_examples(spark, source_dir, [*past, as_of]))
+    now = F.col("cutoff") == F.lit(as_of.date())
+    model = CH.fit_churn(examples.filter(~now))
+    root = zone_path(spark, "gold", "churn", source_tag(spark, source_dir), f"as_of={as_of:%Y-%m-%dT%H%M%S}")
+    if model is not None:
+        model.write().overwrite().save(f"{root}/model")
+        # As stored, it holds the weights alone, without the training rows.
+        model = LogisticRegressionModel.load(f"{root}/model")
+    scores = CH.churn_probabilities(model, examples.filter(now)).withColumn("as_of", F.lit(as_of.isoformat(" ")).cast("timestamp"))
+    scores.write.mode("overwrite").parquet(f"{root}/scores")
+    return spark.read.parquet(f"{root}/scores").drop("as_of")
+
+
 def customer_clusters(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Customers grouped by behaviour; the fitted model, its k, the cluster means and the
     feature standardization are stored next to the assignments."""
@@ -106,3 +137,12 @@ def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFr
               .select("customer_id", F.coalesce("component", "customer_id").alias("component_id")))
     sizes = out.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return out.join(sizes, "component_id").select("customer_id", "component_id", "component_size")
+
+
+def customer_master_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One master record per person, merged from all CRM customers that share an email or phone,
+    written for the systems that follow."""
+    path = zone_path(spark, "gold", "customer_master_records")
+    CU.master_records(clean_customers(_t(spark, source_dir, "crm_customers")), customer_identity_components(spark, source_dir),
+                      _t(spark, source_dir, "customer_xref")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -4,14 +4,19 @@ privacy-protected customer views."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from caudal.operators import customers as CU
 from caudal.operators import marts as M
 from caudal.operators import privacy as P
 from caudal.operators.integration import clean_customers, clean_segment
+from caudal.operators.quality import column_profile
+from caudal.operators.unusual import unusual_transactions as find_unusual
 from caudal.plans.silver import _t, build_silver_customers, build_silver_transactions, silver_columns
 from caudal.sources.lake import cut_lineage, zone_path
 from caudal.sources.sinks import create_namespace, quote_ident, save_table, table_count
@@ -90,6 +95,21 @@ def segment_volume_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.segment_volume(build_silver_transactions(spark, source_dir), versions)
 
 
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per global customer with profile and activity, as the SQL table
+    ``gold.customer_360``."""
+    create_namespace(spark, GOLD_NAMESPACE)
+    found = CU.customer_overview(_t(spark, source_dir, "customer_xref"), M.dim_customer(build_silver_customers(spark, source_dir)),
+                                 build_silver_transactions(spark, source_dir))
+    return spark.table(save_table(found, f"{GOLD_NAMESPACE}.customer_360", zone_path(spark, "gold", "customer_360")))
+
+
+def unusual_transactions(spark: SparkSession, source_dir: str, factor: float = 20, least: int = 5) -> DataFrame:
+    """Approved transactions above ``factor`` times the customer's median of the three months
+    before, for operations to review."""
+    return find_unusual(build_silver_transactions(spark, source_dir), factor, least)
+
+
 def mart_reconciliation(spark: SparkSession, source_dir: str, fail_on_mismatch: bool = False,
                         silver: DataFrame | None = None, kpis: DataFrame | None = None) -> DataFrame:
     """Daily mart totals compared with Silver; a mismatch raises an alert. Stored tables may be
@@ -143,6 +163,31 @@ def publish_gold_tables(spark: SparkSession, source_dir: str, silver: DataFrame
 WAREHOUSE_URL_CONF = "spark.caudal.warehouse.jdbcUrl"
 
 
+class WarehouseMismatch(RuntimeError):
+    """A loaded table is not what SQL users rely on."""
+
+
+def _load_warehouse(spark: SparkSession, source_dir: str, namespace: str) -> dict[str, tuple[int, DataFrame]]:
+    """Per loaded table the number of rows sent, counted while they are written, and the table
+    as read back."""
+    url = spark.conf.get(WAREHOUSE_URL_CONF, None)
+    if not url:
+        create_namespace(spark, namespace)
+    loaded = {}
+    for name, df in gold_tables(spark, source_dir).items():
+        if name == "daily_kpis":
+            continue
+        seen = Observation()
+        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if url:
+            observed.write.mode("overwrite").jdbc(url, f"{namespace}_{name}")
+            table = spark.read.jdbc(url, f"{namespace}_{name}")
+        else:
+            table = spark.table(save_table(observed, f"{namespace}.{name}", zone_path(spark, "warehouse", name)))
+        loaded[name] = (seen.get["rows"], table)
+    return loaded
+
+
 def warehouse_load(spark: SparkSession, source_dir: str, namespace: str = "warehouse") -> DataFrame:
     """Load the Gold fact and dimension tables into the warehouse for SQL users.
 
@@ -151,22 +196,51 @@ def warehouse_load(spark: SparkSession, source_dir: str, namespace: str = "wareh
     otherwise they are saved under the lake's ``warehouse`` zone and registered as
     tables of the session catalog, replacing earlier loads. Returns the loaded row count
     of each table."""
-    tables = {k: v for k, v in gold_tables(spark, source_dir).items() if k != "daily_kpis"}
-    url = spark.conf.get(WAREHOUSE_URL_CONF, None)
-    counts = []
-    if url:
-        for name, df in tables.items():
-            df.write.mode("overwrite").jdbc(url, f"{namespace}_{name}")
-            counts.append((name, spark.read.jdbc(url, f"{namespace}_{name}").count()))
-    else:
-        create_namespace(spark, namespace)
-        for name, df in tables.items():
-            table = f"{namespace}.{name}"
-            save_table(df, table, zone_path(spark, "warehouse", name))
-            counts.append((name, table_count(spark, table)))
+    counts = [(name, table.count()) for name, (_, table) in _load_warehouse(spark, source_dir, namespace).items()]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+# What SQL users may rely on: columns with their types, in order, and the key of each table.
+WAREHOUSE_TABLES = {
+    "fact_transactions": ("global_transaction_id STRING, source_system STRING, source_transaction_id STRING, date_key INT, global_customer_id BIGINT, "
+                          "product_id STRING, channel STRING, status STRING, is_approved BOOLEAN, amount_mxn DECIMAL(18,2)",
+                          ["source_system", "source_transaction_id"]),
+    "dim_customer": ("global_customer_id BIGINT, customer_segment STRING, customer_status STRING, gender STRING, age_band STRING, zone STRING, "
+                     "email_domain STRING, customer_since DATE", ["global_customer_id"]),
+    "dim_product": ("product_id STRING, source_systems ARRAY<STRING>, source_product_ids ARRAY<STRING>", ["product_id"]),
+}
+
+
+def check_table(name: str, table: DataFrame, columns: str, key: list[str], rows: int) -> DataFrame:
+    """Fill and variety of every column of ``table``; raises :class:`WarehouseMismatch` when
+    columns, types, key or number of rows are not as promised."""
+    def shape(schema: StructType) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString().upper()) for f in schema]
+
+    promised = shape(StructType.fromDDL(columns))
+    if shape(table.schema) != promised:
+        raise WarehouseMismatch(f"{name}: columns are {shape(table.schema)}, promised are {promised}")
+    found = cut_lineage(column_profile(table))
+    stored = found.first()["table_rows"]
+    if stored != rows:
+        raise WarehouseMismatch(f"{name}: {rows} rows loaded, {stored} stored")
+    if not found.filter(F.col("column_name").isin(key) & (F.col("filled_rows") < F.col("table_rows"))).isEmpty():
+        raise WarehouseMismatch(f"{name}: null in key {key}")
+    if not table.groupBy(*key).count().filter("count > 1").isEmpty():
+        raise WarehouseMismatch(f"{name}: repeated key {key}")
+    types = F.create_map(*[F.lit(part) for column in promised for part in column])
+    return found.select(F.lit(name).alias("table_name"), "column_name", "position", types[F.col("column_name")].alias("column_type"),
+                        F.col("column_name").isin(key).alias("key_part"), "table_rows", "filled_rows", "distinct_values")
+
+
+def warehouse_load_contract(spark: SparkSession, source_dir: str, namespace: str = "warehouse") -> DataFrame:
+    """Load the warehouse, read it back and report every column that SQL users rely on. The load
+    fails when a table departs from :data:`WAREHOUSE_TABLES` or lacks rows."""
+    loaded = _load_warehouse(spark, source_dir, namespace)
+    return reduce(DataFrame.unionByName, [check_table(name, loaded[name][1], columns, key, loaded[name][0])
+                                          for name, (columns, key) in WAREHOUSE_TABLES.items()])
+
+
 # ---- privacy -------------------------------------------------------------------------
 
 def protected_customers(spark: SparkSession, source_dir: str) -> DataFrame:

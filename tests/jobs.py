@@ -37,6 +37,8 @@ WITH_SQL = {
     "graph_vertices": analytics.graph_vertices,
     "graph_edges": analytics.graph_edges,
     "shared_product_network": analytics.shared_product_network,
+    "customer_360": gold.customer_360,
+    "unusual_transactions": gold.unusual_transactions,
     "product_co_purchase": analytics.product_co_purchase,
     "customer_features": analytics.customer_features,
     "landing_rule_failures": quality.landing_rule_failures,
