@@ -8,12 +8,13 @@ cluster. Only the k cluster means (k by 5 numbers) travel to the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caudal.sources.lake import cut_lineage
+
 APPROVED = "APPROVED"
 DIGITAL_CHANNELS = ("ONLINE", "MOBILE")
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
@@ -79,9 +80,8 @@ def lloyd(points: DataFrame, centers: list[list[float]], max_iter: int = 200,
     """Lloyd iterations until the cluster means stop moving. An empty cluster is reseeded
     with the point farthest from its own centre, so all k labels stay in use."""
     k = len(centers)
-    assigned = None
     for _ in range(max_iter):
-        assigned = _assign(points, centers).persist(StorageLevel.MEMORY_AND_DISK)
+        assigned = _assign(points, centers)
         means = {r["cluster"]: [r[n] for n in FEATURE_NAMES]
                  for r in assigned.groupBy("cluster").agg(*[F.avg(n).alias(n) for n in FEATURE_NAMES]).collect()}
         new = []
@@ -94,7 +94,6 @@ def lloyd(points: DataFrame, centers: list[list[float]], max_iter: int = 200,
         moved = max(abs(a - b) for c_old, c_new in zip(centers, new) for a, b in zip(c_old, c_new))
         if moved <= tol and len(means) == k:
             return assigned, new
-        assigned.unpersist()
         centers = new
     raise RuntimeError(f"cluster means still move after {max_iter} rounds")
 
@@ -103,8 +102,9 @@ def cluster_customers(features: DataFrame, k: int = 5, seed: int = 7):
     """Cluster customers with at least one approved transaction.
 
     Returns (assignments, centers, standardization stats, effective k)."""
-    scaled, stats = standardize(features)
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every iteration reads the features again: from storage, in as many tasks as their own size
+    # asks for, and not through the plan over all transactions.
+    scaled, stats = standardize(cut_lineage(features))
     n = scaled.count()
     k = max(1, min(k, n))
     vectors = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features").transform(scaled)

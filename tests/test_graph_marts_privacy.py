@@ -128,6 +128,21 @@ def test_clusters_are_stable_assignments(spark, data_dir):
         assert d[j] <= min(d.values()) * (1 + 1e-6) + 1e-9
 
 
+def test_clustering_computes_the_features_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, i % 50, i % 7 + 1, Decimal(i * i % 90), i % 3, i % 4 / 4) for i in range(200)]
+    kinds = ("global_customer_id long, recency_days int, frequency long, monetary_mxn decimal(38,2), "
+             "products_distinct long, digital_share double")
+    assigned, *_ = FT.cluster_customers(spark.createDataFrame(rows, kinds).mapInArrow(counted, kinds), 4)
+    assert assigned.count() == read.value == 200
+
+
 def test_planted_clusters_are_recovered(spark):
     rnd = random.Random(4)
     rows = []
