@@ -52,7 +52,8 @@ def with_occurrence(df: DataFrame, cols=LANDING_COLUMNS, fp_col: str = "_fp",
     and then written out again as often as they occurred, so the result does not depend on
     the order in which rows are read, and a row with very many copies keeps no task busy
     alone."""
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Grouped as one value, the rows are shuffled once for both branches below.
+    counted = df.groupBy(F.struct(*cols).alias("_row")).agg(F.count(F.lit(1)).alias("_n")).select("_row.*", "_n")
     few = counted.filter(F.col("_n") <= COPIES_AT_ONCE).withColumn("_from", F.lit(1).cast("long"))
     starts = F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(COPIES_AT_ONCE).cast("long"))
     many = counted.filter(F.col("_n") > COPIES_AT_ONCE).withColumn("_from", F.explode(starts)).repartition(*cols, "_from")
@@ -151,10 +152,11 @@ def rule_failures(df: DataFrame, cols=LANDING_COLUMNS) -> DataFrame:
     """One row per rule: rows failing it, input rows and the failing share.
 
     Surplus copies are counted as input rows minus distinct rows, so no row-level
-    numbering is needed for the counts."""
+    numbering is needed for the counts. Rows are told apart by their fingerprints, which are
+    much shorter to shuffle."""
     preds = rule_predicates()
     counts = df.agg(F.count(F.lit(1)).alias("total_rows"),
-                    F.count_distinct(F.struct(*cols)).alias("_distinct"),
+                    F.count_distinct(F.unhex(row_fingerprint(list(cols)))).alias("_distinct"),
                     *[F.count_if(p).alias(r) for r, p in preds.items()])
     counts = counts.withColumn("duplicate_row", F.col("total_rows") - F.col("_distinct"))
     return _rule_rows(counts, RULES).select("rule", "failed_rows", "total_rows", "failed_share")

@@ -16,7 +16,7 @@ from caudal.operators.matching import similar_pairs
 from caudal.plans.landing import landing_path, load_landing
 from caudal.session import prepare
 from caudal.sources.landing import read_landing
-from caudal.sources.lake import zone_path
+from caudal.sources.lake import cut_lineage, zone_path
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +99,8 @@ def landing_quality_gate(spark: SparkSession, source_dir: str, max_share=0.05,
     """Each rule's failing share against its limit, and whether the batch may proceed.
 
     A failed gate is logged as an alert; with ``fail_on_breach`` it stops the run."""
-    gate = Q.quality_gate(Q.rule_failures(load_landing(spark, source_dir)), max_share)
+    # A row per rule, read for the alert and again by the caller: the batch is judged once.
+    gate = cut_lineage(Q.quality_gate(Q.rule_failures(load_landing(spark, source_dir)), max_share))
     breached = [r["rule"] for r in gate.filter(~F.col("passed")).select("rule").collect()]
     if breached:
         message = "landing quality gate failed for rule(s): " + ", ".join(sorted(breached))

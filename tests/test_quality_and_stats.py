@@ -26,6 +26,24 @@ def test_surrogate_keys_unique_and_partitioning_free(spark, data_dir):
     assert keys.filter(F.col("id").isNull()).count() == df.filter(F.col("id").isNull()).count()
 
 
+def test_copies_are_counted_in_one_pass_over_the_rows(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("u", "Copy Co", str(k % 30), None, "paid", None, None) for k in range(90)], SCHEMA)
+    assert len(Q.with_occurrence(rows.mapInArrow(counted, SCHEMA).toDF(*rows.columns)).collect()) == 90
+    assert read.value == 90
+
+
+def test_the_gate_is_judged_once(spark, data_dir):
+    gate = quality.landing_quality_gate(spark, f"{data_dir}/sf0.001")
+    assert gate.count() == len(Q.RULES) and not gate.inputFiles()
+
+
 def test_occurrences_of_a_hot_copy_group(spark, monkeypatch):
     monkeypatch.setattr(Q, "COPIES_AT_ONCE", 4)
     rows = [("u1", "A", "c", "1", "paid", "2024-01-01", None)] * 50 + [(None, None, None, None, None, None, None)] * 3
