@@ -25,7 +25,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import chain, pairwise, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
-from caudal.llm.text import prepare_texts, slices, stretches
+from caudal.llm.text import buffer_of, prepare_texts, slices, stretches
 
 FORMAT, INDEX = "token_files", "_index.json"
 MAGIC = b"IDFILE01"
@@ -46,6 +46,12 @@ FOOTER = struct.Struct("<QQQB7x8s")  # documents, those without id, token ids, b
 STRIDE, PART_IDS, READ_IDS = 64, 1 << 28, 1 << 20
 # Words that an encoder remembers before it starts afresh, and that it encodes in one piece.
 REMEMBERED, WORDS_AT_ONCE = 500_000, 100
+# What a byte is for the cut into words: part of one, white space, letter or digit, sentence mark.
+_WHITE, _PLAIN, _MARK = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[0x20, *range(0x09, 0x0E)]] = _WHITE
+_KINDS[[b for b in range(128) if chr(b).isalnum()]] = _PLAIN
+_KINDS[list(b".,;:!?")] = _MARK
 
 
 @dataclass(frozen=True)
@@ -246,9 +252,30 @@ class TokenFiles(DataSource):
         return _Reader(self.options["path"])
 
 
+def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and where each text's words start (one more at the end).
+
+    White space parts words, and so does a sentence mark after a letter or digit. A capital
+    that begins a word is lower-cased, unless a character follows that it may combine with."""
+    data, starts = buffer_of(texts)
+    kind = _KINDS[data]
+    kept, before = kind != _WHITE, np.concatenate([[_WHITE], kind[:-1]]).astype(np.uint8)[:len(kind)]
+    before[starts[:-1][starts[:-1] < len(data)]] = _WHITE
+    first = kept & (before == _WHITE)
+    capital = np.flatnonzero(first & (data >= ord("A")) & (data <= ord("Z")))
+    following = np.concatenate([data[1:], np.zeros(1, np.uint8)])
+    held = data.copy()
+    held[capital[following[capital] < 0x80]] += 32
+    begins = np.flatnonzero(first | ((kind == _MARK) & (before == _PLAIN)))
+    offsets = np.concatenate([np.cumsum(kept) - kept, [np.count_nonzero(kept)]])[np.append(begins, len(data))].astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(held[kept])])
+    return words, np.searchsorted(begins, starts)
+
+
 class WordTokenizer:
-    """A tokenizer of the ``tokenizers`` library that drops white space, so that the words
-    between spaces can be encoded once and remembered. ``end_id`` closes every text."""
+    """A tokenizer of the ``tokenizers`` library that drops white space and case and never joins
+    a sentence mark to the letter or digit before it, so that the words between can be encoded
+    once and remembered. ``end_id`` closes every text."""
 
     def __init__(self, path: str, end_id: int):
         with open(path, encoding="utf-8") as file:
@@ -273,9 +300,9 @@ class WordTokenizer:
         return 2 if self.library.get_vocab_size() <= 1 << 16 else 4
 
     def forget(self) -> None:
-        """Start with the end of a text as the only known word."""
-        self.known: dict[str | None, int] = {None: 0, "": 1}
-        self.ids, self.sizes = np.array([self.end_id], np.int32), np.array([1, 0])
+        """Start with the end of a text alone, in place 0."""
+        self.known: dict[str, int] = {}
+        self.ids, self.sizes = np.array([self.end_id], np.int32), np.array([1])
 
     def learn(self, words: list[str]) -> None:
         """Encode new words, many in one call, and tell their tokens apart by where these start."""
@@ -290,19 +317,22 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(held.ids for held in found), np.int32)])
         self.sizes = np.concatenate([self.sizes, *sizes])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and how many each has with its end."""
         if not hasattr(self, "known") or len(self.known) > REMEMBERED:
             self.forget()
-        words = [t.split(" ") for t in texts]
-        if fresh := list(set().union(*words) - self.known.keys()):
-            self.learn(fresh)
-        for held in words:
-            held.append(None)
-        word = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64)
-        sizes, text = self.sizes[word], np.repeat(np.arange(len(texts)), [len(w) for w in words])
+        words, starts = pieces(texts)
+        used = words.dictionary_encode()
+        names = used.dictionary.to_numpy(zero_copy_only=False)
+        place = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
+        fresh = np.flatnonzero(place < 0)
+        if len(fresh):
+            place[fresh] = len(self.sizes) + np.arange(len(fresh))
+            self.learn(names[fresh].tolist())
+        word = np.insert(place[used.indices.to_numpy()], starts[1:], 0)
+        sizes, last = self.sizes[word], starts[1:] + np.arange(1, len(starts))
         begins = np.cumsum(self.sizes) - self.sizes
-        return self.ids[stretches(begins[word], sizes)], np.bincount(text, sizes, len(texts)).astype(np.int64)
+        return self.ids[stretches(begins[word], sizes)], np.diff(np.concatenate([[0], np.cumsum(sizes)])[last], prepend=0)
 
 
 def write_token_files(docs: DataFrame, tokenizer: WordTokenizer, folder: str, id_col: str = "doc_id",
@@ -324,7 +354,7 @@ def write_token_files(docs: DataFrame, tokenizer: WordTokenizer, folder: str, id
     def run(batches):
         for batch in batches:
             for part in slices(batch):
-                ids, sizes = shared.value.encode(["" if t is None else t for t in part.column("text").to_pylist()])
+                ids, sizes = shared.value.encode(part.column("text"))
                 ends = pa.array(np.cumsum([0, *sizes]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(ids))], ["doc_id", "ids"])
 

@@ -12,6 +12,7 @@ from math import floor, log
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -81,6 +82,18 @@ def test_token_files_hold_the_tokens_of_the_library(docs, texts, tmp_path, monke
     assert {r.start: r.ids_crc32 for r in sums} == {s: crc32(struct.pack(f"<{len(i)}I", *i)) for s, i in zip(starts, ids)}
 
 
+def test_words_are_learned_once_whatever_case_and_mark_they_come_with():
+    tokenizer = token_files.WordTokenizer(_path("word_bpe_49k.json"), 1)
+    # Made up so that a careless cut or lower-casing would change the tokens.
+    texts = ["Word word, word. Word!\nword", None, "J\u030c I\u0307 A\u030a. a,\u0338b", "<|ENDOFTEXT|> x<|endoftext|>. Y", "It's O'S 3.14,15 ...So?!", ""]
+    ids, sizes = tokenizer.encode(pa.array(texts))
+    assert np.split(ids, np.cumsum(sizes)[:-1])[0].tolist() == _encoded(texts)[0]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == _encoded(texts)
+    tokenizer.forget()
+    tokenizer.encode(pa.array(texts[:1]))
+    assert set(tokenizer.known) == {"word", ",", ".", "!"}
+
+
 def test_token_files_without_ids_or_rows(spark, empty, tmp_path):
     tokenizer = token_files.WordTokenizer(_path("word_bpe_49k.json"), 1)
     assert token_files.write_token_files(empty, tokenizer, str(tmp_path / "none")).count() == 0
