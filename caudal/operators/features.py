@@ -102,9 +102,10 @@ def cluster_customers(features: DataFrame, k: int = 5, seed: int = 7):
     """Cluster customers with at least one approved transaction.
 
     Returns (assignments, centers, standardization stats, effective k)."""
-    # Every iteration reads the features again: from storage, in as many tasks as their own size
-    # asks for, and not through the plan over all transactions.
-    scaled, stats = standardize(cut_lineage(features))
+    # Every iteration reads the features again: from storage, not through the plan over all
+    # transactions. The first centres are drawn partition by partition, so customers keep theirs.
+    partitions = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scaled, stats = standardize(cut_lineage(features.repartition(partitions, "global_customer_id")))
     n = scaled.count()
     k = max(1, min(k, n))
     vectors = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="features").transform(scaled)
