@@ -31,12 +31,12 @@ from caudal.llm.text import END, SPACE, canonical, prepare_texts, slices, stored
 ORDER, STEM = 5, 2
 CONTEXT = (1 << (8 * (STEM + 1))) - 1
 # Text bytes that share one list of runs and words, and those that are handled at once.
-BLOCK_BYTES, CHUNK_BYTES = 64_000_000, 1_000_000
+BLOCK_BYTES, CHUNK_BYTES = 12_000_000, 1_000_000
 # Chunks whose runs and words are held apart before they are added up.
 CHUNKS_APART = 5
 # The runs are dealt to so many parts by the last three bytes of their contexts, and a part's
 # runs of so many blocks meet in one task.
-PARTS, BLOCKS_AT_ONCE = 64, 64
+PARTS, BLOCKS_AT_ONCE = 64, 256
 NAMES = ["block", "part", "word", "n", "packed"]
 
 
@@ -125,6 +125,12 @@ def _ends(text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(text == END) + 1
 
 
+def _tokens(text: np.ndarray) -> np.ndarray:
+    """How many words, its end included, each document has."""
+    marks = text[(text == SPACE) | (text == END)]
+    return np.diff(_ends(marks), prepend=0)
+
+
 def _batch(block: int, size: int, **columns: pa.Array) -> pa.RecordBatch:
     kinds = {"part": pa.int32(), "word": pa.binary(), "n": pa.int64(), "packed": pa.binary()}
     return pa.RecordBatch.from_arrays([pa.array(np.full(size, block)), *[columns.get(c, pa.nulls(size, t)) for c, t in kinds.items()]], NAMES)
@@ -155,8 +161,11 @@ def _unpack_runs(packed: pa.Scalar, column: str) -> tuple[np.ndarray, np.ndarray
 
 def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs in order, and the sum of their counts."""
-    runs, which = np.unique(np.concatenate([r for r, _ in held]), return_inverse=True)
-    return runs, np.bincount(which, np.concatenate([n for _, n in held]), len(runs)).astype(np.int64)
+    runs, counts = (np.concatenate(column) for column in zip(*held, strict=True))
+    order = np.argsort(runs, kind="stable")
+    runs, counts = runs[order], counts[order].astype(np.int64)
+    first = np.flatnonzero(np.diff(runs, prepend=runs[:1] - 1))
+    return runs[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _documents(text: np.ndarray) -> pa.Array:
@@ -194,10 +203,12 @@ def blocks(docs: DataFrame) -> DataFrame:
         words.append((used.dictionary, counts))
         if len(runs) >= CHUNKS_APART:
             runs[:], words[:] = [_summed(runs)], [tuple(_all_words(words).columns)]
+            pa.default_memory_pool().release_unused()
         return _batch(block, 1, packed=pa.array([_pack(id=pa.chunked_array(ids), text=_documents(text), learn=learn)], pa.binary()))
 
     def close(block, runs, words):
         kinds, seen = _summed(runs)
+        runs.clear()
         part = (((kinds >> 8) & CONTEXT) * 0x9E3779B1 >> 12) % PARTS
         for p in np.unique(part).tolist():
             own = part == p
@@ -210,7 +221,7 @@ def blocks(docs: DataFrame) -> DataFrame:
         block, size, runs, words = TaskContext.get().partitionId() << 32, 0, [], []
         ids, learns, texts, held = [], [], [], 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=CHUNK_BYTES):
                 ids.append(part.column("id"))
                 learns.append(part.column("learn").fill_null(False).to_numpy(zero_copy_only=False))
                 texts.append(canonical(part.column("text")))
@@ -273,6 +284,36 @@ def run_values(runs: DataFrame) -> DataFrame:
     return dealt.groupBy("part", "salt").cogroup(values.groupBy("part", "salt")).applyInArrow(give, "block long, packed binary")
 
 
+def scored_block(table: pa.Table, scale: float) -> pa.Table:
+    """Scores of a block's documents, from its packed texts, the packed values of its runs
+    (``values``), and the counts of those of its words that training texts elsewhere have too."""
+    held = table.filter(pc.is_valid(table["packed"]))
+    by_run = [_unpack_runs(p, "value") for p in held.filter(held["values"])["packed"]]
+    index, run_values = pd.Index(np.concatenate([r for r, _ in by_run])), np.concatenate([v for _, v in by_run])
+    del by_run
+    documents = [_unpack(p) for p in held.filter(pc.invert(held["values"]))["packed"]]
+    texts = [np.frombuffer(d["text"].chunk(0).buffers()[2], np.uint8) for d in documents]
+    # One dictionary for the whole block; the words of each text are places in it.
+    words = pa.chunked_array([words_with_ends(text) for text in texts]).dictionary_encode()
+    names, used = words.chunk(words.num_chunks - 1).dictionary, [w.indices.to_numpy() for w in words.chunks]
+    del words
+    counts = np.zeros(len(names), np.int64)
+    for document, text, word in zip(documents, texts, used, strict=True):
+        learn = np.repeat(document["learn"].to_numpy(), _tokens(text))
+        counts += np.bincount(word[learn], minlength=len(names))
+    told = table.filter(pc.is_valid(table["word"]))
+    counts[pc.index_in(told["word"], value_set=names).to_numpy()] = told["n"].to_numpy()
+    found = []
+    for document, text, word in zip(documents, texts, used, strict=True):
+        seen, n = counts[word], _tokens(text)
+        first, begins = np.cumsum(n) - n, np.concatenate([[0], _ends(text)[:-1]])
+        found.append(pa.table({"id": document["id"], "n_tokens": n, "n_known": np.add.reduceat((seen > 0).astype(np.int64), first),
+                               "base_score": np.add.reduceat(np.log10(seen + 0.1), first) - n * scale,
+                               "score": np.add.reduceat(run_values[index.get_indexer(runs_of(text))].astype(float), begins)}))
+    pa.default_memory_pool().release_unused()
+    return pa.concat_tables(found)
+
+
 def scored(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Likelihood of every text under a model of the rows for which ``learn`` holds.
 
@@ -297,27 +338,7 @@ def scored(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
                          F.lit(values).alias("values"))
 
     def score(table: pa.Table) -> pa.Table:
-        held = table.filter(pc.is_valid(table["packed"]))
-        by_run = [_unpack_runs(p, "value") for p in held.filter(held["values"])["packed"]]
-        index, run_values = pd.Index(np.concatenate([r for r, _ in by_run])), np.concatenate([v for _, v in by_run]).astype(float)
-        told = table.filter(pc.is_valid(table["word"]))
-        documents = [_unpack(p) for p in held.filter(pc.invert(held["values"]))["packed"]]
-        texts = [np.frombuffer(d["text"].chunk(0).buffers()[2], np.uint8) for d in documents]
-        uses = [_word_counts(text, d["learn"].to_numpy()) for d, text in zip(documents, texts, strict=True)]
-        own = _all_words([(used.dictionary, n) for used, n in uses])
-        names, counts = own["word"].combine_chunks(), own["n_sum"].to_numpy().copy()
-        counts[pc.index_in(told["word"].combine_chunks(), value_set=names).to_numpy()] = told["n"].to_numpy()
-        found = []
-        for document, text, (used, _) in zip(documents, texts, uses, strict=True):
-            begins = np.concatenate([[0], _ends(text)[:-1]])
-            seen = counts[pc.index_in(used.dictionary, value_set=names).to_numpy()][used.indices.to_numpy()]
-            first = np.searchsorted(np.flatnonzero((text == SPACE) | (text == END)), begins)
-            n = np.diff(np.concatenate([first, [len(seen)]]))
-            found.append(pa.table({"id": document["id"], "n_tokens": n, "n_known": np.add.reduceat((seen > 0).astype(np.int64), first),
-                                   "base_score": np.add.reduceat(np.log10(seen + 0.1), first) - n * scale,
-                                   "score": np.add.reduceat(run_values[index.get_indexer(runs_of(text))], begins)}))
-        pa.default_memory_pool().release_unused()
-        return pa.concat_tables(found)
+        return scored_block(table, scale)
 
     runs = noted.filter("part is not null").select("block", "part", "packed")
     texts = noted.filter("part is null and packed is not null")

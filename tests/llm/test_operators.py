@@ -176,6 +176,31 @@ def test_shards_are_a_permutation(spark, rows):
     assert sorted(sharding.shard_documents(df.repartition(3), 7, seed=rows).collect()) == sorted(found)
 
 
+# Arrow memory that counts what it gives out; it has to outlive all that it gave.
+WATCHED = pa.proxy_memory_pool(pa.default_memory_pool())
+
+
+def test_a_block_holds_each_word_once_while_it_is_scored():
+    B = byte_contexts
+    # Made-up texts that all use the same words.
+    text = B.canonical(pa.array([" ".join(f"w{k * 7919}" for k in range(20_000))]))
+    pack = B._pack(id=pa.array([1]), text=B._documents(text), learn=np.array([True]))
+    runs = np.unique(B.runs_of(text))
+    values = B._pack_runs(runs, value=np.full(len(runs), -1, np.float32))
+    table = pa.table({"word": pa.array([b"w0 "] + [None] * 41, pa.binary()), "n": pa.array([50] + [None] * 41, pa.int64()),
+                      "packed": pa.array([None, values] + [pack] * 40, pa.binary()), "values": [False, True] + [False] * 40})
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(WATCHED)
+    try:
+        found = B.scored_block(table, 5.0)
+    finally:
+        pa.set_memory_pool(usual)
+    assert WATCHED.max_memory() < 2.5 * 40 * len(text)
+    tokens = 20_001
+    assert found.to_pylist() == [{"id": 1, "n_tokens": tokens, "n_known": tokens, "score": -len(text),
+                                  "base_score": pytest.approx((tokens - 1) * np.log10(40.1) + np.log10(50.1) - 5 * tokens)}] * 40
+
+
 def test_byte_contexts_are_a_probability(docs, texts):
     text = np.concatenate([byte_contexts.canonical(pa.array([t])) for t in texts[:100]])
     runs, counts = np.unique(byte_contexts.runs_of(text), return_counts=True)
