@@ -31,12 +31,12 @@ from caudal.llm.text import END, SPACE, canonical, prepare_texts, slices, stored
 ORDER, STEM = 5, 2
 CONTEXT = (1 << (8 * (STEM + 1))) - 1
 # Text bytes that share one list of runs and words, and those that are handled at once.
-BLOCK_BYTES, CHUNK_BYTES = 12_000_000, 1_000_000
+BLOCK_BYTES, CHUNK_BYTES = 28_000_000, 1_000_000
 # Chunks whose runs and words are held apart before they are added up.
 CHUNKS_APART = 5
 # The runs are dealt to so many parts by the last three bytes of their contexts, and a part's
 # runs of so many blocks meet in one task.
-PARTS, BLOCKS_AT_ONCE = 64, 256
+PARTS, BLOCKS_AT_ONCE = 64, 64
 NAMES = ["block", "part", "word", "n", "packed"]
 
 
@@ -161,11 +161,8 @@ def _unpack_runs(packed: pa.Scalar, column: str) -> tuple[np.ndarray, np.ndarray
 
 def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs in order, and the sum of their counts."""
-    runs, counts = (np.concatenate(column) for column in zip(*held, strict=True))
-    order = np.argsort(runs, kind="stable")
-    runs, counts = runs[order], counts[order].astype(np.int64)
-    first = np.flatnonzero(np.diff(runs, prepend=runs[:1] - 1))
-    return runs[first], np.add.reduceat(counts, first) if len(first) else counts
+    runs, which = np.unique(np.concatenate([r for r, _ in held]), return_inverse=True)
+    return runs, np.bincount(which, np.concatenate([n for _, n in held]), len(runs)).astype(np.int64)
 
 
 def _documents(text: np.ndarray) -> pa.Array:
@@ -203,12 +200,10 @@ def blocks(docs: DataFrame) -> DataFrame:
         words.append((used.dictionary, counts))
         if len(runs) >= CHUNKS_APART:
             runs[:], words[:] = [_summed(runs)], [tuple(_all_words(words).columns)]
-            pa.default_memory_pool().release_unused()
         return _batch(block, 1, packed=pa.array([_pack(id=pa.chunked_array(ids), text=_documents(text), learn=learn)], pa.binary()))
 
     def close(block, runs, words):
         kinds, seen = _summed(runs)
-        runs.clear()
         part = (((kinds >> 8) & CONTEXT) * 0x9E3779B1 >> 12) % PARTS
         for p in np.unique(part).tolist():
             own = part == p
@@ -221,7 +216,7 @@ def blocks(docs: DataFrame) -> DataFrame:
         block, size, runs, words = TaskContext.get().partitionId() << 32, 0, [], []
         ids, learns, texts, held = [], [], [], 0
         for batch in batches:
-            for part in slices(batch, size=CHUNK_BYTES):
+            for part in slices(batch):
                 ids.append(part.column("id"))
                 learns.append(part.column("learn").fill_null(False).to_numpy(zero_copy_only=False))
                 texts.append(canonical(part.column("text")))
