@@ -14,7 +14,7 @@ import json
 from dataclasses import dataclass
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 REMEMBERED = 300_000
 # Words of more bytes are merged one by one.
 LONG_WORD = 24
+# Bytes of text whose words are held at once; each word takes many times its length then.
+ENCODED_BYTES = 250_000
 NEVER, TOKEN = np.iinfo(np.int64).max, -1
 
 
@@ -69,10 +71,11 @@ class Encoder:
     """Encodes texts and remembers their words."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.ranks, self.special = vocabulary.ranks, vocabulary.special
+        self.ranks = vocabulary.ranks
+        self.special = {text: np.int32(n).tobytes() for text, n in vocabulary.special.items()}
         self.singles = np.array([vocabulary.tokens[bytes([b])] for b in range(256)])
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # the ids of a word as 32-bit integers in a row
         size = max(vocabulary.tokens.values()) + 1
         merges = sorted(((a << 32) | b, rank, new) for (a, b), (rank, new) in self.ranks.items())
         self.pairs = np.array([pair for pair, _, _ in merges])
@@ -203,9 +206,15 @@ class Encoder:
         for k in failed:
             if len(raw[k]) > LONG_WORD:
                 drafts[k] = self.merged_long(raw[k])
-        self.known.update(zip(words, map(tuple, drafts), strict=True))
+        held = np.fromiter(chain.from_iterable(drafts), np.int32).tobytes()
+        ends = accumulate((4 * len(d) for d in drafts), initial=0)
+        self.known.update(zip(words, (held[a:b] for a, b in pairwise(ends)), strict=True))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.packed(texts)]
+
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers in a row."""
         split = [[WORD.findall(p) if k % 2 == 0 else p for k, p in enumerate(self.marks.split(text) if self.marks else [text])]
                  for text in texts]
         if len(self.known) > REMEMBERED:
@@ -214,8 +223,8 @@ class Encoder:
         if fresh:
             self.learn(list(fresh))
         known, special = self.known, self.special
-        return [list(chain.from_iterable(chain.from_iterable(map(known.__getitem__, words)) if k % 2 == 0 else [special[words]]
-                                         for k, words in enumerate(parts))) for parts in split]
+        return [b"".join(chain.from_iterable(map(known.__getitem__, words) if k % 2 == 0 else [special[words]]
+                                             for k, words in enumerate(parts))) for parts in split]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
@@ -229,14 +238,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
     kept = docs.drop("ids")
 
     def run(batches):
-        gc.disable()  # the many small tuples hold no cycles, and looking for some takes a fifth of the time
-        encoder = shared.value.encoder
-        for batch in batches:
-            for part in slices(batch, text_col):
-                found = encoder.encode(["" if t is None else t for t in part.column(text_col).to_pylist()])
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(found), np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
+        gc.disable()  # the many small lists hold no cycles, and looking for some takes a fifth of the time
+        try:
+            encoder = shared.value.encoder
+            for batch in batches:
+                for part in slices(batch, text_col, ENCODED_BYTES):
+                    found = encoder.packed(["" if t is None else t for t in part.column(text_col).to_pylist()])
+                    ends = (np.cumsum([0, *map(len, found)]) // 4).astype(np.int32)
+                    ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                    yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
+        finally:
+            gc.enable()  # later tasks of this process may need it
 
     return kept.mapInArrow(run, _with(kept, "ids array<int>"))
 
@@ -245,15 +257,15 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> Dat
     """All columns of ``docs`` with ``decoded``, the text of the token ids.
 
     Bytes that are no valid text become U+FFFD; null counts as no tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    known = [*((n, b) for b, n in vocabulary.tokens.items()), *((n, t.encode()) for t, n in vocabulary.special.items())]
+    by_id = [None] * (max(n for n, _ in known) + 1)
+    for n, held in known:
+        by_id[n] = held
+    shared = docs.sparkSession.sparkContext.broadcast(by_id)
     kept = docs.drop("decoded")
 
     def run(batches):
-        vocabulary = shared.value
-        known = [*((n, b) for b, n in vocabulary.tokens.items()), *((n, t.encode()) for t, n in vocabulary.special.items())]
-        bytes_of = np.full(max(n for n, _ in known) + 1, None, object)
-        for n, held in known:
-            bytes_of[n] = held
+        bytes_of = np.array(shared.value, object)
         for batch in batches:
             ids = batch.column(ids_col)
             parts = bytes_of[ids.flatten().to_numpy()].tolist()

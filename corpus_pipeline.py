@@ -39,9 +39,13 @@ def keep_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its exact text."""
+    """Token ids of each document, and whether they decode to its exact text.
+
+    The ids are stored before they are decoded, so that a task needs one Python process at a
+    time instead of one for each of the two steps."""
     vocabulary = byte_pairs.read_vocabulary(jobs.vocabulary_path())
-    coded = byte_pairs.decode(byte_pairs.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    ids = stored(byte_pairs.encode(docs.select("doc_id", "text"), vocabulary), "token_ids")
+    coded = byte_pairs.decode(ids, vocabulary)
     return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 

@@ -128,6 +128,14 @@ def test_byte_pairs_equal_the_library(docs, texts):
     assert vocabulary.encoder.encode(odd) == [e.ids for e in library.encode_batch(odd, add_special_tokens=False)]
 
 
+def test_tokenizing_runs_one_python_process_in_a_task(spark, docs, texts):
+    found = corpus_pipeline.tokenize(spark, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    rows = found.collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted([*range(len(texts)), len(texts) - 1])
+    assert all(r["exact"] and r["n_tokens"] == len(r["ids"]) for r in rows)
+
+
 def test_licence_notices_survive_small_changes(spark):
     whole = licenses.NOTICES["GPL-3.0"][1]
     rows = [(1, "some words before\n" + whole.upper() + " and after"), (2, whole.replace("redistribute it", "copy it")), (3, whole[:80]), (4, None), (5, ""),
