@@ -31,7 +31,7 @@ REMEMBERED = 300_000
 # Words of more bytes are merged one by one.
 LONG_WORD = 24
 # Bytes of text whose words are held at once; each word takes many times its length then.
-ENCODED_BYTES = 250_000
+ENCODED_BYTES = 1_000_000
 NEVER, TOKEN = np.iinfo(np.int64).max, -1
 
 
